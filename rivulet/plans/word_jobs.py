@@ -44,6 +44,16 @@ SELECT word, CAST(count(*) AS BIGINT) AS counts FROM tokens GROUP BY word
 """
 
 
+# DuckDB: word counts per epoch-aligned arrival window of 10 and 30 seconds.
+SOCKET_WORD_COUNT_SQL = f"""
+WITH {TOKENS_CTE}
+SELECT to_timestamp((epoch_us(arrived_at) // 10000000) * 10) AS batch_start, word,
+       CAST(count(*) AS BIGINT) AS counts
+FROM tokens GROUP BY ALL
+"""
+BATCH_SQL_WORD_COUNT_SQL = SOCKET_WORD_COUNT_SQL.replace("10000000) * 10", "30000000) * 30")
+
+
 def tokenize_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per token: ``file_name, line_no, pos, token``."""
     return words.tokens_with_position(
