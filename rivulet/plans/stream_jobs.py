@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime
 import json
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from rivulet.plans import access_jobs, kafka_jobs, word_jobs
 from rivulet.sources.tables import read_table, stream_table
 from rivulet.streaming import handlers
 from rivulet.streaming.checkpoints import new_run_folder
-from rivulet.streaming.runner import run_available
+from rivulet.streaming.runner import StreamFailed, run_available
 from rivulet.streaming.sinks import (
     IdempotentTableSink,
     PartitionWriterSink,
@@ -139,11 +140,13 @@ def run_running_word_count(spark: SparkSession, lines: DataFrame, run: str) -> D
         .trigger(availableNow=True)
         .start()
     )
-    if not query.awaitTermination(REPLAY_TIMEOUT_SECONDS):
+    try:
+        finished = query.awaitTermination(REPLAY_TIMEOUT_SECONDS)
+    except StreamingQueryException as error:
+        raise StreamFailed(str(error)) from error
+    if not finished:
         query.stop()
         raise TimeoutError("running word count did not finish")
-    if query.exception() is not None:
-        raise RuntimeError(f"running word count failed: {query.exception()}")
     return TableSink(snapshot).read(spark, WORD_COUNTS)
 
 

@@ -11,12 +11,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 
+class StreamFailed(RuntimeError):
+    """A stream stopped with an error; its checkpoint lets a restart replay the failed batch."""
+
+
 def start_micro_batches(
     stream: DataFrame,
     handle: BatchHandler,
@@ -50,10 +55,15 @@ def run_available(
 ) -> None:
     """Process all input available now through ``handle``, then stop; errors are raised."""
     query = start_micro_batches(stream, handle, checkpoint, query_name=query_name)
-    finished = query.awaitTermination(timeout_seconds) if timeout_seconds else query.awaitTermination()
+    try:
+        finished = (
+            query.awaitTermination(timeout_seconds) if timeout_seconds else query.awaitTermination()
+        )
+    except StreamingQueryException as error:
+        raise StreamFailed(str(error)) from error
     if finished is False:
         query.stop()
         raise TimeoutError(f"stream did not finish within {timeout_seconds} s")
     error = query.exception()
     if error is not None:
-        raise RuntimeError(f"stream failed: {error}")
+        raise StreamFailed(str(error))
