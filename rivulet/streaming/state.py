@@ -4,10 +4,11 @@
   into the state store (partial aggregate, exchange, state merge); in ``complete`` mode each
   trigger emits a snapshot of every key ever seen, in ``update`` mode only changed keys.
   Keys never expire, so large vocabularies belong on the RocksDB state store provider.
-- ``fold_running_key_counts``: a caller-style fold per key with ``applyInPandasWithState``;
+- ``running_changes``: the same aggregate for ``update`` mode, emitting only changed keys.
+- ``fold_running_counts``: a caller-style fold per key with ``applyInPandasWithState``;
   it is called only for keys with new rows, and emits one row per (batch window, key) with
-  the key's running total. It costs a Python call per active key, so it suits user keys,
-  not words (sums over words stay on ``running_counts``).
+  the key's running total (or its first window only). It costs a Python call per active
+  key, so it suits user keys, not words (sums over words stay on the aggregates above).
 """
 
 from __future__ import annotations
@@ -31,34 +32,72 @@ def running_counts(words: DataFrame, key: str = "word", value: str = "counts") -
     return words.groupBy(key).agg(F.count(F.lit(1)).alias(value))
 
 
-FOLD_OUTPUT = "batch_start TIMESTAMP, key STRING, total BIGINT"
 FOLD_STATE = "total BIGINT"
 
 
-def _fold_key(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    previous = state.get[0] if state.exists else 0
-    rows = pd.concat(list(batches), ignore_index=True)
-    per_batch = rows.groupby("batch_start").size().sort_index()
-    totals = per_batch.cumsum() + previous
-    state.update((int(totals.iloc[-1]),))
-    yield pd.DataFrame(
-        {"batch_start": per_batch.index, "key": key[0], "total": totals.to_numpy(dtype="int64")}
+def _fold_running(key_name: str, first_only: bool):
+    """Per-key fold: running totals per batch window, or only the key's first window."""
+
+    def fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        previous = state.get[0] if state.exists else 0
+        rows = pd.concat(list(batches), ignore_index=True)
+        per_batch = rows.groupby("batch_start").size().sort_index()
+        totals = per_batch.cumsum() + previous
+        state.update((int(totals.iloc[-1]),))
+        if first_only:
+            if previous:
+                return
+            per_batch = per_batch.iloc[:1]
+            values = per_batch.to_numpy(dtype="int64")
+        else:
+            values = totals.to_numpy(dtype="int64")
+        yield pd.DataFrame({"batch_start": per_batch.index, key_name: key[0], "counts": values})
+
+    return fold
+
+
+def fold_running_counts(
+    keyed: DataFrame,
+    key_col: str = "key",
+    seconds: int = 5,
+    ts_col: str = "arrived_at",
+    first_only: bool = False,
+) -> DataFrame:
+    """Streaming ``batch_start, <key_col>, counts`` with a running count kept per key.
+
+    For each batch window and key occurring in it, ``counts`` is the key's rows in that
+    window and all earlier ones (``first_only=False``), or, for a key never seen before, its
+    rows in the window where it first occurs (``first_only=True``). Rows are grouped into
+    ``seconds`` windows of ``ts_col`` inside each micro-batch, so the result is the same
+    however arrivals are cut into micro-batches, provided windows arrive in order. Null keys
+    must be removed first.
+    """
+    ship_package_code()
+    batched = keyed.select(window_start(ts_col, seconds).alias("batch_start"), key_col)
+    output = f"batch_start TIMESTAMP, {key_col} STRING, counts BIGINT"
+    return batched.groupBy(key_col).applyInPandasWithState(
+        _fold_running(key_col, first_only), output, FOLD_STATE, "append",
+        GroupStateTimeout.NoTimeout,
     )
 
 
 def fold_running_key_counts(
     keyed: DataFrame, seconds: int = 5, ts_col: str = "arrived_at"
 ) -> DataFrame:
-    """Streaming ``batch_start, key, total`` for keyed rows, state kept per key.
+    """Streaming ``batch_start, key, total``: each key's running row count per batch window."""
+    folded = fold_running_counts(keyed, "key", seconds, ts_col)
+    return folded.withColumnRenamed("counts", "total")
+
 
-    Rows without a key must be removed first. Within a micro-batch, rows are grouped into
-    ``seconds`` windows of ``ts_col``, so the result is the same however arrivals are cut into
-    micro-batches, provided windows arrive in order.
+def running_changes(words: DataFrame, ts_col: str = "arrived_at") -> DataFrame:
+    """Streaming ``word, counts, last_seen`` for ``update`` output mode.
+
+    Each trigger emits only the words whose totals changed, with their new totals and the
+    latest arrival time, all held in the state store (no Python). With a live source
+    triggered every batch interval, ``window_start(last_seen, n)`` is the batch the change
+    happened in; ``fold_running_counts`` gives per-window rows when a trigger spans several
+    windows, at the cost of a Python call per key.
     """
-    ship_package_code()
-    batched = keyed.select(window_start(ts_col, seconds).alias("batch_start"), "key")
-    return batched.groupBy("key").applyInPandasWithState(
-        _fold_key, FOLD_OUTPUT, FOLD_STATE, "append", GroupStateTimeout.NoTimeout
+    return words.groupBy("word").agg(
+        F.count(F.lit(1)).alias("counts"), F.max(ts_col).alias("last_seen")
     )

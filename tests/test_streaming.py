@@ -226,3 +226,39 @@ def test_starting_offsets_from_ledger(spark):
         "batch_id BIGINT, topic STRING, partition INT, from_offset BIGINT, until_offset BIGINT",
     )
     assert json.loads(starting_offsets(ledger)) == {"t": {"0": 9}, "u": {"2": 3}}
+
+
+def test_update_mode_emits_only_changed_words(spark):
+    from rivulet.streaming.state import running_changes
+
+    run = new_run_folder(spark, "update-test")
+    landing = f"{run}/landing"
+    land(spark, [(ts(0), "a b a")], f"{landing}/1")
+    land(spark, [(ts(5), "b c")], f"{landing}/2")
+    emitted = []
+
+    def collect(batch, batch_id):
+        emitted.append(sorted((r.word, r.counts, r.last_seen) for r in batch.collect()))
+
+    toks = words.tokens(stream_of(spark, landing, max_files=1), keep=["arrived_at"])
+    query = (
+        running_changes(toks).writeStream.outputMode("update").foreachBatch(collect)
+        .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start()
+    )
+    query.awaitTermination(120)
+    assert emitted == [[("a", 2, ts(0)), ("b", 1, ts(0))], [("b", 2, ts(5)), ("c", 1, ts(5))]]
+
+
+def test_first_sightings_fold(spark):
+    from rivulet.streaming.state import fold_running_counts
+
+    run = new_run_folder(spark, "first-test")
+    landing = f"{run}/landing"
+    land(spark, [(ts(0), "a b a"), (ts(5), "b c")], f"{landing}/1")
+    land(spark, [(ts(10), "a d")], f"{landing}/2")
+    toks = words.tokens(stream_of(spark, landing, max_files=1), keep=["arrived_at"])
+    sink = TableSink(f"{run}/out")
+    run_available(fold_running_counts(toks, "word", 5, first_only=True), sink.write, f"{run}/ck")
+    assert rows_of(sink.read(spark)) == sorted(
+        [(ts(0), "a", 2), (ts(0), "b", 1), (ts(5), "c", 1), (ts(10), "d", 1)], key=repr
+    )
