@@ -43,18 +43,24 @@ def file_summary(lines: DataFrame) -> DataFrame:
 def duplicate_files(lines: DataFrame) -> DataFrame:
     """``file_name, original`` for each file whose content equals an earlier file's.
 
-    A file's content is its set of (line_no, line) pairs. Files are fingerprinted by the size
-    of that set and two independent 64-bit XOR hashes over its elements (an order-free set
-    hash), grouped by fingerprint, and each later file is then checked pair by pair against
-    its group's first file, so the answer is exact even if fingerprints were to collide.
-    No file's lines are ever collected into one row, and only (copy, original) pairs are
-    formed, never all pairs of a group.
+    A file's content is its set of (line_no, line) pairs; rows repeating a (file_name,
+    line_no) are copies. Files are fingerprinted by the size of that set and two independent
+    64-bit XOR hashes over its elements (an order-free set hash); the shuffles that build the
+    fingerprints carry hashes, not text. Files are grouped by fingerprint, and each later file
+    is checked line by line against its group's first file, so the answer is exact even if
+    fingerprints were to collide. No file is collected into one row, and only (copy, original)
+    pairs are formed, never all pairs of a group.
     """
-    pairs = lines.select("file_name", "line_no", "line").distinct()
-    fingerprints = pairs.groupBy("file_name").agg(
+    hashed = lines.select(
+        "file_name",
+        "line_no",
+        F.xxhash64("line_no", "line").alias("h1"),
+        F.xxhash64(F.lit("content"), "line", "line_no").alias("h2"),
+    ).dropDuplicates(LINE_ID)
+    fingerprints = hashed.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_pairs"),
-        F.bit_xor(F.xxhash64("line_no", "line")).alias("h1"),
-        F.bit_xor(F.xxhash64(F.lit("content"), "line", "line_no")).alias("h2"),
+        F.bit_xor("h1").alias("h1"),
+        F.bit_xor("h2").alias("h2"),
     )
     arrivals = lines.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
     files = fingerprints.join(arrivals, "file_name")
@@ -64,10 +70,21 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
     )
     candidates = files.join(firsts, key).where(F.col("file_name") != F.col("original"))
 
-    copy_pairs = pairs.join(candidates.select("file_name", "original", "n_pairs"), "file_name")
-    original_pairs = pairs.select(
-        F.col("file_name").alias("original"), "line_no", "line"
+    # Only lines of copies and their originals move with their text.
+    involved = (
+        candidates.select("file_name")
+        .union(candidates.select(F.col("original").alias("file_name")))
+        .distinct()
     )
+    # The candidate set is computed, so its size is checked at run time: adaptive execution
+    # broadcasts it when the shuffled side is small and keeps a sort-merge join otherwise.
+    pairs = distinct_lines(
+        lines.select("file_name", "line_no", "line").join(involved, "file_name", "left_semi")
+    )
+    copy_pairs = pairs.join(candidates.select("file_name", "original", "n_pairs"), "file_name")
+    original_pairs = pairs.join(
+        candidates.select(F.col("original").alias("file_name")).distinct(), "file_name", "left_semi"
+    ).withColumnRenamed("file_name", "original")
     matched = (
         copy_pairs.join(original_pairs, ["original", "line_no", "line"])
         .groupBy("file_name", "original", "n_pairs")

@@ -1,8 +1,10 @@
-"""Joins against lookup tables whose size is checked before they are broadcast.
+"""Joins against stored lookup tables whose size is checked before they are broadcast.
 
-A lookup (blocklist, resume points, per-topic totals) is broadcast only after counting that
-it holds at most ``max_broadcast_rows`` rows; otherwise the join is a shuffle join, where
-adaptive execution splits a skewed (hot) key on the large side.
+A stored lookup (blocklist, offset ledger resume points) is broadcast only after counting
+that it holds at most ``max_broadcast_rows`` rows; otherwise the join is a shuffle join,
+where adaptive execution splits a skewed (hot) key on the large side. Lookups computed
+inside a query are left to adaptive execution, which measures them at run time and
+converts the join to a broadcast only when they are small.
 """
 
 from __future__ import annotations
@@ -12,8 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookup rows below which a side is copied to every worker (a few tens of MB of keys).
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+# Lookup rows up to which a side is copied to every worker (tens of MB of short keys).
+DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
 
 
 def fits_broadcast(lookup: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import decode_utf8, window_start
-from rivulet.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, lookup_join
 
 RECORD_ID = ["topic", "partition", "offset"]
 
@@ -71,21 +70,17 @@ def topic_throughput(records: DataFrame, seconds: int = 60) -> DataFrame:
     )
 
 
-def hot_keys(
-    records: DataFrame,
-    min_share: float = 0.01,
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-) -> DataFrame:
+def hot_keys(records: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Keys (compared as raw bytes) holding at least ``min_share`` of their topic's rows.
 
     Counting per (topic, key) first is a partial aggregate, so a key holding a third of the
-    data is not a hot spot; topic totals come from those counts (null keys included), and
-    the per-topic totals (one row per topic) meet the key counts in a checked broadcast.
+    data is not a hot spot; topic totals come from those counts (null keys included). The
+    totals (one row per topic) are computed, so their size is checked at run time: adaptive
+    execution broadcasts them when small and keeps a shuffle join otherwise.
     """
     per_key = records.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records"))
     totals = per_key.groupBy("topic").agg(F.sum("records").alias("topic_records"))
-    joined = lookup_join(per_key.where(F.col("key").isNotNull()), totals, "topic", "inner",
-                         max_broadcast_rows)
+    joined = per_key.where(F.col("key").isNotNull()).join(totals, "topic")
     share = F.col("records") / F.col("topic_records")
     return joined.where(share >= F.lit(min_share)).select(
         "topic",

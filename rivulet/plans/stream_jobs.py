@@ -327,16 +327,18 @@ def kafka_offset_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def kafka_landing(spark: SparkSession, base_dir: str) -> DataFrame:
     """All topics landed into a table exactly once per (topic, partition, offset)."""
     run = new_run_folder(spark, "kafka_landing")
-    landing = IdempotentTableSink(f"{run}/landed", query_id="kafka_landing")
+    landing = IdempotentTableSink(f"{run}/landed", query_id="kafka_landing",
+                                  partition_by=["topic", "partition"])
     _replay(spark, stream_table(spark, base_dir, "kafka_records"),
             handlers.land_records_once(landing), run)
-    return landing.read(spark).drop("query_id", "batch_id")
+    return landing.read(spark).select(*kafka.RECORD_ID, "key", "value", "timestamp", "timestampType")
 
 
 def exactly_once_kafka_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word counts of the text topic, each record counted once however often delivered."""
     run = new_run_folder(spark, "exactly_once_kafka_word_count")
-    landing = IdempotentTableSink(f"{run}/landed", query_id="exactly_once_kafka_word_count")
+    landing = IdempotentTableSink(f"{run}/landed", query_id="exactly_once_kafka_word_count",
+                                  partition_by=["topic", "partition"])
     counts = IdempotentTableSink(f"{run}/counts", query_id="exactly_once_kafka_word_count")
     records = kafka.of_topics(stream_table(spark, base_dir, "kafka_records"), [WORD_TOPIC])
     _replay(spark, records, handlers.land_records_once(landing, counts), run)

@@ -209,19 +209,29 @@ def offsets_after_output(ledger_sink: BatchSink, preview_rows: int = 10) -> Batc
 def _already_landed(
     spark: SparkSession, sink: IdempotentTableSink, ranges: DataFrame, batch_id: int
 ) -> DataFrame | None:
-    """Record ids already in the landing table within the batch's offset ranges."""
+    """Record ids landed by earlier batches within this batch's offset ranges.
+
+    The ranges have one row per topic partition read by the batch (a bounded set), so they
+    are turned into literal predicates: the landing table's (topic, partition) folders are
+    pruned, and Parquet min/max statistics skip files whose offsets lie outside the range.
+    """
     try:
         landed = sink.read(spark)
     except AnalysisException:
         return None
-    mine = (F.col("query_id") == sink.query_id) & (F.col("batch_id") == batch_id)
-    return (
-        landed.where(~mine)
-        .select(*kafka.RECORD_ID)
-        .join(F.broadcast(ranges), ["topic", "partition"])  # one row per topic partition
-        .where(F.col("offset").between(F.col("from_offset"), F.col("until_offset") - 1))
-        .select(*kafka.RECORD_ID)
-    )
+    spans = ranges.collect()
+    if not spans:
+        return None
+    in_span = None
+    for span in spans:
+        cond = (
+            (F.col("topic") == span["topic"])
+            & (F.col("partition") == span["partition"])
+            & F.col("offset").between(span["from_offset"], span["until_offset"] - 1)
+        )
+        in_span = cond if in_span is None else in_span | cond
+    earlier = F.col("batch_id") != batch_id
+    return landed.where(in_span & earlier).select(*kafka.RECORD_ID)
 
 
 def land_records_once(

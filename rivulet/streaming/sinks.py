@@ -59,14 +59,16 @@ class TableSink:
 class IdempotentTableSink:
     """Write each batch exactly once into the table at ``path``, even when it is replayed.
 
-    Rows go to partition ``(query_id, batch_id)`` with dynamic partition overwrite, then the
-    marker row is appended to ``<path>/_commits``. Replays of a committed batch are skipped;
-    a replay of an uncommitted one overwrites its own partition, so nothing is doubled.
+    Rows go to partition ``(partition_by..., query_id, batch_id)`` with dynamic partition
+    overwrite, then the marker row is appended to ``<path>_commits``. Replays of a committed
+    batch are skipped; a replay of an uncommitted one overwrites its own partitions (a replay
+    reads the same input, so it touches the same ones), so nothing is doubled.
     """
 
-    def __init__(self, path: str, query_id: str):
+    def __init__(self, path: str, query_id: str, partition_by: Sequence[str] = ()):
         self.path = path
         self.query_id = query_id
+        self.partition_by = list(partition_by)
         self.commits = f"{path.rstrip('/')}_commits"
 
     def committed(self, spark: SparkSession, batch_id: int) -> bool:
@@ -86,7 +88,7 @@ class IdempotentTableSink:
             .withColumn("batch_id", F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("query_id", "batch_id")
+            .partitionBy(*self.partition_by, "query_id", "batch_id")
             .parquet(self.path)
         )
         marker = spark.createDataFrame(
