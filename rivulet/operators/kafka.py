@@ -90,6 +90,23 @@ def hot_keys(records: DataFrame, min_share: float = 0.01) -> DataFrame:
     )
 
 
+def partition_skew(records: DataFrame, seconds: int = 3600) -> DataFrame:
+    """Records and value bytes per topic partition and window, with the partition's share of
+    its topic's records in that window (to find hot partitions)."""
+    window = window_start("timestamp", seconds).alias("hour_start")
+    per_partition = records.groupBy(window, "topic", "partition").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("long").alias("value_bytes"),
+    )
+    per_topic = per_partition.groupBy("hour_start", "topic").agg(
+        F.sum("records").alias("topic_records")
+    )
+    return per_partition.join(per_topic, ["hour_start", "topic"]).select(
+        "hour_start", "topic", "partition", "records", "value_bytes",
+        (F.col("records") / F.col("topic_records")).cast("double").alias("share"),
+    )
+
+
 def offset_ranges(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Half-open offset range and distinct record count per (``by``..., topic, partition).
 

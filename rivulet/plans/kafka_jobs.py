@@ -81,6 +81,24 @@ def kafka_hot_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     return kafka.hot_keys(_records(spark, base_dir), 0.01)
 
 
+def kafka_partition_skew(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records, bytes and share of the topic per topic partition and hour."""
+    return kafka.partition_skew(_records(spark, base_dir), 3600)
+
+
+KAFKA_PARTITION_SKEW_SQL = """
+WITH p AS (
+  SELECT to_timestamp((epoch_us("timestamp") // 3600000000) * 3600) AS hour_start, topic,
+         "partition", count(*) AS records, coalesce(sum(octet_length("value")), 0) AS value_bytes
+  FROM kafka_records GROUP BY ALL
+)
+SELECT hour_start, topic, "partition", CAST(records AS BIGINT) AS records,
+       CAST(value_bytes AS BIGINT) AS value_bytes,
+       records / sum(records) OVER (PARTITION BY hour_start, topic) AS share
+FROM p
+"""
+
+
 def kafka_offset_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Half-open offset range, distinct records and a printable line per topic partition."""
     ranges = kafka.format_range(kafka.offset_ranges(_records(spark, base_dir)))

@@ -17,9 +17,12 @@ def log_ingest_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return logs.parsed_entries(_log_lines(spark, base_dir), keep=["file_name", "line_no"])
 
 
-def log_quarantine_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Lines that do not parse, with their file and line number."""
-    return logs.unparsed_lines(_log_lines(spark, base_dir))
+def log_quarantine_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines that do not parse (stack traces, truncated lines, impossible dates), with their
+    file, line number and landing time: ``file_name, line_no, arrived_at, line``."""
+    return logs.unparsed_lines(_log_lines(spark, base_dir)).select(
+        "file_name", "line_no", "arrived_at", "line"
+    )
 
 
 def log_level_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from rivulet.functions.text import window_start
 from rivulet.operators import flume, kafka, words
 from rivulet.operators.files import distinct_lines
 from rivulet.sources.tables import read_table
+from rivulet.streaming.checkpoints import new_run_folder
 
 # Topic carrying text lines.
 WORD_TOPIC = "word-lines"
@@ -132,11 +133,40 @@ QUALIFY row_number() OVER (PARTITION BY word ORDER BY batch_start) = 1
 """
 
 
-def word_totals_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stored word totals plus the landed lines' counts, keyed by word: ``word, counts``."""
+def merged_word_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored word totals upserted with the landed lines' counts: ``word, counts, updated_at``."""
     totals = read_table(spark, base_dir, "word_totals")
     counts = words.word_counts(_lines(spark, base_dir).select("line"))
-    return words.merge_totals(totals, counts).select("word", "counts")
+    return words.merge_totals(totals, counts)
+
+
+def word_totals_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Upsert the landed lines' word counts into the totals table: ``word, counts``.
+
+    Existing words are updated, new words inserted, and changed rows get a new
+    ``updated_at``. The result is written as a new version of the table in a fresh folder
+    under the checkpoint root (a table cannot be overwritten while it is being read).
+    """
+    folder = f"{new_run_folder(spark, 'word_totals')}/word_totals"
+    merged_word_totals(spark, base_dir).write.parquet(folder)
+    return spark.read.parquet(folder).select("word", "counts")
+
+
+def word_count_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``source, word, counts`` for landed lines, Flume event bodies and the Kafka text topic.
+
+    One union and one aggregation keyed by (source, word); the per-source sums add up to
+    ``all_sources_word_count``.
+    """
+    landed = _lines(spark, base_dir).select(F.lit("landed").alias("source"), "line")
+    events = read_table(spark, base_dir, "flume_events").select(
+        F.lit("flume").alias("source"), flume.event_line().alias("line")
+    )
+    topic = kafka.record_values(
+        kafka.of_topics(read_table(spark, base_dir, "kafka_records"), [WORD_TOPIC])
+    ).select(F.lit("kafka").alias("source"), "line")
+    lines = landed.unionByName(events).unionByName(topic)
+    return words.count_words(words.tokens(lines, keep=["source"]), by=["source"])
 
 
 WORD_TOTALS_MERGE_SQL = f"""

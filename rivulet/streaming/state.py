@@ -40,8 +40,15 @@ def _fold_running(key_name: str, first_only: bool):
 
     def fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         previous = state.get[0] if state.exists else 0
-        rows = pd.concat(list(batches), ignore_index=True)
-        per_batch = rows.groupby("batch_start").size().sort_index()
+        # Chunks arrive as Arrow batches; only per-window counts are kept, so a key holding a
+        # large share of a micro-batch needs memory for its windows, not its rows.
+        per_batch = None
+        for chunk in batches:
+            counts = chunk.groupby("batch_start").size()
+            per_batch = counts if per_batch is None else per_batch.add(counts, fill_value=0)
+        if per_batch is None or per_batch.empty:
+            return
+        per_batch = per_batch.sort_index().astype("int64")
         totals = per_batch.cumsum() + previous
         state.update((int(totals.iloc[-1]),))
         if first_only:

@@ -296,3 +296,37 @@ def test_offset_ledger_resume_skips_and_repeats_nothing(spark):
     expected = [r for r in stored.collect() if (r.topic, r.partition) in points
                 and r.offset >= points[(r.topic, r.partition)]]
     assert len(expected) == len(got)
+
+
+def test_sources_sum_to_all_sources(spark):
+    folder = table_set("sf0.01")
+    per_source = word_jobs.word_count_by_source(spark, folder)
+    summed = per_source.groupBy("word").agg(F.sum("counts").cast("long").alias("counts"))
+    assert rows_of(summed) == rows_of(word_jobs.all_sources_word_count(spark, folder))
+    assert {r.source for r in per_source.select("source").distinct().collect()} == {
+        "landed", "flume", "kafka"
+    }
+
+
+def test_word_totals_merge_writes_updated_rows(spark):
+    folder = table_set("sf0.01")
+    merged = word_jobs.merged_word_totals(spark, folder)
+    stored = {r.word: r for r in spark.read.parquet(f"{folder}/word_totals.parquet").collect()}
+    counts = {r.word: r.counts for r in word_jobs.word_count(spark, folder).collect()}
+    for r in merged.collect():
+        before = stored[r.word].counts if r.word in stored else 0
+        assert r.counts == before + counts.get(r.word, 0)
+        if r.word in counts:
+            assert r.word not in stored or r.updated_at > stored[r.word].updated_at
+        else:
+            assert r.updated_at == stored[r.word].updated_at
+    assert rows_of(word_jobs.word_totals_merge(spark, folder)) == rows_of(merged.select("word", "counts"))
+
+
+def test_log_quarantine_and_parsed_rows_cover_the_input(spark):
+    from rivulet.plans import log_jobs
+
+    folder = table_set("odd")
+    total = log_jobs._log_lines(spark, folder).count()
+    assert log_jobs.log_quarantine_lines(spark, folder).count() + log_jobs.log_ingest_rows(
+        spark, folder).count() == total

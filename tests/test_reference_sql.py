@@ -37,6 +37,7 @@ BATCH_JOBS = [
     (kafka_jobs.interval_counts, kafka_jobs.INTERVAL_COUNTS_SQL),
     (kafka_jobs.kafka_topic_throughput, kafka_jobs.KAFKA_TOPIC_THROUGHPUT_SQL),
     (kafka_jobs.kafka_offset_report, kafka_jobs.KAFKA_OFFSET_REPORT_SQL),
+    (kafka_jobs.kafka_partition_skew, kafka_jobs.KAFKA_PARTITION_SKEW_SQL),
     (kafka_jobs.offset_gap_report, kafka_jobs.OFFSET_GAP_REPORT_SQL),
     (kafka_jobs.late_record_report, kafka_jobs.LATE_RECORD_REPORT_SQL),
     (kafka_jobs.consumer_lag_report, kafka_jobs.CONSUMER_LAG_REPORT_SQL),
