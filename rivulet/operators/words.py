@@ -92,6 +92,47 @@ def first_occurrences(batch_counts: DataFrame, batch_col: str = "batch_start") -
     ).select(batch_col, "word", "counts")
 
 
+# Frequent-items sketch size: a merged sketch's count error is at most about 3.5 / size of
+# all tokens (DataSketches frequent items), here about 0.02 %.
+SKETCH_ITEMS = 16_384
+# Groups in the first merge level: each merges the sketches of about (map tasks / groups)
+# tasks, so the last merge combines at most this many sketches.
+SKETCH_FAN_IN = 1024
+
+
+def heavy_hitters(
+    words: DataFrame,
+    report_share: float,
+    items: int = SKETCH_ITEMS,
+    fan_in: int = SKETCH_FAN_IN,
+) -> DataFrame:
+    """``word, counts`` for words whose estimated count is at least ``report_share`` of all tokens.
+
+    Each map task summarises its tokens in a fixed-size frequent-items sketch; sketches are
+    merged in ``fan_in`` groups keyed by task and then combined once, so only sketches cross
+    the network and no task holds the vocabulary. The total token count is exact. Estimates
+    err by at most about ``3.5 / items`` of the total, so a word at ``report_share`` plus that
+    error is always reported and one below ``report_share`` minus it never is.
+    """
+    per_task = words.groupBy((F.spark_partition_id() % F.lit(fan_in)).alias("task_group")).agg(
+        F.call_function("approx_top_k_accumulate", F.col("word"), F.lit(items)).alias("sketch"),
+        F.count(F.lit(1)).alias("tokens"),
+    )
+    merged = per_task.agg(
+        F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(items)).alias("sketch"),
+        F.sum("tokens").alias("tokens"),
+    )
+    # At most 1 / report_share words can reach the share.
+    k = int(1 / report_share) + 1
+    top = merged.select(
+        "tokens",
+        F.explode(F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(k))).alias("t"),
+    )
+    return top.where(F.col("t.count") >= F.col("tokens") * F.lit(report_share)).select(
+        F.col("t.item").alias("word"), F.col("t.count").cast("long").alias("counts")
+    )
+
+
 def merge_totals(
     totals: DataFrame, counts: DataFrame, updated_at_col: str = "updated_at"
 ) -> DataFrame:

@@ -254,8 +254,9 @@ def test_approx_distinct_within_five_percent(spark):
     assert all(abs(approx_words[h] - exact_words[h]) <= 0.05 * exact_words[h] for h in exact_words)
 
 
-def test_heavy_hitters_bounds(spark):
-    folder = table_set("sf0.01")
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_heavy_hitters_bounds(spark, tables):
+    folder = table_set(tables)
     exact = {r.word: r.counts for r in word_jobs.word_count(spark, folder).collect()}
     total = sum(exact.values())
     got = {r.word: r.counts for r in word_jobs.approx_heavy_hitter_words(spark, folder).collect()}
@@ -330,3 +331,15 @@ def test_log_quarantine_and_parsed_rows_cover_the_input(spark):
     total = log_jobs._log_lines(spark, folder).count()
     assert log_jobs.log_quarantine_lines(spark, folder).count() + log_jobs.log_ingest_rows(
         spark, folder).count() == total
+
+
+def test_heavy_hitter_sketch_error_bound_when_it_overflows(spark):
+    # Far more distinct words than the sketch tracks: 5 heavy words among 3000 rare ones.
+    heavy = [(f"h{i}",) for i in range(5) for _ in range(400 + 100 * i)]
+    rare = [(f"r{j}",) for j in range(3000) for _ in range(2)]
+    df = spark.createDataFrame(heavy + rare, "word STRING").repartition(7)
+    total = len(heavy) + len(rare)
+    got = {r.word: r.counts for r in words.heavy_hitters(df, 0.045, items=64, fan_in=4).collect()}
+    exact = collections.Counter(w for (w,) in heavy + rare)
+    assert {w for w, c in exact.items() if c >= 0.05 * total} <= got.keys()
+    assert all(abs(got[w] - exact[w]) <= 3.5 / 64 * total for w in got)
