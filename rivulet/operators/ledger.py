@@ -33,17 +33,19 @@ def pending_records(
     records: DataFrame,
     ledger: DataFrame,
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    deduplicate: bool = True,
 ) -> DataFrame:
     """Records at or after the resume point of their partition, each offset once.
 
     Partitions absent from the ledger start at the latest offset, so none of their stored
-    records are returned (an inner join against the resume points).
+    records are returned (an inner join against the resume points, one row per partition).
+    ``records`` may be a stream (a stream-static join); pass ``deduplicate=False`` there and
+    drop copies per batch instead.
     """
     points = resume_points(ledger)
     joined = lookup_join(records, points, ["topic", "partition"], "inner", max_broadcast_rows)
-    return distinct_records(joined.where(F.col("offset") >= F.col("resume_offset"))).drop(
-        "resume_offset"
-    )
+    pending = joined.where(F.col("offset") >= F.col("resume_offset")).drop("resume_offset")
+    return distinct_records(pending) if deduplicate else pending
 
 
 def consumer_lag(

@@ -15,6 +15,7 @@ import json
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from rivulet.operators import access, kafka, words
 from rivulet.plans import access_jobs, kafka_jobs, word_jobs
@@ -334,6 +335,38 @@ def kafka_landing(spark: SparkSession, base_dir: str) -> DataFrame:
     return landing.read(spark).select(*kafka.RECORD_ID, "key", "value", "timestamp", "timestampType")
 
 
+def offset_ledger_resume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Resume consumption after the offsets recorded in the ledger.
+
+    Each topic partition in the ledger restarts at its largest ``until_offset`` (partitions
+    absent from it start at the latest offset, so nothing stored is read); each offset lands
+    once, and every batch's ranges are appended to a new ledger after its output. With a live
+    Kafka source the same resume points become ``startingOffsets``
+    (``streaming.offsets.starting_offsets``). Returns the records the resumed run processed.
+    """
+    from rivulet.operators.ledger import pending_records
+
+    run = new_run_folder(spark, "offset_ledger_resume")
+    landing = IdempotentTableSink(f"{run}/records", query_id="offset_ledger_resume",
+                                  partition_by=["topic", "partition"])
+    ledger = TableSink(f"{run}/offset_ledger")
+    records = pending_records(
+        stream_table(spark, base_dir, "kafka_records"), read_table(spark, base_dir, "offset_ledger"),
+        deduplicate=False,
+    )
+    _replay(spark, records, handlers.land_records_once(landing, ledger_sink=ledger), run)
+    try:
+        landed = landing.read(spark)
+    except AnalysisException:
+        return spark.createDataFrame([], RESUMED_RECORD)
+    return landed.select(*kafka.RECORD_ID, "key", "value", "timestamp")
+
+
+RESUMED_RECORD = (
+    "topic STRING, partition INT, offset BIGINT, key STRING, value STRING, timestamp TIMESTAMP"
+)
+
+
 def exactly_once_kafka_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word counts of the text topic, each record counted once however often delivered."""
     run = new_run_folder(spark, "exactly_once_kafka_word_count")

@@ -237,13 +237,15 @@ def _already_landed(
 def land_records_once(
     landing: IdempotentTableSink,
     counts_sink: IdempotentTableSink | None = None,
+    ledger_sink: BatchSink | None = None,
 ) -> BatchHandler:
     """Land each (topic, partition, offset) once, however often it was delivered.
 
     Copies inside a batch are dropped; copies of records landed by earlier batches are found
     by an anti join against the landing table, restricted to the batch's own offset ranges
     (one row per topic partition) so it reads only the matching slice. With ``counts_sink``,
-    the word counts of the newly landed values are written too (exactly once per batch).
+    the word counts of the newly landed values are written too (exactly once per batch);
+    with ``ledger_sink``, the batch's offset ranges are appended after its output.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -260,6 +262,8 @@ def land_records_once(
             landing.write(fresh, batch_id)
             if counts_sink is not None:
                 counts_sink.write(words.word_counts(fresh, "value"), batch_id)
+            if ledger_sink is not None:
+                ledger_sink.write(batch_ranges(batch, batch_id), batch_id)
         finally:
             candidates.unpersist()
 

@@ -262,3 +262,12 @@ def test_first_sightings_fold(spark):
     assert rows_of(sink.read(spark)) == sorted(
         [(ts(0), "a", 2), (ts(0), "b", 1), (ts(5), "c", 1), (ts(10), "d", 1)], key=repr
     )
+
+
+def test_resumed_stream_equals_pending_records(spark):
+    from rivulet.plans import kafka_jobs
+    from tests.conftest import table_set
+
+    folder = table_set("sf0.01")
+    resumed = stream_jobs.offset_ledger_resume(spark, folder)
+    assert rows_of(resumed) == rows_of(kafka_jobs.offset_ledger_resume(spark, folder))
