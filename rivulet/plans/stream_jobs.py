@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime
 import json
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -22,7 +21,7 @@ from rivulet.plans import access_jobs, kafka_jobs, word_jobs
 from rivulet.sources.tables import read_table, stream_table
 from rivulet.streaming import handlers
 from rivulet.streaming.checkpoints import new_run_folder
-from rivulet.streaming.runner import StreamFailed, run_available
+from rivulet.streaming.runner import run_available
 from rivulet.streaming.sinks import (
     IdempotentTableSink,
     PartitionWriterSink,
@@ -130,24 +129,21 @@ def running_word_count(spark: SparkSession, base_dir: str, checkpoint: str | Non
     return run_running_word_count(spark, lines, run)
 
 
-def run_running_word_count(spark: SparkSession, lines: DataFrame, run: str) -> DataFrame:
-    """Run the running word count of ``lines`` with state and snapshot under ``run``."""
+def run_running_word_count(
+    spark: SparkSession, lines: DataFrame, run: str, state_partitions: int | None = None
+) -> DataFrame:
+    """Run the running word count of ``lines`` with state and snapshot under ``run``.
+
+    Every trigger replaces the snapshot with all words seen so far (complete mode) and
+    prints part of it. ``state_partitions`` applies when ``run`` holds no checkpoint yet.
+    """
     totals = running_counts(words.tokens(lines))
     snapshot = f"{run}/snapshot"
-    query = (
-        totals.writeStream.outputMode("complete")
-        .foreachBatch(handlers.snapshot_per_batch(snapshot))
-        .option("checkpointLocation", f"{run}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
+    run_available(
+        totals, handlers.snapshot_per_batch(snapshot), f"{run}/checkpoint",
+        timeout_seconds=REPLAY_TIMEOUT_SECONDS, output_mode="complete",
+        stateful_partitions=state_partitions,
     )
-    try:
-        finished = query.awaitTermination(REPLAY_TIMEOUT_SECONDS)
-    except StreamingQueryException as error:
-        raise StreamFailed(str(error)) from error
-    if not finished:
-        query.stop()
-        raise TimeoutError("running word count did not finish")
     return TableSink(snapshot).read(spark, WORD_COUNTS)
 
 

@@ -9,7 +9,8 @@ at-least-once output.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import contextlib
+from collections.abc import Callable, Iterator
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -22,6 +23,24 @@ class StreamFailed(RuntimeError):
     """A stream stopped with an error; its checkpoint lets a restart replay the failed batch."""
 
 
+@contextlib.contextmanager
+def state_partitions(spark, partitions: int | None) -> Iterator[None]:
+    """Start a stateful query with ``partitions`` state partitions (default: the cluster's
+    parallelism).
+
+    A query copies the session's settings when it starts and keeps its number of state
+    partitions in its checkpoint for good, so the setting is changed only while the query
+    starts and restored at once; later restarts use the checkpointed value.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions or spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def start_micro_batches(
     stream: DataFrame,
     handle: BatchHandler,
@@ -29,20 +48,27 @@ def start_micro_batches(
     *,
     interval_seconds: int | None = None,
     query_name: str | None = None,
+    output_mode: str | None = None,
+    stateful_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start ``stream`` with ``handle`` per micro-batch.
 
     With ``interval_seconds`` the query fires every that many seconds on arrival time (a live
     stream); without it, it processes everything available and stops (a replay or backfill).
+    A stream with stateful operators gets ``stateful_partitions`` state partitions (default:
+    the cluster's parallelism) when its checkpoint is new.
     """
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    if output_mode:
+        writer = writer.outputMode(output_mode)
     if query_name:
         writer = writer.queryName(query_name)
     if interval_seconds:
         writer = writer.trigger(processingTime=f"{int(interval_seconds)} seconds")
     else:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with state_partitions(stream.sparkSession, stateful_partitions):
+        return writer.start()
 
 
 def run_available(
@@ -52,9 +78,14 @@ def run_available(
     *,
     timeout_seconds: float | None = None,
     query_name: str | None = None,
+    output_mode: str | None = None,
+    stateful_partitions: int | None = None,
 ) -> None:
     """Process all input available now through ``handle``, then stop; errors are raised."""
-    query = start_micro_batches(stream, handle, checkpoint, query_name=query_name)
+    query = start_micro_batches(
+        stream, handle, checkpoint, query_name=query_name, output_mode=output_mode,
+        stateful_partitions=stateful_partitions,
+    )
     try:
         finished = (
             query.awaitTermination(timeout_seconds) if timeout_seconds else query.awaitTermination()
