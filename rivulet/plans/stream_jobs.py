@@ -21,7 +21,7 @@ from rivulet.plans import access_jobs, kafka_jobs, word_jobs
 from rivulet.sources.tables import read_table, stream_table
 from rivulet.streaming import handlers
 from rivulet.streaming.checkpoints import new_run_folder
-from rivulet.streaming.runner import run_available
+from rivulet.streaming.runner import default_state_partitions, run_available
 from rivulet.streaming.sinks import (
     IdempotentTableSink,
     PartitionWriterSink,
@@ -135,14 +135,15 @@ def run_running_word_count(
     """Run the running word count of ``lines`` with state and snapshot under ``run``.
 
     Every trigger replaces the snapshot with all words seen so far (complete mode) and
-    prints part of it. ``state_partitions`` applies when ``run`` holds no checkpoint yet.
+    prints part of it. ``state_partitions`` (default: one per core of the cluster) applies
+    when ``run`` holds no checkpoint yet.
     """
     totals = running_counts(words.tokens(lines))
     snapshot = f"{run}/snapshot"
     run_available(
         totals, handlers.snapshot_per_batch(snapshot), f"{run}/checkpoint",
         timeout_seconds=REPLAY_TIMEOUT_SECONDS, output_mode="complete",
-        stateful_partitions=state_partitions,
+        stateful_partitions=state_partitions or default_state_partitions(spark),
     )
     return TableSink(snapshot).read(spark, WORD_COUNTS)
 
@@ -206,7 +207,8 @@ def keyed_state_fold(spark: SparkSession, base_dir: str) -> DataFrame:
     keyed = access.keyed_rows(access.key_lines(stream_table(spark, base_dir, "access_lines")))
     sink = TableSink(f"{run}/totals")
     folded = fold_running_key_counts(keyed, seconds=5)
-    _replay(spark, folded, sink.write, run)
+    run_available(folded, sink.write, f"{run}/checkpoint", timeout_seconds=REPLAY_TIMEOUT_SECONDS,
+                  stateful_partitions=default_state_partitions(spark))
     return sink.read(spark, "batch_start TIMESTAMP, key STRING, total BIGINT")
 
 

@@ -23,18 +23,25 @@ class StreamFailed(RuntimeError):
     """A stream stopped with an error; its checkpoint lets a restart replay the failed batch."""
 
 
+def default_state_partitions(spark) -> int:
+    """State partitions for a new stateful query: one per core of the cluster."""
+    return spark.sparkContext.defaultParallelism
+
+
 @contextlib.contextmanager
 def state_partitions(spark, partitions: int | None) -> Iterator[None]:
-    """Start a stateful query with ``partitions`` state partitions (default: the cluster's
-    parallelism).
+    """Start a stateful query with ``partitions`` state partitions (None: leave the session's).
 
     A query copies the session's settings when it starts and keeps its number of state
     partitions in its checkpoint for good, so the setting is changed only while the query
     starts and restored at once; later restarts use the checkpointed value.
     """
+    if not partitions:
+        yield
+        return
     key = "spark.sql.shuffle.partitions"
     previous = spark.conf.get(key)
-    spark.conf.set(key, str(partitions or spark.sparkContext.defaultParallelism))
+    spark.conf.set(key, str(partitions))
     try:
         yield
     finally:
@@ -55,8 +62,8 @@ def start_micro_batches(
 
     With ``interval_seconds`` the query fires every that many seconds on arrival time (a live
     stream); without it, it processes everything available and stops (a replay or backfill).
-    A stream with stateful operators gets ``stateful_partitions`` state partitions (default:
-    the cluster's parallelism) when its checkpoint is new.
+    A stream with stateful operators can be given ``stateful_partitions`` state partitions;
+    they apply when its checkpoint is new.
     """
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if output_mode:
