@@ -343,3 +343,13 @@ def test_heavy_hitter_sketch_error_bound_when_it_overflows(spark):
     exact = collections.Counter(w for (w,) in heavy + rare)
     assert {w for w, c in exact.items() if c >= 0.05 * total} <= got.keys()
     assert all(abs(got[w] - exact[w]) <= 3.5 / 64 * total for w in got)
+
+
+def test_blocklist_from_literal_names(spark):
+    from rivulet.sources.static import flag_table
+
+    lines = spark.createDataFrame(
+        [(ts(0), "2018:zs"), (ts(1), "2018:ls"), (ts(2), "2018:ww")], "arrived_at TIMESTAMP, line STRING"
+    )
+    kept = access.drop_blocked(access.key_lines(lines), flag_table(spark, ["zs", "ls"]))
+    assert [r.line for r in kept.collect()] == ["2018:ww"]
