@@ -145,7 +145,10 @@ def run_running_word_count(
         timeout_seconds=REPLAY_TIMEOUT_SECONDS, output_mode="complete",
         stateful_partitions=state_partitions or default_state_partitions(spark),
     )
-    return TableSink(snapshot).read(spark, WORD_COUNTS)
+    try:
+        return handlers.latest_snapshot(spark, snapshot)
+    except AnalysisException:
+        return spark.createDataFrame([], WORD_COUNTS)
 
 
 def blocklist_filter(spark: SparkSession, base_dir: str) -> DataFrame:

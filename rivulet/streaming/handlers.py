@@ -61,12 +61,22 @@ def word_counts_per_batch(
 
 
 def snapshot_per_batch(snapshot_path: str, preview_rows: int = 10) -> BatchHandler:
-    """For complete-mode aggregates: replace the stored snapshot with each batch's full result."""
+    """For complete-mode aggregates: store each trigger's full result as its own snapshot.
+
+    Snapshots are partitions ``batch_id=N`` of the table at ``snapshot_path``; a replayed
+    batch replaces only its own partition, and ``latest_snapshot`` reads the newest one.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            batch.write.mode("overwrite").parquet(snapshot_path)
+            (
+                batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch_id")
+                .parquet(snapshot_path)
+            )
             preview(batch, batch_id, preview_rows)
         finally:
             batch.unpersist()
@@ -74,6 +84,13 @@ def snapshot_per_batch(snapshot_path: str, preview_rows: int = 10) -> BatchHandl
     return handle
 
 
+def latest_snapshot(spark: SparkSession, snapshot_path: str) -> DataFrame:
+    """The newest snapshot written by ``snapshot_per_batch`` (without its ``batch_id``)."""
+    snapshots = spark.read.parquet(snapshot_path)
+    newest = snapshots.agg(F.max("batch_id")).scalar()
+    return snapshots.where(F.col("batch_id") == newest).drop("batch_id")
+
+
 # The default query over each batch's ``wordcount`` view.
 DEFAULT_BATCH_SQL = (
     "SELECT batch_start, word, count(*) AS counts FROM wordcount GROUP BY batch_start, word"
