@@ -271,3 +271,46 @@ def test_resumed_stream_equals_pending_records(spark):
     folder = table_set("sf0.01")
     resumed = stream_jobs.offset_ledger_resume(spark, folder)
     assert rows_of(resumed) == rows_of(kafka_jobs.offset_ledger_resume(spark, folder))
+
+
+def test_appended_counts_sum_to_whole_table_counts(spark):
+    from rivulet.plans import word_jobs
+    from tests.conftest import table_set
+
+    folder = table_set("sf0.01")
+    with_repeats = stream_jobs.word_count_to_database(spark, folder)
+    summed = with_repeats.groupBy("word").agg(F.sum("counts").cast("long").alias("counts"))
+    assert rows_of(summed) == rows_of(word_jobs.word_count(spark, folder))
+    assert with_repeats.count() > summed.count()
+
+
+def test_replay_in_daily_micro_batches_equals_table_form(spark):
+    from rivulet.sources.tables import read_table
+    from tests.conftest import table_set
+
+    folder = table_set("odd")
+    run = new_run_folder(spark, "daily-replay")
+    lines = read_table(spark, folder, "stream_lines")
+    day = F.date_format(F.window("arrived_at", "86400 seconds")["start"], "yyyyMMdd")
+    lines.withColumn("day", day).write.partitionBy("day").parquet(f"{run}/landing")
+    stream = (
+        spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 1)
+        .option("recursiveFileLookup", "true").parquet(f"{run}/landing")
+    )
+    sink = TableSink(f"{run}/counts")
+    run_available(stream, handlers.word_counts_per_batch([sink], seconds=10), f"{run}/checkpoint")
+    assert rows_of(sink.read(spark)) == rows_of(words.batch_word_counts(lines, 10))
+
+
+def test_blocklist_outcomes_cover_the_input(spark):
+    from rivulet.operators import access
+    from rivulet.sources.tables import read_table
+    from tests.conftest import table_set
+
+    folder = table_set("odd")
+    kept = stream_jobs.blocklist_filter(spark, folder).count()
+    keyed = access.key_lines(read_table(spark, folder, "access_lines"))
+    outcomes = access.classify(keyed, read_table(spark, folder, "blocklist"))
+    counted = {r.outcome: r["count"] for r in outcomes.groupBy("outcome").count().collect()}
+    assert counted["kept"] == kept
+    assert sum(counted.values()) == read_table(spark, folder, "access_lines").count()
