@@ -17,10 +17,15 @@ class CheckpointDirMissing(RuntimeError):
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder: ``SparkContext.getCheckpointDir`` or ``spark.checkpoint.dir``."""
-    root = spark.sparkContext.getCheckpointDir() or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir"
-    )
+    """The session's checkpoint folder: ``SparkContext.getCheckpointDir`` or ``spark.checkpoint.dir``.
+
+    Sessions without a local SparkContext (Spark Connect) read the setting from the session.
+    """
+    try:
+        context = spark.sparkContext
+        root = context.getCheckpointDir() or context.getConf().get("spark.checkpoint.dir")
+    except Exception:
+        root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         raise CheckpointDirMissing(
             "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder"

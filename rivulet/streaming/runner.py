@@ -24,8 +24,12 @@ class StreamFailed(RuntimeError):
 
 
 def default_state_partitions(spark) -> int:
-    """State partitions for a new stateful query: one per core of the cluster."""
-    return spark.sparkContext.defaultParallelism
+    """State partitions for a new stateful query: one per core of the cluster (or, without a
+    local SparkContext, the session's shuffle partitions)."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 @contextlib.contextmanager
