@@ -21,16 +21,23 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+# Files per micro-batch when a stored table is replayed as a stream: each micro-batch (which
+# handlers may persist while writing it to several sinks) stays bounded however large the
+# table is.
+REPLAY_FILES_PER_TRIGGER = 1000
+
+
 def stream_table(
     spark: SparkSession,
     base_dir: str,
     name: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = REPLAY_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Streaming read of table ``name``, with the schema taken from the stored file.
 
     A file source cannot watch a single file, so the folder is watched with a glob that
-    selects this table's file(s) only.
+    selects this table's file(s) only. At most ``max_files_per_trigger`` files form one
+    micro-batch.
     """
     path = table_path(base_dir, name)
     schema = spark.read.parquet(path).schema
