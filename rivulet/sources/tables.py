@@ -39,11 +39,13 @@ def stream_table(
     selects this table's file(s) only. At most ``max_files_per_trigger`` files form one
     micro-batch.
     """
-    path = table_path(base_dir, name)
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    path = table_path(base_dir, name).rstrip("/")
+    stored = spark.read.parquet(path)
+    reader = spark.readStream.schema(stored.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if os.path.isdir(path):
+    folder, file_name = path.rsplit("/", 1)
+    single_file = all(f.rstrip("/").rsplit("/", 1)[-1] == file_name for f in stored.inputFiles())
+    if not single_file:
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.option("pathGlobFilter", file_name).parquet(folder)

@@ -314,3 +314,15 @@ def test_blocklist_outcomes_cover_the_input(spark):
     counted = {r.outcome: r["count"] for r in outcomes.groupBy("outcome").count().collect()}
     assert counted["kept"] == kept
     assert sum(counted.values()) == read_table(spark, folder, "access_lines").count()
+
+
+def test_stream_table_reads_a_table_folder(spark):
+    from rivulet.sources.tables import stream_table
+
+    run = new_run_folder(spark, "folder-table")
+    base = f"{run}/tables"
+    land(spark, [(ts(0), "a"), (ts(1), "b")], f"{base}/stream_lines.parquet")
+    land(spark, [(ts(2), "c")], f"{base}/other.parquet")
+    sink = TableSink(f"{run}/out")
+    run_available(stream_table(spark, base, "stream_lines"), sink.write, f"{run}/checkpoint")
+    assert sorted(r.line for r in sink.read(spark).collect()) == ["a", "b"]
