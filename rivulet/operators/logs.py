@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.logs import parse_log_line
@@ -15,6 +15,13 @@ LOG_FIELDS = ["ts", "thread", "logger", "level", "message"]
 # Levels that count as errors, compared upper-cased.
 ERROR_LEVELS = ["ERROR", "FATAL"]
 
+# Lines of a Java stack trace: a frame ("\tat pkg.Class.method(File.java:12)"), an exception
+# header ("java.io.IOException: message"), a "Caused by:" line, or "... 12 more".
+TRACE_LINE_PATTERN = (
+    r"^(\s+at \S|Caused by: |\s*\.\.\. [0-9]+ more|"
+    r"[A-Za-z_$][\w$]*(\.[A-Za-z_$][\w$]*)+(Exception|Error|Throwable)(: .*)?$)"
+)
+
 
 def with_parsed(df: DataFrame, line_col: str = "line") -> DataFrame:
     """Add struct column ``parsed`` (null when the line does not parse)."""
@@ -56,3 +63,70 @@ def parse_failures(df: DataFrame, line_col: str = "line") -> DataFrame:
     return with_parsed(df, line_col).groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(F.col("parsed").isNull()).alias("failed")
     )
+
+
+def stack_traces(lines: DataFrame, bucket_lines: int = 1 << 16) -> DataFrame:
+    """Parsed entries with the stack-trace lines that follow them in their file.
+
+    Returns ``file_name, line_no, ts, logger, level, trace_lines``. A trace line belongs to
+    the nearest parsed entry above it in the same file (by line number); trace lines above a
+    file's first entry belong to none. Repeated deliveries of a (file_name, line_no) count
+    once. The owner of each line is a prefix maximum over line numbers, computed in two
+    levels (inside buckets of ``bucket_lines`` lines, then across buckets) so no task holds
+    a whole file.
+    """
+    rows = with_parsed(lines.dropDuplicates(["file_name", "line_no"]))
+    rows = rows.select(
+        "file_name",
+        "line_no",
+        "parsed",
+        F.when(F.col("parsed").isNotNull(), F.col("line_no")).alias("entry_line"),
+        (F.col("parsed").isNull() & F.col("line").rlike(TRACE_LINE_PATTERN)).alias("is_trace"),
+        F.floor(F.col("line_no") / F.lit(bucket_lines)).alias("bucket"),
+    )
+    before_bucket = (
+        rows.groupBy("file_name", "bucket")
+        .agg(F.max("entry_line").alias("bucket_last"))
+        .withColumn(
+            "before_bucket",
+            F.max("bucket_last").over(
+                Window.partitionBy("file_name").orderBy("bucket")
+                .rowsBetween(Window.unboundedPreceding, -1)
+            ),
+        )
+        .drop("bucket_last")
+    )
+    relevant = rows.where(F.col("is_trace") | F.col("entry_line").isNotNull())
+    within = relevant.withColumn(
+        "within_bucket",
+        F.max("entry_line").over(
+            Window.partitionBy("file_name", "bucket").orderBy("line_no")
+            .rowsBetween(Window.unboundedPreceding, -1)
+        ),
+    )
+    traces = (
+        within.where(F.col("is_trace"))
+        .join(before_bucket, ["file_name", "bucket"])
+        .select("file_name", F.greatest("within_bucket", "before_bucket").alias("line_no"))
+        .where(F.col("line_no").isNotNull())
+        .groupBy("file_name", "line_no")
+        .agg(F.count(F.lit(1)).alias("trace_lines"))
+    )
+    entries = rows.where(F.col("entry_line").isNotNull()).select(
+        "file_name", "line_no", "parsed.ts", "parsed.logger", "parsed.level"
+    )
+    return entries.join(traces, ["file_name", "line_no"], "left").select(
+        "file_name", "line_no", "ts", "logger", "level",
+        F.coalesce("trace_lines", F.lit(0)).cast("long").alias("trace_lines"),
+    )
+
+
+def traces_by_logger(entries_with_traces: DataFrame, seconds: int = 3600) -> DataFrame:
+    """``hour_start, logger, entries, entries_with_trace, trace_lines`` per window and logger."""
+    return entries_with_traces.groupBy(
+        window_start("ts", seconds).alias("hour_start"), "logger"
+    ).agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.count_if(F.col("trace_lines") > 0).alias("entries_with_trace"),
+        F.sum("trace_lines").cast("long").alias("trace_lines"),
+    )

@@ -75,6 +75,7 @@ JOBS: dict[str, Job] = {
     # Application logs.
     "log_ingest": stream_jobs.log_ingest,
     "log_quarantine_lines": log_jobs.log_quarantine_lines,
+    "log_stack_traces": log_jobs.log_stack_traces,
     "log_level_counts": log_jobs.log_level_counts,
     "log_errors_by_logger": log_jobs.log_errors_by_logger,
     "log_parse_failures": log_jobs.log_parse_failures,

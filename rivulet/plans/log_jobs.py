@@ -43,3 +43,12 @@ def log_parse_failures(spark: SparkSession, base_dir: str) -> DataFrame:
 def log_message_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word counts over the messages of parsed entries."""
     return words.word_counts(log_ingest_rows(spark, base_dir), "message")
+
+
+def log_stack_traces(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per logger and hour: parsed entries, entries followed by a stack trace, and trace lines.
+
+    Stack-trace lines (frames, exception headers) belong to the nearest parsed entry above
+    them in the same file.
+    """
+    return logs.traces_by_logger(logs.stack_traces(_log_lines(spark, base_dir)), 3600)

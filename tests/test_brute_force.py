@@ -262,3 +262,32 @@ def test_duplicate_files(spark, folder):
         else:
             first[key] = f
     assert spark_rows(file_jobs.duplicate_file_detection(spark, folder)) == rows(expected)
+
+
+TRACE = re.compile(
+    r"^(\s+at \S|Caused by: |\s*\.\.\. [0-9]+ more|"
+    r"[A-Za-z_$][\w$]*(\.[A-Za-z_$][\w$]*)+(Exception|Error|Throwable)(: .*)?$)"
+)
+
+
+def test_log_stack_traces(spark, folder):
+    logs = load(folder, "app_log_lines").drop_duplicates(["file_name", "line_no"])
+    per_entry = {}
+    for f, group in logs.sort_values(["file_name", "line_no"]).groupby("file_name"):
+        owner = None
+        for n, line in zip(group.line_no, group.line):
+            p = parse_log(line)
+            if p is not None:
+                owner = (f, n)
+                per_entry[owner] = [p, 0]
+            elif owner is not None and TRACE.search(line):
+                per_entry[owner][1] += 1
+    stats = collections.defaultdict(lambda: [0, 0, 0])
+    for p, traces in per_entry.values():
+        key = (hour(p[0]), p[2])
+        stats[key][0] += 1
+        stats[key][1] += traces > 0
+        stats[key][2] += traces
+    expected = [(h, lg, a, b, c) for (h, lg), (a, b, c) in stats.items()]
+    assert spark_rows(log_jobs.log_stack_traces(spark, folder)) == rows(expected)
+    assert any(r[3] for r in expected)

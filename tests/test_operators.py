@@ -353,3 +353,20 @@ def test_blocklist_from_literal_names(spark):
     )
     kept = access.drop_blocked(access.key_lines(lines), flag_table(spark, ["zs", "ls"]))
     assert [r.line for r in kept.collect()] == ["2018:ww"]
+
+
+def test_stack_trace_owner_crosses_bucket_boundaries(spark):
+    from rivulet.operators import logs
+
+    # Made-up log file: entries at lines 1 and 6, trace lines after each, small buckets.
+    entry = "2024-01-01 00:00:0{},000[main] [app] [ERROR] - failed"
+    lines = [
+        (1, entry.format(1)), (2, "java.io.IOException: boom"), (3, "\tat a.B.c(B.java:1)"),
+        (4, "not a trace"), (5, "\tat a.B.d(B.java:2)"), (6, entry.format(6)),
+        (7, "\t... 3 more"), (0, "\tat orphan.Frame(F.java:9)"),
+    ]
+    df = spark.createDataFrame(
+        [("f", n, line) for n, line in lines], "file_name STRING, line_no INT, line STRING"
+    )
+    got = {r.line_no: r.trace_lines for r in logs.stack_traces(df, bucket_lines=2).collect()}
+    assert got == {1: 3, 6: 1}
