@@ -326,3 +326,47 @@ def test_stream_table_reads_a_table_folder(spark):
     sink = TableSink(f"{run}/out")
     run_available(stream_table(spark, base, "stream_lines"), sink.write, f"{run}/checkpoint")
     assert sorted(r.line for r in sink.read(spark).collect()) == ["a", "b"]
+
+
+def test_updated_blocklist_applies_from_the_next_batch(spark):
+    run = new_run_folder(spark, "blocklist-refresh")
+    landing = f"{run}/landing"
+    # Two versions of a made-up blocklist; the job reads whichever is current.
+    versions = {"current": f"{run}/blocklist-v1"}
+    spark.createDataFrame([("zs", True)], "key STRING, blocked BOOLEAN").write.parquet(versions["current"])
+    kept = TableSink(f"{run}/kept")
+    quarantine = TableSink(f"{run}/quarantine")
+    handle = handlers.blocklist_per_batch(
+        lambda s: s.read.parquet(versions["current"]), [kept], quarantine
+    )
+    land(spark, [(ts(0), "1:zs"), (ts(1), "1:ls")], f"{landing}/1")
+    run_available(stream_of(spark, landing), handle, f"{run}/checkpoint")
+    versions["current"] = f"{run}/blocklist-v2"
+    spark.createDataFrame([("ls", True)], "key STRING, blocked BOOLEAN").write.parquet(versions["current"])
+    land(spark, [(ts(5), "2:zs"), (ts(6), "2:ls")], f"{landing}/2")
+    run_available(stream_of(spark, landing), handle, f"{run}/checkpoint")
+    assert sorted(r.line for r in kept.read(spark).collect()) == ["1:ls", "2:zs"]
+
+
+def test_spool_drain_restart_counts_each_file_once(spark):
+    run = new_run_folder(spark, "spool-restart")
+    spool = f"{run}/spool"
+    schema = "spool_file STRING, landed_at TIMESTAMP, headers MAP<STRING,STRING>, body BINARY"
+
+    def land_spool(name, bodies):
+        spark.createDataFrame(
+            [(name, ts(0), {}, body) for body in bodies], schema
+        ).coalesce(1).write.parquet(f"{spool}/{name}")
+
+    def drain():
+        stream = event_files(spark, spool, file_format="parquet", max_files_per_trigger=1,
+                             schema=schema, recursive=True)
+        return stream_jobs.spool_word_count(spark, stream, run)
+
+    land_spool("a", [b"x y", b" x\r\n"])
+    land_spool("b", [b"y"])
+    first = drain()
+    assert rows_of(first) == [("a", "x", 2), ("a", "y", 1), ("b", "y", 1)]
+    land_spool("c", [b"x"])
+    second = drain()
+    assert rows_of(second) == [("a", "x", 2), ("a", "y", 1), ("b", "y", 1), ("c", "x", 1)]
