@@ -27,6 +27,13 @@ from pyspark.sql.utils import AnalysisException
 from rivulet.streaming.shipping import ship_package_code
 
 
+def _rebalanced(batch: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Group rows by the partition columns before a partitioned write, so each table
+    partition gets few files; adaptive execution splits a hot partition value across
+    several tasks and merges small ones."""
+    return batch.hint("rebalance", *columns)
+
+
 class BatchSink(Protocol):
     def write(self, batch: DataFrame, batch_id: int) -> None: ...
 
@@ -41,9 +48,11 @@ class TableSink:
     def write(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        writer = batch.write.mode("append")
         if self.partition_by:
+            writer = _rebalanced(batch, self.partition_by).write.mode("append")
             writer = writer.partitionBy(*self.partition_by)
+        else:
+            writer = batch.write.mode("append")
         writer.parquet(self.path)
 
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
@@ -83,10 +92,13 @@ class IdempotentTableSink:
         spark = batch.sparkSession
         if self.committed(spark, batch_id):
             return
+        rows = batch.withColumn("query_id", F.lit(self.query_id)).withColumn(
+            "batch_id", F.lit(batch_id).cast("long")
+        )
+        if self.partition_by:
+            rows = _rebalanced(rows, self.partition_by)
         (
-            batch.withColumn("query_id", F.lit(self.query_id))
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
+            rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*self.partition_by, "query_id", "batch_id")
             .parquet(self.path)
