@@ -18,7 +18,7 @@ from pyspark.sql.utils import AnalysisException
 from rivulet.functions.text import window_start
 from rivulet.operators import access, kafka, logs, words
 from rivulet.operators.joins import DEFAULT_MAX_BROADCAST_ROWS
-from rivulet.streaming.offsets import batch_ranges
+from rivulet.streaming.offsets import batch_ranges, committed_positions
 from rivulet.streaming.runner import BatchHandler
 from rivulet.streaming.sinks import BatchSink, IdempotentTableSink, fan_out, preview
 
@@ -182,6 +182,22 @@ def log_lines_per_batch(
     return handle
 
 
+def _ledger_rows(batch: DataFrame, batch_id: int, ledger_sink: BatchSink) -> DataFrame:
+    """This batch's ranges, continuing from what ``ledger_sink`` (if a table) already holds.
+
+    The committed positions have one row per topic partition, so they are broadcast.
+    """
+    committed = None
+    read = getattr(ledger_sink, "read", None)
+    if read is not None:
+        try:
+            ledger = read(batch.sparkSession).where(F.col("batch_id") < batch_id)
+            committed = committed_positions(ledger)
+        except AnalysisException:
+            committed = None
+    return batch_ranges(batch, batch_id, committed)
+
+
 def counts_with_ledger(
     counts_sink: BatchSink,
     ledger_sink: BatchSink,
@@ -200,7 +216,7 @@ def counts_with_ledger(
         try:
             counts = words.word_counts(kafka.record_values(batch), line_col)
             fan_out(counts, batch_id, [counts_sink, Preview(preview_rows)])
-            ledger_sink.write(batch_ranges(batch, batch_id), batch_id)
+            ledger_sink.write(_ledger_rows(batch, batch_id, ledger_sink), batch_id)
         finally:
             batch.unpersist()
 
@@ -216,7 +232,7 @@ def offsets_after_output(ledger_sink: BatchSink, preview_rows: int = 10) -> Batc
         batch.persist()
         try:
             preview(kafka.record_values(batch).select("line"), batch_id, preview_rows)
-            ledger_sink.write(batch_ranges(batch, batch_id), batch_id)
+            ledger_sink.write(_ledger_rows(batch, batch_id, ledger_sink), batch_id)
         finally:
             batch.unpersist()
 
@@ -280,7 +296,7 @@ def land_records_once(
             if counts_sink is not None:
                 counts_sink.write(words.word_counts(fresh, "value"), batch_id)
             if ledger_sink is not None:
-                ledger_sink.write(batch_ranges(batch, batch_id), batch_id)
+                ledger_sink.write(_ledger_rows(batch, batch_id, ledger_sink), batch_id)
         finally:
             candidates.unpersist()
 

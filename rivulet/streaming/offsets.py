@@ -17,13 +17,28 @@ from rivulet.operators.kafka import offset_ranges
 from rivulet.operators.ledger import resume_points
 
 
-def batch_ranges(batch: DataFrame, batch_id: int) -> DataFrame:
+def batch_ranges(
+    batch: DataFrame, batch_id: int, committed: DataFrame | None = None
+) -> DataFrame:
     """Ledger rows for one batch: ``batch_id, topic, partition, from_offset, until_offset``,
-    the number of distinct offsets read (``records``) and ``written_at``.
+    the number of distinct new offsets read (``records``) and ``written_at``.
 
     Taken from the records before any projection, so every partition read is reported.
+    With ``committed`` (``topic, partition, committed`` from the ledger so far, one row per
+    partition), a partition's range starts at its committed position and only offsets at or
+    past it count, so successive ranges are contiguous and never overlap, and a copy of an
+    offset delivered again in a later batch is not counted twice.
     """
-    return offset_ranges(batch).select(
+    if committed is not None:
+        batch = batch.join(F.broadcast(committed), ["topic", "partition"], "left").where(
+            F.col("committed").isNull() | (F.col("offset") >= F.col("committed"))
+        )
+        ranges = offset_ranges(batch, by=["committed"]).withColumn(
+            "from_offset", F.coalesce("committed", "from_offset")
+        )
+    else:
+        ranges = offset_ranges(batch)
+    return ranges.select(
         F.lit(batch_id).cast("long").alias("batch_id"),
         "topic",
         "partition",
@@ -34,6 +49,11 @@ def batch_ranges(batch: DataFrame, batch_id: int) -> DataFrame:
     )
 
 
+def committed_positions(ledger: DataFrame) -> DataFrame:
+    """``topic, partition, committed``: the largest recorded ``until_offset`` per partition."""
+    return resume_points(ledger).withColumnRenamed("resume_offset", "committed")
+
+
 def starting_offsets(ledger: DataFrame) -> str:
     """``startingOffsets`` JSON for the Kafka source from a ledger's resume points.
 

@@ -370,3 +370,19 @@ def test_spool_drain_restart_counts_each_file_once(spark):
     land_spool("c", [b"x"])
     second = drain()
     assert rows_of(second) == [("a", "x", 2), ("a", "y", 1), ("b", "y", 1), ("c", "x", 1)]
+
+
+def test_ledger_ranges_continue_from_the_committed_position(spark):
+    run = new_run_folder(spark, "ledger-ranges")
+    landing = f"{run}/landing"
+    schema = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT"
+    # Made-up records: batch 1 reads 5..7 with a gap at 6; batch 2 redelivers 7 and reads 9.
+    land(spark, [(None, b"a", "t", 0, 5), (None, b"b", "t", 0, 7)], f"{landing}/1", schema)
+    land(spark, [(None, b"b", "t", 0, 7), (None, b"c", "t", 0, 9), (None, b"d", "u", 1, 0)],
+         f"{landing}/2", schema)
+    ledger = TableSink(f"{run}/ledger")
+    run_available(stream_of(spark, landing, schema, max_files=1),
+                  handlers.offsets_after_output(ledger), f"{run}/checkpoint")
+    got = rows_of(ledger.read(spark).select("batch_id", "topic", "partition", "from_offset",
+                                            "until_offset", "records"))
+    assert got == [(0, "t", 0, 5, 8, 2), (1, "t", 0, 8, 10, 1), (1, "u", 1, 0, 1, 1)]
