@@ -370,3 +370,13 @@ def test_stack_trace_owner_crosses_bucket_boundaries(spark):
     )
     got = {r.line_no: r.trace_lines for r in logs.stack_traces(df, bucket_lines=2).collect()}
     assert got == {1: 3, 6: 1}
+
+
+def test_broadcast_check_bounds_rows_and_bytes(spark):
+    from rivulet.operators.joins import fits_broadcast
+
+    keys = spark.createDataFrame([("k" * 1000,), ("x",)], "key STRING")
+    assert fits_broadcast(keys, max_rows=2, max_bytes=10_000)
+    assert not fits_broadcast(keys, max_rows=1, max_bytes=10_000)
+    assert not fits_broadcast(keys, max_rows=2, max_bytes=500)
+    assert fits_broadcast(spark.createDataFrame([], "key STRING"), max_rows=0)
