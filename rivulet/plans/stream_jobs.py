@@ -225,32 +225,43 @@ def _utc_text(value):
 class JsonLinesWriter:
     """Example partition writer: one JSON-lines file per partition and batch in a folder.
 
-    Files are written through Arrow's file systems, so the folder may be local, HDFS or an
-    object store URI.
+    Rows are streamed to an in-progress file as they arrive (memory does not grow with the
+    partition) and the file is published under its final name only when the partition
+    succeeded; after an error the writer removes its own in-progress file. Files are written
+    through Arrow's file systems, so the folder may be local, HDFS or an object store URI.
     """
 
     def __init__(self, folder: str):
         self.folder = folder.removeprefix("file:")
-        self.rows: list[dict] = []
+        self.filesystem = None
+        self.out = None
         self.name = ""
+        self.partial = ""
 
     def open(self, partition_id: int, batch_id: int) -> None:
+        from pyarrow import fs
+
         self.name = f"{self.folder}/batch-{batch_id}-part-{partition_id:05d}.jsonl"
+        if "://" in self.name:
+            self.filesystem, self.name = fs.FileSystem.from_uri(self.name)
+        else:
+            self.filesystem = fs.LocalFileSystem()
+        folder, base = self.name.rsplit("/", 1)
+        self.filesystem.create_dir(folder, recursive=True)
+        # Readers skip names starting with '_', so a file left by a crash is never read.
+        self.partial = f"{folder}/_{base}.inprogress"
+        self.out = self.filesystem.open_output_stream(self.partial)
 
     def process(self, row) -> None:
-        self.rows.append({k: _utc_text(v) for k, v in row.asDict().items()})
+        record = {k: _utc_text(v) for k, v in row.asDict().items()}
+        self.out.write((json.dumps(record, ensure_ascii=False) + "\n").encode())
 
     def close(self, error) -> None:
-        if error is not None:
-            return
-        from pyarrow import fs
-
-        filesystem, path = fs.FileSystem.from_uri(self.name) if "://" in self.name else (
-            fs.LocalFileSystem(), self.name)
-        filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
-        with filesystem.open_output_stream(path) as out:
-            for r in self.rows:
-                out.write((json.dumps(r, ensure_ascii=False) + "\n").encode())
+        self.out.close()
+        if error is None:
+            self.filesystem.move(self.partial, self.name)
+        else:
+            self.filesystem.delete_file(self.partial)
 
 
 def partition_writer(spark: SparkSession, base_dir: str) -> DataFrame:
