@@ -386,3 +386,17 @@ def test_ledger_ranges_continue_from_the_committed_position(spark):
     got = rows_of(ledger.read(spark).select("batch_id", "topic", "partition", "from_offset",
                                             "until_offset", "records"))
     assert got == [(0, "t", 0, 5, 8, 2), (1, "t", 0, 8, 10, 1), (1, "u", 1, 0, 1, 1)]
+
+
+def test_jdbc_sink_takes_credentials_from_the_caller_and_skips_empty_batches(spark):
+    from rivulet.streaming.sinks import JdbcSink
+
+    # Made-up connection settings; no database is contacted.
+    sink = JdbcSink("jdbc:postgresql://db.invalid/stream", "wordcount", user="writer",
+                    password="made-up", batch_size=500, num_partitions=4,
+                    column_types="word VARCHAR(1024)")
+    assert sink.properties == {
+        "batchsize": "500", "user": "writer", "password": "made-up", "numPartitions": "4",
+        "createTableColumnTypes": "word VARCHAR(1024)",
+    }
+    sink.write(spark.createDataFrame([], "word STRING, counts BIGINT"), 0)
