@@ -18,7 +18,7 @@ from pyspark.sql.utils import AnalysisException
 
 from rivulet.operators import access, kafka, words
 from rivulet.plans import access_jobs, kafka_jobs, word_jobs
-from rivulet.sources.tables import read_table, stream_table
+from rivulet.sources.tables import REPLAY_FILES_PER_TRIGGER, read_table, stream_table
 from rivulet.streaming import handlers
 from rivulet.streaming.checkpoints import new_run_folder
 from rivulet.streaming.runner import default_state_partitions, run_available
@@ -172,7 +172,8 @@ def _blocklist_job(spark: SparkSession, base_dir: str, name: str, delimiter: str
         lambda s: read_table(s, base_dir, "blocklist"), [kept, blocksname], quarantine,
         delimiter=delimiter,
     )
-    _replay(spark, stream_table(spark, base_dir, "access_lines"), handle, run)
+    lines = stream_table(spark, base_dir, "access_lines", REPLAY_FILES_PER_TRIGGER)
+    _replay(spark, lines, handle, run)
     return kept.read(spark, "arrived_at TIMESTAMP, line STRING")
 
 
@@ -198,7 +199,9 @@ def kafka_blocklist_filter(spark: SparkSession, base_dir: str) -> DataFrame:
         keep_columns=["topic", "partition", "offset", "line"],
     )
     records = kafka.record_values(
-        kafka.of_topics(stream_table(spark, base_dir, "kafka_records"), [ACCESS_TOPIC])
+        kafka.of_topics(
+            stream_table(spark, base_dir, "kafka_records", REPLAY_FILES_PER_TRIGGER), [ACCESS_TOPIC]
+        )
     )
     _replay(spark, records, handle, run)
     return kept.read(spark, "topic STRING, partition INT, offset BIGINT, line STRING")
@@ -315,7 +318,9 @@ def kafka_word_count_with_ledger(spark: SparkSession, base_dir: str) -> DataFram
     run = new_run_folder(spark, "kafka_word_count_with_ledger")
     wordcount = TableSink(f"{run}/wordcount")
     ledger = TableSink(f"{run}/offset_ledger")
-    records = kafka.of_topics(stream_table(spark, base_dir, "kafka_records"), [WORD_TOPIC])
+    records = kafka.of_topics(
+        stream_table(spark, base_dir, "kafka_records", REPLAY_FILES_PER_TRIGGER), [WORD_TOPIC]
+    )
     _replay(spark, records, handlers.counts_with_ledger(wordcount, ledger), run)
     return wordcount.read(spark, WORD_COUNTS).groupBy("word").agg(
         F.sum("counts").cast("long").alias("counts")
@@ -327,7 +332,7 @@ def kafka_offset_report(spark: SparkSession, base_dir: str) -> DataFrame:
     its output; returns the ranges per topic partition over the run."""
     run = new_run_folder(spark, "kafka_offset_report")
     ledger = TableSink(f"{run}/offset_ledger")
-    _replay(spark, stream_table(spark, base_dir, "kafka_records"),
+    _replay(spark, stream_table(spark, base_dir, "kafka_records", REPLAY_FILES_PER_TRIGGER),
             handlers.offsets_after_output(ledger), run)
     ranges = ledger.read(spark).groupBy("topic", "partition").agg(
         F.min("from_offset").alias("from_offset"),
@@ -342,7 +347,7 @@ def kafka_landing(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_folder(spark, "kafka_landing")
     landing = IdempotentTableSink(f"{run}/landed", query_id="kafka_landing",
                                   partition_by=["topic", "partition"])
-    _replay(spark, stream_table(spark, base_dir, "kafka_records"),
+    _replay(spark, stream_table(spark, base_dir, "kafka_records", REPLAY_FILES_PER_TRIGGER),
             handlers.land_records_once(landing), run)
     return landing.read(spark).select(*kafka.RECORD_ID, "key", "value", "timestamp", "timestampType")
 
@@ -363,7 +368,8 @@ def offset_ledger_resume(spark: SparkSession, base_dir: str) -> DataFrame:
                                   partition_by=["topic", "partition"])
     ledger = TableSink(f"{run}/offset_ledger")
     records = pending_records(
-        stream_table(spark, base_dir, "kafka_records"), read_table(spark, base_dir, "offset_ledger"),
+        stream_table(spark, base_dir, "kafka_records", REPLAY_FILES_PER_TRIGGER),
+        read_table(spark, base_dir, "offset_ledger"),
         deduplicate=False,
     )
     _replay(spark, records, handlers.land_records_once(landing, ledger_sink=ledger), run)
@@ -385,7 +391,9 @@ def exactly_once_kafka_word_count(spark: SparkSession, base_dir: str) -> DataFra
     landing = IdempotentTableSink(f"{run}/landed", query_id="exactly_once_kafka_word_count",
                                   partition_by=["topic", "partition"])
     counts = IdempotentTableSink(f"{run}/counts", query_id="exactly_once_kafka_word_count")
-    records = kafka.of_topics(stream_table(spark, base_dir, "kafka_records"), [WORD_TOPIC])
+    records = kafka.of_topics(
+        stream_table(spark, base_dir, "kafka_records", REPLAY_FILES_PER_TRIGGER), [WORD_TOPIC]
+    )
     _replay(spark, records, handlers.land_records_once(landing, counts), run)
     return counts.read(spark).groupBy("word").agg(F.sum("counts").cast("long").alias("counts"))
 
@@ -401,7 +409,7 @@ def log_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_folder(spark, "log_ingest")
     parsed = TableSink(f"{run}/records")
     quarantine = TableSink(f"{run}/quarantine")
-    _replay(spark, stream_table(spark, base_dir, "app_log_lines"),
+    _replay(spark, stream_table(spark, base_dir, "app_log_lines", REPLAY_FILES_PER_TRIGGER),
             handlers.log_lines_per_batch(parsed, quarantine), run)
     return parsed.read(spark, LOG_RECORD)
 
@@ -412,7 +420,9 @@ def kafka_log_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     parsed = TableSink(f"{run}/records")
     quarantine = TableSink(f"{run}/quarantine")
     values = kafka.record_values(
-        kafka.of_topics(stream_table(spark, base_dir, "kafka_records"), [LOG_TOPIC])
+        kafka.of_topics(
+            stream_table(spark, base_dir, "kafka_records", REPLAY_FILES_PER_TRIGGER), [LOG_TOPIC]
+        )
     )
     _replay(spark, values, handlers.log_lines_per_batch(parsed, quarantine,
                                                         keep=["partition", "offset"]), run)

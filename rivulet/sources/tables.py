@@ -21,9 +21,8 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-# Files per micro-batch when a stored table is replayed as a stream: each micro-batch (which
-# handlers may persist while writing it to several sinks) stays bounded however large the
-# table is.
+# Files per micro-batch when a stored table is replayed through handlers that persist their
+# raw micro-batch, so that each persisted micro-batch stays bounded however large the table.
 REPLAY_FILES_PER_TRIGGER = 1000
 
 
@@ -31,13 +30,14 @@ def stream_table(
     spark: SparkSession,
     base_dir: str,
     name: str,
-    max_files_per_trigger: int | None = REPLAY_FILES_PER_TRIGGER,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Streaming read of table ``name``, with the schema taken from the stored file.
 
     A file source cannot watch a single file, so the folder is watched with a glob that
-    selects this table's file(s) only. At most ``max_files_per_trigger`` files form one
-    micro-batch.
+    selects this table's file(s) only. With ``max_files_per_trigger`` at most that many files
+    form one micro-batch; without it the stored files form the first micro-batch, which suits
+    handlers whose per-batch results must not depend on how files are cut into batches.
     """
     path = table_path(base_dir, name).rstrip("/")
     stored = spark.read.parquet(path)
