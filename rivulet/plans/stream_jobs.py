@@ -451,3 +451,23 @@ def spool_word_count(spark: SparkSession, events: DataFrame, run: str) -> DataFr
 
     _replay(spark, events, handle, run)
     return sink.read(spark, "spool_file STRING, word STRING, counts BIGINT")
+
+
+def log_directory_ingest(spark: SparkSession, directory: str, run: str) -> DataFrame:
+    """Parse log files landing in ``directory``; each file is read once.
+
+    Every micro-batch numbers its files' lines (``sources.text.number_lines``), writes typed
+    records to ``<run>/records`` and quarantines lines that do not parse, with file name and
+    line number, in ``<run>/quarantine``. Returns the typed records written so far.
+    """
+    from rivulet.sources.text import directory_lines, number_lines
+
+    parsed = TableSink(f"{run}/records")
+    quarantine = TableSink(f"{run}/quarantine")
+    parse = handlers.log_lines_per_batch(parsed, quarantine)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        parse(number_lines(batch), batch_id)
+
+    _replay(spark, directory_lines(spark, directory, with_blocks=True), handle, run)
+    return parsed.read(spark, LOG_RECORD)

@@ -400,3 +400,40 @@ def test_jdbc_sink_takes_credentials_from_the_caller_and_skips_empty_batches(spa
         "createTableColumnTypes": "word VARCHAR(1024)",
     }
     sink.write(spark.createDataFrame([], "word STRING, counts BIGINT"), 0)
+
+
+def test_numbered_lines_across_file_splits(spark, tmp_path):
+    from rivulet.sources.text import numbered_lines
+
+    folder = tmp_path / "logs"
+    folder.mkdir()
+    expected = []
+    for name, count in [("a.log", 3000), ("b.log", 7)]:
+        text = [f"{name} line {i} " + "x" * (i % 17) for i in range(1, count + 1)]
+        (folder / name).write_text("\n".join(text) + "\n")
+        expected += [(name, i, t) for i, t in enumerate(text, start=1)]
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")  # many splits per file
+    try:
+        got = numbered_lines(spark, str(folder)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert sorted((r.file_name.rsplit("/", 1)[-1], r.line_no, r.line) for r in got) == sorted(expected)
+
+
+def test_log_directory_ingest_numbers_and_quarantines(spark, tmp_path):
+    incoming = tmp_path / "logs"
+    incoming.mkdir()
+    # Made-up log file: two entries, a stack trace and a truncated line.
+    (incoming / "app.log").write_text(
+        "2024-05-07 04:38:45,258[main] [a.B] [INFO] - started\n"
+        "\tat a.B.run(B.java:1)\n"
+        "2024-05-07 04:39:20,331[worker-1] [a.C] [ERROR] - failed [x] - y\n"
+        "2024-05-07 04:3\n"
+    )
+    run = new_run_folder(spark, "log-dir")
+    records = stream_jobs.log_directory_ingest(spark, str(incoming), run)
+    got = sorted((r.line_no, r.thread, r.level, r.message) for r in records.collect())
+    assert got == [(1, "main", "INFO", "started"), (3, "worker-1", "ERROR", "failed [x] - y")]
+    quarantined = spark.read.parquet(f"{run}/quarantine").collect()
+    assert sorted(r.line_no for r in quarantined) == [2, 4]
