@@ -291,3 +291,77 @@ def test_log_stack_traces(spark, folder):
     expected = [(h, lg, a, b, c) for (h, lg), (a, b, c) in stats.items()]
     assert spark_rows(log_jobs.log_stack_traces(spark, folder)) == rows(expected)
     assert any(r[3] for r in expected)
+
+
+def ten_seconds(ts: datetime.datetime) -> datetime.datetime:
+    return ts.replace(second=ts.second - ts.second % 10, microsecond=0)
+
+
+def test_flume_word_counts(spark, folder):
+    events = load(folder, "flume_events")
+    per_batch = collections.Counter()
+    per_file = collections.Counter()
+    for f, landed, body in zip(events.spool_file, events.landed_at, events.body):
+        for tok in java_tokens(decode(body).strip(JAVA_TRIM)):
+            per_batch[(ten_seconds(landed.to_pydatetime()), tok)] += 1
+            per_file[(f, tok)] += 1
+    assert spark_rows(flume_jobs.flume_push_word_count_rows(spark, folder)) == rows(
+        (b, w, n) for (b, w), n in per_batch.items()
+    )
+    assert spark_rows(flume_jobs.flume_spool_word_count_rows(spark, folder)) == rows(
+        (f, w, n) for (f, w), n in per_file.items()
+    )
+
+
+def test_kafka_word_counts(spark, folder):
+    records = load(folder, "kafka_records")
+    topic = records[records.topic == "word-lines"]
+    every = collections.Counter()
+    once = collections.Counter()
+    seen = set()
+    for p, o, v in zip(topic.partition, topic.offset, topic.value):
+        if v is None:
+            continue
+        tokens = java_tokens(decode(v))
+        every.update(tokens)
+        if (p, o) not in seen:
+            seen.add((p, o))
+            once.update(tokens)
+    assert spark_rows(kafka_jobs.kafka_word_count(spark, folder)) == rows(every.items())
+    assert spark_rows(kafka_jobs.exactly_once_kafka_word_count(spark, folder)) == rows(once.items())
+
+
+def test_log_message_word_count(spark, folder):
+    counts = collections.Counter()
+    for line in load(folder, "app_log_lines").line:
+        parsed = parse_log(line)
+        if parsed is not None:
+            counts.update(java_tokens(parsed[4]))
+    assert spark_rows(log_jobs.log_message_word_count(spark, folder)) == rows(counts.items())
+
+
+def test_kafka_log_ingest_and_blocklist(spark, folder):
+    records = load(folder, "kafka_records")
+    logs_topic = records[records.topic == "app-logs"]
+    expected = []
+    for p, o, v in zip(logs_topic.partition, logs_topic.offset, logs_topic.value):
+        parsed = parse_log(decode(v))
+        if parsed is not None:
+            expected.append((p, o, *parsed))
+    assert spark_rows(kafka_jobs.kafka_log_ingest_rows(spark, folder)) == rows(expected)
+
+    blocklist = load(folder, "blocklist")
+    blocked = {k for k, b in zip(blocklist.key, blocklist.blocked) if b is True or b == 1.0}
+    access_topic = records[records.topic == "user-access"]
+    kept = []
+    for t, p, o, v in zip(access_topic.topic, access_topic.partition, access_topic.offset,
+                          access_topic.value):
+        line = decode(v)
+        if line is None:
+            continue
+        parts = line.split(":") if ":" in line else [line]
+        while parts and parts[-1] == "":
+            parts.pop()
+        if len(parts) > 1 and parts[1] not in blocked:
+            kept.append((t, p, o, line))
+    assert spark_rows(kafka_jobs.kafka_blocklist_rows(spark, folder)) == rows(kept)
