@@ -17,8 +17,9 @@ LOG_LINE_PATTERN = (
     r"\[([^\]]+)\] \[([^\]]+)\] \[([^\]]+)\] - (.*)$"
 )
 
-# Format of the time field; it is read as UTC.
+# Format of the time field, read as UTC, and its length in characters.
 LOG_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss,SSS"
+LOG_TIME_LENGTH = 23
 
 
 def parse_log_line(line: Column | str) -> Column:
@@ -27,17 +28,28 @@ def parse_log_line(line: Column | str) -> Column:
     A line parses only if it matches the layout exactly and its time is a real calendar time
     (the strict parser rejects 2024-02-30 or hour 24). The time is read as UTC regardless of
     the session time zone. Level keeps its case.
+
+    The regular expression runs once, as the gate; the fields are then cut with plain string
+    functions, which is safe because a matching line has the time in its first 23 characters
+    and each bracketed field ends at its first ']'.
     """
     line = F.col(line) if isinstance(line, str) else line
     ts = F.try_to_timestamp(
-        F.concat(F.regexp_extract(line, LOG_LINE_PATTERN, 1), F.lit("Z")),
+        F.concat(F.substring(line, 1, LOG_TIME_LENGTH), F.lit("Z")),
         F.lit(LOG_TIME_FORMAT + "X"),
     )
+    after_time = F.substr(line, F.lit(LOG_TIME_LENGTH + 2))  # skips the time and "["
+    thread = F.substring_index(after_time, "]", 1)
+    after_thread = F.substr(after_time, F.length(thread) + 4)  # skips "] ["
+    logger = F.substring_index(after_thread, "]", 1)
+    after_logger = F.substr(after_thread, F.length(logger) + 4)
+    level = F.substring_index(after_logger, "]", 1)
+    message = F.substr(after_logger, F.length(level) + 5)  # skips "] - "
     parsed = F.struct(
         ts.alias("ts"),
-        F.regexp_extract(line, LOG_LINE_PATTERN, 2).alias("thread"),
-        F.regexp_extract(line, LOG_LINE_PATTERN, 3).alias("logger"),
-        F.regexp_extract(line, LOG_LINE_PATTERN, 4).alias("level"),
-        F.regexp_extract(line, LOG_LINE_PATTERN, 5).alias("message"),
+        thread.alias("thread"),
+        logger.alias("logger"),
+        level.alias("level"),
+        message.alias("message"),
     )
     return F.when(line.rlike(LOG_LINE_PATTERN) & ts.isNotNull(), parsed)
