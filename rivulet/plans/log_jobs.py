@@ -8,6 +8,24 @@ from rivulet.operators import logs, words
 from rivulet.sources.tables import read_table
 
 
+# DuckDB: each app_log_lines row with its parsed fields (ts is null when the line does not
+# parse: layout mismatch or an impossible calendar time).
+PARSED_CTE = r"""
+matched AS (
+  SELECT file_name, line_no, arrived_at, line,
+         regexp_full_match(line, '(?s)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3}'
+                                 || '\[[^\]]+\] \[[^\]]+\] \[[^\]]+\] - .*') AS layout_ok
+  FROM app_log_lines
+),
+parsed AS (
+  SELECT file_name, line_no, arrived_at, line,
+         CASE WHEN layout_ok THEN try_strptime(substr(line, 1, 23), '%Y-%m-%d %H:%M:%S,%g') END AS ts,
+         regexp_extract(line, '(?s)^.{23}\[([^\]]+)\] \[([^\]]+)\] \[([^\]]+)\] - (.*)$',
+                        ['thread', 'logger', 'level', 'message']) AS f
+  FROM matched
+)"""
+
+
 def _log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "app_log_lines")
 
@@ -17,6 +35,13 @@ def log_ingest_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return logs.parsed_entries(_log_lines(spark, base_dir), keep=["file_name", "line_no"])
 
 
+LOG_INGEST_SQL = f"""
+WITH {PARSED_CTE}
+SELECT file_name, line_no, ts, f.thread, f.logger, f.level, f.message FROM parsed
+WHERE ts IS NOT NULL
+"""
+
+
 def log_quarantine_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines that do not parse (stack traces, truncated lines, impossible dates), with their
     file, line number and landing time: ``file_name, line_no, arrived_at, line``."""
@@ -25,21 +50,53 @@ def log_quarantine_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+LOG_QUARANTINE_LINES_SQL = f"""
+WITH {PARSED_CTE}
+SELECT file_name, line_no, arrived_at, line FROM parsed WHERE ts IS NULL
+"""
+
+
 def log_level_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parsed entries per minute and upper-cased level."""
     return logs.level_counts(log_ingest_rows(spark, base_dir), 60)
 
 
+LOG_LEVEL_COUNTS_SQL = f"""
+WITH {PARSED_CTE}
+SELECT to_timestamp((epoch_us(ts) // 60000000) * 60) AS minute_start, upper(f.level) AS level,
+       CAST(count(*) AS BIGINT) AS entries
+FROM parsed WHERE ts IS NOT NULL GROUP BY ALL
+"""
+
+
 def log_errors_by_logger(spark: SparkSession, base_dir: str) -> DataFrame:
     """Entries, errors and error share per logger and hour."""
     return logs.errors_by_logger(log_ingest_rows(spark, base_dir), 3600)
 
 
+LOG_ERRORS_BY_LOGGER_SQL = f"""
+WITH {PARSED_CTE}
+SELECT to_timestamp((epoch_us(ts) // 3600000000) * 3600) AS hour_start, f.logger AS logger,
+       CAST(count(*) AS BIGINT) AS entries,
+       CAST(count(*) FILTER (WHERE upper(f.level) IN ('ERROR', 'FATAL')) AS BIGINT) AS errors,
+       count(*) FILTER (WHERE upper(f.level) IN ('ERROR', 'FATAL')) / count(*) AS error_share
+FROM parsed WHERE ts IS NOT NULL GROUP BY ALL
+"""
+
+
 def log_parse_failures(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows and unparsed rows per landed log file."""
     return logs.parse_failures(_log_lines(spark, base_dir))
 
 
+LOG_PARSE_FAILURES_SQL = f"""
+WITH {PARSED_CTE}
+SELECT file_name, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(*) FILTER (WHERE ts IS NULL) AS BIGINT) AS failed
+FROM parsed GROUP BY file_name
+"""
+
+
 def log_message_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word counts over the messages of parsed entries."""
     return words.word_counts(log_ingest_rows(spark, base_dir), "message")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from rivulet.operators import access, kafka, words
-from rivulet.plans import access_jobs, kafka_jobs, word_jobs
+from rivulet.plans import access_jobs, kafka_jobs, log_jobs, word_jobs
 from rivulet.sources.tables import REPLAY_FILES_PER_TRIGGER, read_table, stream_table
 from rivulet.streaming import handlers
 from rivulet.streaming.checkpoints import new_run_folder
@@ -47,6 +47,7 @@ BLOCKLIST_FILTER_SQL = access_jobs.BLOCKLIST_FILTER_SQL
 BLOCKLIST_BROADCAST_FILTER_SQL = access_jobs.BLOCKLIST_BROADCAST_FILTER_SQL
 KEYED_STATE_FOLD_SQL = access_jobs.KEYED_STATE_FOLD_SQL
 KAFKA_OFFSET_REPORT_SQL = kafka_jobs.KAFKA_OFFSET_REPORT_SQL
+LOG_INGEST_SQL = log_jobs.LOG_INGEST_SQL
 
 BATCH_COUNTS = "batch_start TIMESTAMP, word STRING, counts BIGINT"
 WORD_COUNTS = "word STRING, counts BIGINT"

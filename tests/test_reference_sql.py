@@ -7,7 +7,7 @@ import datetime
 import duckdb
 import pytest
 
-from rivulet.plans import access_jobs, file_jobs, kafka_jobs, stream_jobs, word_jobs
+from rivulet.plans import access_jobs, file_jobs, kafka_jobs, log_jobs, stream_jobs, word_jobs
 from tests.conftest import table_set
 
 TABLES = [
@@ -43,6 +43,11 @@ BATCH_JOBS = [
     (kafka_jobs.consumer_lag_report, kafka_jobs.CONSUMER_LAG_REPORT_SQL),
     (kafka_jobs.offset_range_lines, kafka_jobs.OFFSET_RANGE_LINES_SQL),
     (file_jobs.file_arrival_summary, file_jobs.FILE_ARRIVAL_SUMMARY_SQL),
+    (log_jobs.log_ingest_rows, log_jobs.LOG_INGEST_SQL),
+    (log_jobs.log_quarantine_lines, log_jobs.LOG_QUARANTINE_LINES_SQL),
+    (log_jobs.log_level_counts, log_jobs.LOG_LEVEL_COUNTS_SQL),
+    (log_jobs.log_errors_by_logger, log_jobs.LOG_ERRORS_BY_LOGGER_SQL),
+    (log_jobs.log_parse_failures, log_jobs.LOG_PARSE_FAILURES_SQL),
 ]
 
 STREAM_JOBS = [
@@ -55,6 +60,7 @@ STREAM_JOBS = [
     (stream_jobs.blocklist_broadcast_filter, stream_jobs.BLOCKLIST_BROADCAST_FILTER_SQL),
     (stream_jobs.keyed_state_fold, stream_jobs.KEYED_STATE_FOLD_SQL),
     (stream_jobs.kafka_offset_report, stream_jobs.KAFKA_OFFSET_REPORT_SQL),
+    (stream_jobs.log_ingest, stream_jobs.LOG_INGEST_SQL),
 ]
 
 
