@@ -34,6 +34,22 @@ def flume_delivery_delay(spark: SparkSession, base_dir: str) -> DataFrame:
     return flume.delay_per_window(flume.delivery_delays(_events(spark, base_dir)), 3600)
 
 
+FLUME_DELIVERY_DELAY_SQL = r"""
+WITH delays AS (
+  SELECT landed_at,
+         CAST(trunc((epoch_us(landed_at) - TRY_CAST(headers['timestamp'] AS BIGINT) * 1000) / 1000)
+              AS BIGINT) AS delay_ms
+  FROM flume_events
+  WHERE regexp_full_match(headers['timestamp'], '-?[0-9]+')
+    AND TRY_CAST(headers['timestamp'] AS BIGINT) IS NOT NULL
+)
+SELECT to_timestamp((epoch_us(landed_at) // 3600000000) * 3600) AS hour_start,
+       CAST(count(*) AS BIGINT) AS events, avg(delay_ms) AS avg_delay_ms,
+       max(delay_ms) AS max_delay_ms
+FROM delays GROUP BY ALL
+"""
+
+
 def approx_delivery_delay_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Median, 95th and 99th percentile of delivery delay per hour, within 0.01 % rank error."""
     return flume.delay_percentiles(flume.delivery_delays(_events(spark, base_dir)), 3600)
@@ -42,3 +58,10 @@ def approx_delivery_delay_percentiles(spark: SparkSession, base_dir: str) -> Dat
 def flume_host_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Events per sending host and hour of landing."""
     return flume.host_counts(_events(spark, base_dir), 3600)
+
+
+FLUME_HOST_COUNTS_SQL = """
+SELECT to_timestamp((epoch_us(landed_at) // 3600000000) * 3600) AS hour_start,
+       headers['host'] AS host, CAST(count(*) AS BIGINT) AS events
+FROM flume_events GROUP BY ALL
+"""

@@ -7,7 +7,15 @@ import datetime
 import duckdb
 import pytest
 
-from rivulet.plans import access_jobs, file_jobs, kafka_jobs, log_jobs, stream_jobs, word_jobs
+from rivulet.plans import (
+    access_jobs,
+    file_jobs,
+    flume_jobs,
+    kafka_jobs,
+    log_jobs,
+    stream_jobs,
+    word_jobs,
+)
 from tests.conftest import table_set
 
 TABLES = [
@@ -48,6 +56,8 @@ BATCH_JOBS = [
     (log_jobs.log_level_counts, log_jobs.LOG_LEVEL_COUNTS_SQL),
     (log_jobs.log_errors_by_logger, log_jobs.LOG_ERRORS_BY_LOGGER_SQL),
     (log_jobs.log_parse_failures, log_jobs.LOG_PARSE_FAILURES_SQL),
+    (flume_jobs.flume_delivery_delay, flume_jobs.FLUME_DELIVERY_DELAY_SQL),
+    (flume_jobs.flume_host_counts, flume_jobs.FLUME_HOST_COUNTS_SQL),
 ]
 
 STREAM_JOBS = [
