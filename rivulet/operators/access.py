@@ -200,3 +200,27 @@ def running_key_counts(
     return running_totals(per_batch).select(
         "batch_start", F.col("word").alias("key"), F.col("counts").alias("total")
     )
+
+
+# HyperLogLog sketch size (log2 of buckets): relative standard error about 1.04 / 2^(lg_k/2),
+# here under 1 %.
+SKETCH_LG_K = 14
+
+
+def distinct_key_sketches(
+    keyed: DataFrame, seconds: int = 3600, ts_col: str = "arrived_at", lg_k: int = SKETCH_LG_K
+) -> DataFrame:
+    """``window_start, sketch``: a mergeable HyperLogLog sketch of the keys in each window.
+
+    Sketches can be stored and later unioned into longer spans without rereading the rows.
+    """
+    return keyed_rows(keyed).groupBy(window_start(ts_col, seconds).alias("window_start")).agg(
+        F.hll_sketch_agg("key", lg_k).alias("sketch")
+    )
+
+
+def distinct_keys_from_sketches(sketches: DataFrame, seconds: int = 86400) -> DataFrame:
+    """``window_start, users``: distinct keys per longer window from stored shorter sketches."""
+    return sketches.groupBy(window_start("window_start", seconds).alias("window_start")).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("users")
+    )

@@ -7,6 +7,7 @@ the same results in DuckDB SQL over the tables and serve as an independent check
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rivulet.operators import access
 from rivulet.sources.tables import read_table
@@ -148,6 +149,17 @@ def approx_distinct_users_per_hour(spark: SparkSession, base_dir: str) -> DataFr
     return access.distinct_keys_per_window(_keyed(spark, base_dir), 3600, approx_rsd=0.01)
 
 
+def approx_distinct_users_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct users per day from hourly HyperLogLog sketches: ``day_start, users``.
+
+    The hourly sketches are what a dashboard would store; days (or weeks) are unions of them,
+    so longer spans never reread the access records.
+    """
+    hourly = access.distinct_key_sketches(_keyed(spark, base_dir), 3600)
+    daily = access.distinct_keys_from_sketches(hourly, 86400)
+    return daily.select(F.col("window_start").alias("day_start"), "users")
+
+
 def user_first_seen(spark: SparkSession, base_dir: str) -> DataFrame:
     """First arrival and row count per user: ``key, first_seen, lines``."""
     return access.first_seen(_keyed(spark, base_dir))

@@ -49,6 +49,7 @@ JOBS: dict[str, Job] = {
     "user_activity_per_hour": access_jobs.user_activity_per_hour,
     "distinct_users_per_hour": access_jobs.distinct_users_per_hour,
     "approx_distinct_users_per_hour": access_jobs.approx_distinct_users_per_hour,
+    "approx_distinct_users_per_day": access_jobs.approx_distinct_users_per_day,
     "user_first_seen": access_jobs.user_first_seen,
     "keyed_state_fold": stream_jobs.keyed_state_fold,
     "partition_writer": stream_jobs.partition_writer,

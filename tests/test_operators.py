@@ -380,3 +380,17 @@ def test_broadcast_check_bounds_rows_and_bytes(spark):
     assert not fits_broadcast(keys, max_rows=1, max_bytes=10_000)
     assert not fits_broadcast(keys, max_rows=2, max_bytes=500)
     assert fits_broadcast(spark.createDataFrame([], "key STRING"), max_rows=0)
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_daily_distinct_users_from_hourly_sketches(spark, tables):
+    folder = table_set(tables)
+    keyed = access.keyed_rows(access.key_lines(spark.read.parquet(f"{folder}/access_lines.parquet")))
+    exact = {
+        r.day: r.users
+        for r in keyed.groupBy(F.window("arrived_at", "86400 seconds")["start"].alias("day"))
+        .agg(F.count_distinct("key").alias("users")).collect()
+    }
+    got = {r.day_start: r.users for r in access_jobs.approx_distinct_users_per_day(spark, folder).collect()}
+    assert got.keys() == exact.keys()
+    assert all(abs(got[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
