@@ -24,8 +24,8 @@ JOBS: dict[str, Job] = {
     "tokenize_lines": word_jobs.tokenize_lines,
     "batch_preview": word_jobs.batch_preview,
     "top_words_per_hour": word_jobs.top_words_per_hour,
-    "running_word_changes": word_jobs.running_word_changes,
-    "new_words_per_batch": word_jobs.new_words_per_batch,
+    "running_word_changes": stream_jobs.running_word_changes,
+    "new_words_per_batch": stream_jobs.new_words_per_batch,
     "word_totals_merge": word_jobs.word_totals_merge,
     "all_sources_word_count": word_jobs.all_sources_word_count,
     "word_count_by_source": word_jobs.word_count_by_source,

@@ -28,7 +28,11 @@ from rivulet.streaming.sinks import (
     TableSink,
     fan_out,
 )
-from rivulet.streaming.state import fold_running_key_counts, running_counts
+from rivulet.streaming.state import (
+    fold_running_key_counts,
+    fold_running_word_counts,
+    running_counts,
+)
 
 # Longest a replay may run before it is stopped and reported.
 REPLAY_TIMEOUT_SECONDS = 1800
@@ -48,6 +52,8 @@ BLOCKLIST_BROADCAST_FILTER_SQL = access_jobs.BLOCKLIST_BROADCAST_FILTER_SQL
 KEYED_STATE_FOLD_SQL = access_jobs.KEYED_STATE_FOLD_SQL
 KAFKA_OFFSET_REPORT_SQL = kafka_jobs.KAFKA_OFFSET_REPORT_SQL
 LOG_INGEST_SQL = log_jobs.LOG_INGEST_SQL
+RUNNING_WORD_CHANGES_SQL = word_jobs.RUNNING_WORD_CHANGES_SQL
+NEW_WORDS_PER_BATCH_SQL = word_jobs.NEW_WORDS_PER_BATCH_SQL
 
 BATCH_COUNTS = "batch_start TIMESTAMP, word STRING, counts BIGINT"
 WORD_COUNTS = "word STRING, counts BIGINT"
@@ -152,6 +158,33 @@ def run_running_word_count(
         return spark.createDataFrame([], WORD_COUNTS)
 
 
+def running_word_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per 5-second batch, the words that occur in it with their running totals so far.
+
+    Totals live in checkpointed state (``fold_running_word_counts``), so a restarted run goes
+    on from where it stopped. The stored lines are one micro-batch, keeping windows in order.
+    """
+    return _word_fold(spark, base_dir, "running_word_changes", first_only=False)
+
+
+def new_words_per_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each word once, in the 5-second batch where the stream first shows it, with its count
+    there; the words seen so far live in checkpointed state."""
+    return _word_fold(spark, base_dir, "new_words_per_batch", first_only=True)
+
+
+def _word_fold(spark: SparkSession, base_dir: str, name: str, first_only: bool) -> DataFrame:
+    run = new_run_folder(spark, name)
+    toks = words.tokens(stream_table(spark, base_dir, "stream_lines"), keep=["arrived_at"])
+    sink = TableSink(f"{run}/changes")
+    run_available(
+        fold_running_word_counts(toks, 5, first_only=first_only), sink.write,
+        f"{run}/checkpoint", timeout_seconds=REPLAY_TIMEOUT_SECONDS,
+        stateful_partitions=default_state_partitions(spark),
+    )
+    return sink.read(spark, BATCH_COUNTS)
+
+
 def blocklist_filter(spark: SparkSession, base_dir: str) -> DataFrame:
     """Access records of users not blocked; kept lines appended to ``blocksname``, keyless
     lines quarantined with their arrival time. Returns the kept ``arrived_at, line`` rows."""

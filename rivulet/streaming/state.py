@@ -108,3 +108,73 @@ def running_changes(words: DataFrame, ts_col: str = "arrived_at") -> DataFrame:
     return words.groupBy("word").agg(
         F.count(F.lit(1)).alias("counts"), F.max(ts_col).alias("last_seen")
     )
+
+
+# State of one word bucket: its words and their running totals, in matching order.
+BUCKET_STATE = "words ARRAY<STRING>, totals ARRAY<BIGINT>"
+# Word buckets for the bucketed fold: Python runs once per bucket per micro-batch.
+WORD_BUCKETS = 1024
+
+
+def _fold_bucket(first_only: bool):
+    """Running word totals for one bucket of words, vectorised with pandas."""
+
+    def fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        counts = None
+        for chunk in batches:
+            part = chunk.groupby(["word", "batch_start"]).size()
+            counts = part if counts is None else counts.add(part, fill_value=0)
+        if counts is None or counts.empty:
+            return
+        rows = counts.astype("int64").sort_index().rename("n").reset_index()
+        if state.exists:
+            words, totals = state.get
+            previous = pd.Series(list(totals), index=list(words), dtype="int64")
+        else:
+            previous = pd.Series(dtype="int64")
+        before = rows["word"].map(previous).fillna(0).astype("int64")
+        rows["total"] = rows.groupby("word")["n"].cumsum() + before
+        latest = rows.groupby("word")["total"].last()
+        kept = previous[~previous.index.isin(latest.index)]
+        merged = pd.concat([kept, latest])
+        state.update((merged.index.tolist(), [int(v) for v in merged.to_numpy()]))
+        if first_only:
+            new = rows[before == 0].groupby("word").head(1)
+            yield pd.DataFrame(
+                {"batch_start": new["batch_start"], "word": new["word"], "counts": new["n"]}
+            )
+        else:
+            yield pd.DataFrame(
+                {"batch_start": rows["batch_start"], "word": rows["word"], "counts": rows["total"]}
+            )
+
+    return fold
+
+
+def fold_running_word_counts(
+    words: DataFrame,
+    seconds: int = 5,
+    ts_col: str = "arrived_at",
+    first_only: bool = False,
+    buckets: int = WORD_BUCKETS,
+) -> DataFrame:
+    """Streaming ``batch_start, word, counts`` with running word totals kept in state.
+
+    Like ``fold_running_counts`` keyed by word, but words are grouped into ``buckets`` hash
+    buckets: Python runs once per bucket and micro-batch over all its words at once, and each
+    bucket's state holds its words' totals. ``first_only`` emits each word once, in its first
+    window, with its count there. Windows must arrive in order across micro-batches.
+    """
+    ship_package_code()
+    stamped = words.select(
+        window_start(ts_col, seconds).alias("batch_start"),
+        "word",
+        F.pmod(F.xxhash64("word"), F.lit(buckets)).alias("bucket"),
+    )
+    return stamped.groupBy("bucket").applyInPandasWithState(
+        _fold_bucket(first_only),
+        "batch_start TIMESTAMP, word STRING, counts BIGINT",
+        BUCKET_STATE,
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )

@@ -71,6 +71,8 @@ STREAM_JOBS = [
     (stream_jobs.keyed_state_fold, stream_jobs.KEYED_STATE_FOLD_SQL),
     (stream_jobs.kafka_offset_report, stream_jobs.KAFKA_OFFSET_REPORT_SQL),
     (stream_jobs.log_ingest, stream_jobs.LOG_INGEST_SQL),
+    (stream_jobs.running_word_changes, stream_jobs.RUNNING_WORD_CHANGES_SQL),
+    (stream_jobs.new_words_per_batch, stream_jobs.NEW_WORDS_PER_BATCH_SQL),
 ]
 
 

@@ -437,3 +437,27 @@ def test_log_directory_ingest_numbers_and_quarantines(spark, tmp_path):
     assert got == [(1, "main", "INFO", "started"), (3, "worker-1", "ERROR", "failed [x] - y")]
     quarantined = spark.read.parquet(f"{run}/quarantine").collect()
     assert sorted(r.line_no for r in quarantined) == [2, 4]
+
+
+@pytest.mark.parametrize("buckets", [1, 3])
+def test_bucketed_word_fold_keeps_totals_across_restarts(spark, buckets):
+    from rivulet.streaming.state import fold_running_word_counts
+
+    run = new_run_folder(spark, "bucket-fold")
+    landing = f"{run}/landing"
+    sink = TableSink(f"{run}/out")
+
+    def run_once():
+        toks = words.tokens(stream_of(spark, landing, max_files=1), keep=["arrived_at"])
+        run_available(fold_running_word_counts(toks, 5, buckets=buckets), sink.write,
+                      f"{run}/checkpoint")
+
+    land(spark, [(ts(0), "a b a"), (ts(5), "b  c")], f"{landing}/1")
+    run_once()
+    land(spark, [(ts(10), "a")], f"{landing}/2")
+    run_once()
+    assert rows_of(sink.read(spark)) == sorted(
+        [(ts(0), "a", 2), (ts(0), "b", 1), (ts(5), "b", 2), (ts(5), "", 1), (ts(5), "c", 1),
+         (ts(10), "a", 3)],
+        key=repr,
+    )
