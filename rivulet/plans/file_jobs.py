@@ -28,3 +28,21 @@ FROM stream_lines GROUP BY file_name
 def duplicate_file_detection(spark: SparkSession, base_dir: str) -> DataFrame:
     """Files whose content repeats an earlier file: ``file_name, original``."""
     return files.duplicate_files(read_table(spark, base_dir, "stream_lines"))
+
+
+DUPLICATE_FILE_DETECTION_SQL = """
+WITH pairs AS (SELECT DISTINCT file_name, line_no, line FROM stream_lines),
+landed AS (SELECT file_name, min(arrived_at) AS arrived_at FROM stream_lines GROUP BY file_name),
+contents AS (
+  SELECT file_name, list(struct_pack(n := line_no, l := line) ORDER BY line_no, line) AS content
+  FROM pairs GROUP BY file_name
+),
+ranked AS (
+  SELECT c.file_name,
+         row_number() OVER (PARTITION BY c.content ORDER BY l.arrived_at, c.file_name) AS rank,
+         first_value(c.file_name) OVER (PARTITION BY c.content
+                                        ORDER BY l.arrived_at, c.file_name) AS original
+  FROM contents c JOIN landed l USING (file_name)
+)
+SELECT file_name, original FROM ranked WHERE rank > 1
+"""

@@ -109,3 +109,41 @@ def log_stack_traces(spark: SparkSession, base_dir: str) -> DataFrame:
     them in the same file.
     """
     return logs.traces_by_logger(logs.stack_traces(_log_lines(spark, base_dir)), 3600)
+
+
+LOG_MESSAGE_WORD_COUNT_SQL = f"""
+WITH {PARSED_CTE},
+tokens AS (
+  SELECT unnest(CASE WHEN f.message = '' THEN ['']
+                     WHEN rtrim(f.message, ' ') = '' THEN []::VARCHAR[]
+                     ELSE string_split(rtrim(f.message, ' '), ' ') END) AS word
+  FROM parsed WHERE ts IS NOT NULL
+)
+SELECT word, CAST(count(*) AS BIGINT) AS counts FROM tokens GROUP BY word
+"""
+
+LOG_STACK_TRACES_SQL = f"""
+WITH {PARSED_CTE},
+lines AS (SELECT DISTINCT ON (file_name, line_no) * FROM parsed),
+owned AS (
+  SELECT *,
+         max(CASE WHEN ts IS NOT NULL THEN line_no END) OVER (
+           PARTITION BY file_name ORDER BY line_no
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS owner,
+         ts IS NULL AND regexp_matches(line, '{logs.TRACE_LINE_PATTERN}') AS is_trace
+  FROM lines
+),
+traces AS (
+  SELECT file_name, owner AS line_no, count(*) AS n FROM owned
+  WHERE is_trace AND owner IS NOT NULL GROUP BY ALL
+),
+entries AS (
+  SELECT l.ts, l.f.logger AS logger, coalesce(t.n, 0) AS n
+  FROM lines l LEFT JOIN traces t USING (file_name, line_no) WHERE l.ts IS NOT NULL
+)
+SELECT to_timestamp((epoch_us(ts) // 3600000000) * 3600) AS hour_start, logger,
+       CAST(count(*) AS BIGINT) AS entries,
+       CAST(count(*) FILTER (WHERE n > 0) AS BIGINT) AS entries_with_trace,
+       CAST(sum(n) AS BIGINT) AS trace_lines
+FROM entries GROUP BY ALL
+"""

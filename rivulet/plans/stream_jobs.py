@@ -53,6 +53,9 @@ KEYED_STATE_FOLD_SQL = access_jobs.KEYED_STATE_FOLD_SQL
 KAFKA_OFFSET_REPORT_SQL = kafka_jobs.KAFKA_OFFSET_REPORT_SQL
 LOG_INGEST_SQL = log_jobs.LOG_INGEST_SQL
 RUNNING_WORD_CHANGES_SQL = word_jobs.RUNNING_WORD_CHANGES_SQL
+WORD_COUNT_TO_DATABASE_SQL = (
+    "SELECT word, counts FROM (" + word_jobs.SOCKET_WORD_COUNT_SQL + ") AS per_batch"
+)
 NEW_WORDS_PER_BATCH_SQL = word_jobs.NEW_WORDS_PER_BATCH_SQL
 
 BATCH_COUNTS = "batch_start TIMESTAMP, word STRING, counts BIGINT"

@@ -62,6 +62,20 @@ def tokenize_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+TOKENIZE_LINES_SQL = """
+WITH toks AS (
+  SELECT file_name, line_no,
+         CASE WHEN line = '' THEN ['']
+              WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
+              ELSE string_split(rtrim(line, ' '), ' ') END AS tokens
+  FROM stream_lines
+)
+SELECT file_name, line_no, CAST(generate_subscripts(tokens, 1) - 1 AS INTEGER) AS pos,
+       unnest(tokens) AS token
+FROM toks
+"""
+
+
 def batch_preview(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten most frequent words of each 10-second arrival batch, ranked."""
     counts = words.batch_word_counts(_lines(spark, base_dir), 10)

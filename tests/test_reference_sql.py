@@ -58,6 +58,10 @@ BATCH_JOBS = [
     (log_jobs.log_parse_failures, log_jobs.LOG_PARSE_FAILURES_SQL),
     (flume_jobs.flume_delivery_delay, flume_jobs.FLUME_DELIVERY_DELAY_SQL),
     (flume_jobs.flume_host_counts, flume_jobs.FLUME_HOST_COUNTS_SQL),
+    (word_jobs.tokenize_lines, word_jobs.TOKENIZE_LINES_SQL),
+    (file_jobs.duplicate_file_detection, file_jobs.DUPLICATE_FILE_DETECTION_SQL),
+    (log_jobs.log_message_word_count, log_jobs.LOG_MESSAGE_WORD_COUNT_SQL),
+    (log_jobs.log_stack_traces, log_jobs.LOG_STACK_TRACES_SQL),
 ]
 
 STREAM_JOBS = [
@@ -73,6 +77,7 @@ STREAM_JOBS = [
     (stream_jobs.log_ingest, stream_jobs.LOG_INGEST_SQL),
     (stream_jobs.running_word_changes, stream_jobs.RUNNING_WORD_CHANGES_SQL),
     (stream_jobs.new_words_per_batch, stream_jobs.NEW_WORDS_PER_BATCH_SQL),
+    (stream_jobs.word_count_to_database, stream_jobs.WORD_COUNT_TO_DATABASE_SQL),
 ]
 
 
