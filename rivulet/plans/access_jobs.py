@@ -118,6 +118,20 @@ def blocklist_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return access.audit_blocklist(_blocklist(spark, base_dir))
 
 
+BLOCKLIST_AUDIT_SQL = r"""
+WITH per_key AS (
+  SELECT "key", count(*) AS entries, coalesce(bool_or(blocked), false) AS blocked,
+         bool_or(blocked IS NOT TRUE) AS has_unblocked,
+         lower(regexp_replace("key", '^\s+|\s+$', '', 'g')) AS normal
+  FROM blocklist GROUP BY "key"
+),
+variants AS (SELECT normal, count(*) AS n FROM per_key GROUP BY normal)
+SELECT p."key", CAST(p.entries AS BIGINT) AS entries, p.blocked,
+       p.blocked AND p.has_unblocked AS conflicting, v.n > 1 AS similar
+FROM per_key p JOIN variants v USING (normal)
+"""
+
+
 def user_activity_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     """Access rows per user and hour: ``hour_start, key, lines``."""
     return access.activity_per_window(_keyed(spark, base_dir), 3600)

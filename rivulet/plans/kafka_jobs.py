@@ -181,6 +181,24 @@ def ledger_consistency_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return ledger.ledger_consistency(_ledger(spark, base_dir))
 
 
+LEDGER_CONSISTENCY_CHECK_SQL = """
+WITH ranges AS (
+  SELECT DISTINCT batch_id, topic, "partition", from_offset, until_offset FROM offset_ledger
+),
+steps AS (
+  SELECT *, lag(until_offset) OVER w AS prev_until, lag(batch_id) OVER w AS prev_batch
+  FROM ranges
+  WINDOW w AS (PARTITION BY topic, "partition" ORDER BY batch_id, from_offset, until_offset)
+)
+SELECT topic, "partition", CAST(count(DISTINCT batch_id) AS BIGINT) AS batches,
+       arg_min(from_offset, batch_id) AS first_offset,
+       arg_max(until_offset, batch_id) AS last_offset,
+       count(*) FILTER (WHERE prev_batch = batch_id
+                        OR (prev_until IS NOT NULL AND prev_until <> from_offset)) = 0 AS contiguous
+FROM steps GROUP BY ALL
+"""
+
+
 def offset_ledger_resume(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records still to process after the ledger's resume points, each offset once."""
     pending = ledger.pending_records(_records(spark, base_dir), _ledger(spark, base_dir))

@@ -62,6 +62,8 @@ BATCH_JOBS = [
     (file_jobs.duplicate_file_detection, file_jobs.DUPLICATE_FILE_DETECTION_SQL),
     (log_jobs.log_message_word_count, log_jobs.LOG_MESSAGE_WORD_COUNT_SQL),
     (log_jobs.log_stack_traces, log_jobs.LOG_STACK_TRACES_SQL),
+    (access_jobs.blocklist_audit, access_jobs.BLOCKLIST_AUDIT_SQL),
+    (kafka_jobs.ledger_consistency_check, kafka_jobs.LEDGER_CONSISTENCY_CHECK_SQL),
 ]
 
 STREAM_JOBS = [
