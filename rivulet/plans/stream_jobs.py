@@ -53,6 +53,7 @@ KEYED_STATE_FOLD_SQL = access_jobs.KEYED_STATE_FOLD_SQL
 KAFKA_OFFSET_REPORT_SQL = kafka_jobs.KAFKA_OFFSET_REPORT_SQL
 LOG_INGEST_SQL = log_jobs.LOG_INGEST_SQL
 RUNNING_WORD_CHANGES_SQL = word_jobs.RUNNING_WORD_CHANGES_SQL
+PARTITION_WRITER_SQL = "SELECT arrived_at, line FROM access_lines"
 WORD_COUNT_TO_DATABASE_SQL = (
     "SELECT word, counts FROM (" + word_jobs.SOCKET_WORD_COUNT_SQL + ") AS per_batch"
 )

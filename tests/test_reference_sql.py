@@ -80,6 +80,7 @@ STREAM_JOBS = [
     (stream_jobs.running_word_changes, stream_jobs.RUNNING_WORD_CHANGES_SQL),
     (stream_jobs.new_words_per_batch, stream_jobs.NEW_WORDS_PER_BATCH_SQL),
     (stream_jobs.word_count_to_database, stream_jobs.WORD_COUNT_TO_DATABASE_SQL),
+    (stream_jobs.partition_writer, stream_jobs.PARTITION_WRITER_SQL),
 ]
 
 
