@@ -19,7 +19,9 @@ matched AS (
 ),
 parsed AS (
   SELECT file_name, line_no, arrived_at, line,
-         CASE WHEN layout_ok THEN try_strptime(substr(line, 1, 23), '%Y-%m-%d %H:%M:%S,%g') END AS ts,
+         CASE WHEN layout_ok
+              THEN try_strptime(substr(line, 1, 23), '%Y-%m-%d %H:%M:%S,%g') AT TIME ZONE 'UTC'
+         END AS ts,
          regexp_extract(line, '(?s)^.{23}\[([^\]]+)\] \[([^\]]+)\] \[([^\]]+)\] - (.*)$',
                         ['thread', 'logger', 'level', 'message']) AS f
   FROM matched
