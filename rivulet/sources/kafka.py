@@ -62,6 +62,19 @@ def kafka_options(
     return options
 
 
+class KafkaConnectorMissing(RuntimeError):
+    """Raised when Spark's Kafka source is not on the classpath."""
+
+
 def kafka_stream(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
     """Stream records ``key, value, topic, partition, offset, timestamp, timestampType``."""
-    return spark.readStream.format("kafka").options(**options).load()
+    try:
+        return spark.readStream.format("kafka").options(**options).load()
+    except Exception as error:
+        if "kafka" in str(error).lower() and "data source" in str(error).lower():
+            raise KafkaConnectorMissing(
+                "Spark's Kafka source is not available; add the package "
+                "org.apache.spark:spark-sql-kafka-0-10 matching the Spark version "
+                "(spark.jars.packages) to the session"
+            ) from error
+        raise

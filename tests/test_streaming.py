@@ -461,3 +461,15 @@ def test_bucketed_word_fold_keeps_totals_across_restarts(spark, buckets):
          (ts(10), "a", 3)],
         key=repr,
     )
+
+
+def test_kafka_stream_names_the_missing_connector(spark):
+    from rivulet.sources.kafka import KafkaConnectorMissing, kafka_stream
+
+    options = kafka_options(["word-lines"], {"bootstrap.servers": "broker.invalid:9092"})
+    try:
+        stream = kafka_stream(spark, options)
+    except KafkaConnectorMissing as error:
+        assert "spark-sql-kafka" in str(error)
+    else:
+        assert "offset" in stream.columns
