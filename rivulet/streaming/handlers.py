@@ -239,22 +239,36 @@ def offsets_after_output(ledger_sink: BatchSink, preview_rows: int = 10) -> Batc
     return handle
 
 
+# Topic partitions per batch up to which earlier copies are looked up with literal
+# predicates (folder pruning and Parquet statistics); beyond it, with a broadcast range join.
+LITERAL_SPANS = 256
+
+
 def _already_landed(
     spark: SparkSession, sink: IdempotentTableSink, ranges: DataFrame, batch_id: int
 ) -> DataFrame | None:
     """Record ids landed by earlier batches within this batch's offset ranges.
 
-    The ranges have one row per topic partition read by the batch (a bounded set), so they
-    are turned into literal predicates: the landing table's (topic, partition) folders are
-    pruned, and Parquet min/max statistics skip files whose offsets lie outside the range.
+    The ranges have one row per topic partition read by the batch (a bounded set). Up to
+    ``LITERAL_SPANS`` of them become literal predicates, so the landing table's (topic,
+    partition) folders are pruned and Parquet min/max statistics skip files outside the
+    offsets; more become a broadcast range join, where dynamic partition pruning still
+    restricts the folders read.
     """
     try:
         landed = sink.read(spark)
     except AnalysisException:
         return None
-    spans = ranges.collect()
+    earlier = landed.where(F.col("batch_id") != batch_id).select(*kafka.RECORD_ID)
+    spans = ranges.limit(LITERAL_SPANS + 1).collect()
     if not spans:
         return None
+    if len(spans) > LITERAL_SPANS:
+        return (
+            earlier.join(F.broadcast(ranges), ["topic", "partition"])
+            .where(F.col("offset").between(F.col("from_offset"), F.col("until_offset") - 1))
+            .select(*kafka.RECORD_ID)
+        )
     in_span = None
     for span in spans:
         cond = (
@@ -263,8 +277,7 @@ def _already_landed(
             & F.col("offset").between(span["from_offset"], span["until_offset"] - 1)
         )
         in_span = cond if in_span is None else in_span | cond
-    earlier = F.col("batch_id") != batch_id
-    return landed.where(in_span & earlier).select(*kafka.RECORD_ID)
+    return earlier.where(in_span)
 
 
 def land_records_once(

@@ -473,3 +473,22 @@ def test_kafka_stream_names_the_missing_connector(spark):
         assert "spark-sql-kafka" in str(error)
     else:
         assert "offset" in stream.columns
+
+
+@pytest.mark.parametrize("literal_spans", [256, 0])
+def test_landing_drops_copies_delivered_in_later_batches(spark, monkeypatch, literal_spans):
+    monkeypatch.setattr(handlers, "LITERAL_SPANS", literal_spans)
+    run = new_run_folder(spark, "landing-copies")
+    landing = f"{run}/landing"
+    schema = ("key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, "
+              "timestamp TIMESTAMP, timestampType INT")
+    # Made-up records: offset 1 is delivered in both batches, and twice in the second.
+    land(spark, [(None, b"a", "t", 0, 0, ts(0), 0), (None, b"b", "t", 0, 1, ts(1), 0)],
+         f"{landing}/1", schema)
+    land(spark, [(None, b"b", "t", 0, 1, ts(1), 0), (None, b"b", "t", 0, 1, ts(1), 0),
+                 (None, b"c", "t", 0, 2, ts(2), 0)], f"{landing}/2", schema)
+    sink = IdempotentTableSink(f"{run}/landed", "q", partition_by=["topic", "partition"])
+    run_available(stream_of(spark, landing, schema, max_files=1),
+                  handlers.land_records_once(sink), f"{run}/checkpoint")
+    got = rows_of(sink.read(spark).select("offset", "value", "batch_id"))
+    assert got == [(0, "a", 0), (1, "b", 0), (2, "c", 1)]
