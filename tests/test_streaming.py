@@ -492,3 +492,21 @@ def test_landing_drops_copies_delivered_in_later_batches(spark, monkeypatch, lit
                   handlers.land_records_once(sink), f"{run}/checkpoint")
     got = rows_of(sink.read(spark).select("offset", "value", "batch_id"))
     assert got == [(0, "a", 0), (1, "b", 0), (2, "c", 1)]
+
+
+def test_checkpoint_root_is_required():
+    from rivulet.streaming.checkpoints import CheckpointDirMissing
+
+    class NoCheckpoint:
+        # A stand-in session whose context names no checkpoint folder.
+        class sparkContext:
+            @staticmethod
+            def getCheckpointDir():
+                return None
+
+            @staticmethod
+            def getConf():
+                return {}
+
+    with pytest.raises(CheckpointDirMissing):
+        checkpoint_root(NoCheckpoint())
