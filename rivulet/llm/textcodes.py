@@ -28,7 +28,7 @@ class Words(NamedTuple):
     """Words of the texts ``first`` to ``first + texts - 1`` of a batch, in text order.
 
     ``text`` is each word's text (counted from ``first``), ``code`` its hash, and ``counts``
-    the number of words of each text.
+    the number of words of each text. Word ``i`` is ``data[begin[i]:end[i]]``, as written.
     """
 
     first: int
@@ -36,6 +36,9 @@ class Words(NamedTuple):
     text: np.ndarray
     code: np.ndarray
     counts: np.ndarray
+    data: np.ndarray
+    begin: np.ndarray
+    end: np.ndarray
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -95,7 +98,7 @@ def _chunk_words(data: np.ndarray, bounds: np.ndarray, first: int) -> Words:
     np.cumsum(_BYTE_CODES[lowered] * up[: len(data)], dtype=_U64, out=sums[1:])
     code = mix((sums[end] - sums[begin]) * down[begin])
     text = np.searchsorted(starts, begin, side="right") - 1
-    return Words(first, texts, text, code, np.bincount(text, minlength=texts))
+    return Words(first, texts, text, code, np.bincount(text, minlength=texts), data, begin, end)
 
 
 def shingles(chunk: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
