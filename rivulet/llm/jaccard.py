@@ -293,6 +293,35 @@ def _named(rows: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def drop_near_duplicates(docs: DataFrame, *, size: int = 5, percent: int = 80) -> DataFrame:
+    """One row of ``docs`` for each component of near duplicates, with all its columns.
+
+    The row with the smallest doc_id stays (of several such rows, the one whose text has the
+    smallest hash; rows without a doc_id only if there is no other). Documents without words
+    have no near duplicates, so all of them stay, but rows that agree in doc_id and text are
+    one document and stay once.
+    """
+    code = F.xxhash64("text")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), code.alias("code"))
+    found = near_duplicate_components(docs, key=row, size=size, percent=percent)
+    counted = stored(found.groupBy("key", "component").agg(F.count(F.lit(1)).alias("rows")), "documents-by-component")
+    dropped = counted.where(~F.col("key").eqNullSafe(F.col("component")))
+    repeated = counted.where(F.col("key").eqNullSafe(F.col("component")) & (F.col("rows") > 1))
+    marks = {"_code": code, "_id": F.coalesce("doc_id", F.lit(0)), "_unnamed": F.col("doc_id").isNull()}
+    on = list(marks)
+
+    def keys(rows: DataFrame) -> DataFrame:
+        named = rows.select(F.col("key.code").alias("_code"), F.coalesce("key.id", F.lit(0)).alias("_id"), F.col("key.unnamed").alias("_unnamed"))
+        return named.distinct()
+
+    rest = lookup_join(docs.withColumns(marks), keys(dropped), on, "left_anti")
+    repeated = keys(repeated)
+    if repeated.isEmpty():
+        return rest.drop(*on)
+    once = lookup_join(rest, repeated, on, "left_semi").dropDuplicates(on)
+    return lookup_join(rest, repeated, on, "left_anti").unionByName(once).drop(*on)
+
+
 def document_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-duplicate component of every document: three-word shingles, similarity 0.9 or more.
 
