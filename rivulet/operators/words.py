@@ -118,7 +118,8 @@ def heavy_hitters(
         F.call_function("approx_top_k_accumulate", F.col("word"), F.lit(items)).alias("sketch"),
         F.count(F.lit(1)).alias("tokens"),
     )
-    merged = per_task.agg(
+    # Grouped by a constant, so that no tokens give no row instead of a missing sketch.
+    merged = per_task.groupBy(F.lit(0)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(items)).alias("sketch"),
         F.sum("tokens").alias("tokens"),
     )

@@ -21,12 +21,14 @@ from rivulet.plans import access_jobs, kafka_jobs, log_jobs, word_jobs
 from rivulet.sources.tables import REPLAY_FILES_PER_TRIGGER, read_table, stream_table
 from rivulet.streaming import handlers
 from rivulet.streaming.checkpoints import new_run_folder
+from rivulet.streaming.offsets import LEDGER_ROW
 from rivulet.streaming.runner import default_state_partitions, run_available
 from rivulet.streaming.sinks import (
     IdempotentTableSink,
     PartitionWriterSink,
     TableSink,
     fan_out,
+    read_if_written,
 )
 from rivulet.streaming.state import (
     fold_running_key_counts,
@@ -34,8 +36,6 @@ from rivulet.streaming.state import (
     running_counts,
 )
 
-# Longest a replay may run before it is stopped and reported.
-REPLAY_TIMEOUT_SECONDS = 1800
 
 WORD_TOPIC = "word-lines"
 ACCESS_TOPIC = "user-access"
@@ -64,7 +64,7 @@ WORD_COUNTS = "word STRING, counts BIGINT"
 
 
 def _replay(spark, stream, handle, run: str) -> None:
-    run_available(stream, handle, f"{run}/checkpoint", timeout_seconds=REPLAY_TIMEOUT_SECONDS)
+    run_available(stream, handle, f"{run}/checkpoint")
 
 
 def _windowed_counts(sink: TableSink, spark: SparkSession, key: str = "batch_start") -> DataFrame:
@@ -113,10 +113,7 @@ def idempotent_batch_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     sink = IdempotentTableSink(f"{run}/wordcount", query_id="idempotent_batch_sink")
     handle = handlers.word_counts_per_batch([sink], seconds=10)
     _replay(spark, stream_table(spark, base_dir, "stream_lines"), handle, run)
-    try:
-        rows = sink.read(spark)
-    except Exception:
-        return spark.createDataFrame([], BATCH_COUNTS)
+    rows = sink.read(spark, BATCH_COUNTS)
     return rows.groupBy("batch_start", "word").agg(F.sum("counts").cast("long").alias("counts"))
 
 
@@ -153,7 +150,7 @@ def run_running_word_count(
     snapshot = f"{run}/snapshot"
     run_available(
         totals, handlers.snapshot_per_batch(snapshot), f"{run}/checkpoint",
-        timeout_seconds=REPLAY_TIMEOUT_SECONDS, output_mode="complete",
+        output_mode="complete",
         stateful_partitions=state_partitions or default_state_partitions(spark),
     )
     try:
@@ -183,7 +180,7 @@ def _word_fold(spark: SparkSession, base_dir: str, name: str, first_only: bool)
     sink = TableSink(f"{run}/changes")
     run_available(
         fold_running_word_counts(toks, 5, first_only=first_only), sink.write,
-        f"{run}/checkpoint", timeout_seconds=REPLAY_TIMEOUT_SECONDS,
+        f"{run}/checkpoint",
         stateful_partitions=default_state_partitions(spark),
     )
     return sink.read(spark, BATCH_COUNTS)
@@ -251,7 +248,7 @@ def keyed_state_fold(spark: SparkSession, base_dir: str) -> DataFrame:
     keyed = access.keyed_rows(access.key_lines(stream_table(spark, base_dir, "access_lines")))
     sink = TableSink(f"{run}/totals")
     folded = fold_running_key_counts(keyed, seconds=5)
-    run_available(folded, sink.write, f"{run}/checkpoint", timeout_seconds=REPLAY_TIMEOUT_SECONDS,
+    run_available(folded, sink.write, f"{run}/checkpoint",
                   stateful_partitions=default_state_partitions(spark))
     return sink.read(spark, "batch_start TIMESTAMP, key STRING, total BIGINT")
 
@@ -311,7 +308,7 @@ def partition_writer(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = f"{run}/written"
     sink = PartitionWriterSink(lambda: JsonLinesWriter(folder))
     _replay(spark, stream_table(spark, base_dir, "access_lines"), sink.write, run)
-    written = spark.read.schema("arrived_at STRING, line STRING").json(folder)
+    written = read_if_written(spark.read, folder, "arrived_at STRING, line STRING", "json")
     return written.select(F.to_timestamp("arrived_at").alias("arrived_at"), "line")
 
 
@@ -357,7 +354,7 @@ def kafka_word_count_with_ledger(spark: SparkSession, base_dir: str) -> DataFram
     wordcount = TableSink(f"{run}/wordcount")
     ledger = TableSink(f"{run}/offset_ledger")
     records = kafka.of_topics(
-        stream_table(spark, base_dir, "kafka_records", REPLAY_FILES_PER_TRIGGER), [WORD_TOPIC]
+        stream_table(spark, base_dir, "kafka_records"), [WORD_TOPIC]
     )
     _replay(spark, records, handlers.counts_with_ledger(wordcount, ledger), run)
     return wordcount.read(spark, WORD_COUNTS).groupBy("word").agg(
@@ -370,9 +367,9 @@ def kafka_offset_report(spark: SparkSession, base_dir: str) -> DataFrame:
     its output; returns the ranges per topic partition over the run."""
     run = new_run_folder(spark, "kafka_offset_report")
     ledger = TableSink(f"{run}/offset_ledger")
-    _replay(spark, stream_table(spark, base_dir, "kafka_records", REPLAY_FILES_PER_TRIGGER),
+    _replay(spark, stream_table(spark, base_dir, "kafka_records"),
             handlers.offsets_after_output(ledger), run)
-    ranges = ledger.read(spark).groupBy("topic", "partition").agg(
+    ranges = ledger.read(spark, LEDGER_ROW).groupBy("topic", "partition").agg(
         F.min("from_offset").alias("from_offset"),
         F.max("until_offset").alias("until_offset"),
         F.sum("records").cast("long").alias("records"),
@@ -380,6 +377,11 @@ def kafka_offset_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return kafka.format_range(ranges)
 
 
+LANDED_RECORD = (
+    "key STRING, value STRING, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, timestampType INT"
+)
+
+
 def kafka_landing(spark: SparkSession, base_dir: str) -> DataFrame:
     """All topics landed into a table exactly once per (topic, partition, offset)."""
     run = new_run_folder(spark, "kafka_landing")
@@ -387,7 +389,8 @@ def kafka_landing(spark: SparkSession, base_dir: str) -> DataFrame:
                                   partition_by=["topic", "partition"])
     _replay(spark, stream_table(spark, base_dir, "kafka_records", REPLAY_FILES_PER_TRIGGER),
             handlers.land_records_once(landing), run)
-    return landing.read(spark).select(*kafka.RECORD_ID, "key", "value", "timestamp", "timestampType")
+    landed = landing.read(spark, LANDED_RECORD)
+    return landed.select(*kafka.RECORD_ID, "key", "value", "timestamp", "timestampType")
 
 
 def offset_ledger_resume(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -406,21 +409,12 @@ def offset_ledger_resume(spark: SparkSession, base_dir: str) -> DataFrame:
                                   partition_by=["topic", "partition"])
     ledger = TableSink(f"{run}/offset_ledger")
     records = pending_records(
-        stream_table(spark, base_dir, "kafka_records", REPLAY_FILES_PER_TRIGGER),
+        stream_table(spark, base_dir, "kafka_records"),
         read_table(spark, base_dir, "offset_ledger"),
         deduplicate=False,
     )
     _replay(spark, records, handlers.land_records_once(landing, ledger_sink=ledger), run)
-    try:
-        landed = landing.read(spark)
-    except AnalysisException:
-        return spark.createDataFrame([], RESUMED_RECORD)
-    return landed.select(*kafka.RECORD_ID, "key", "value", "timestamp")
-
-
-RESUMED_RECORD = (
-    "topic STRING, partition INT, offset BIGINT, key STRING, value STRING, timestamp TIMESTAMP"
-)
+    return landing.read(spark, LANDED_RECORD).select(*kafka.RECORD_ID, "key", "value", "timestamp")
 
 
 def exactly_once_kafka_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -433,7 +427,7 @@ def exactly_once_kafka_word_count(spark: SparkSession, base_dir: str) -> DataFra
         stream_table(spark, base_dir, "kafka_records", REPLAY_FILES_PER_TRIGGER), [WORD_TOPIC]
     )
     _replay(spark, records, handlers.land_records_once(landing, counts), run)
-    return counts.read(spark).groupBy("word").agg(F.sum("counts").cast("long").alias("counts"))
+    return counts.read(spark, WORD_COUNTS).groupBy("word").agg(F.sum("counts").cast("long").alias("counts"))
 
 
 LOG_RECORD = (

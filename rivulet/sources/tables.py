@@ -21,6 +21,9 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+# A file moved into place keeps its old modification time, so no file is too old to be read.
+ANY_AGE = "36500d"
+
 # Files per micro-batch when a stored table is replayed through handlers that persist their
 # raw micro-batch, so that each persisted micro-batch stays bounded however large the table.
 REPLAY_FILES_PER_TRIGGER = 1000
@@ -41,7 +44,7 @@ def stream_table(
     """
     path = table_path(base_dir, name).rstrip("/")
     stored = spark.read.parquet(path)
-    reader = spark.readStream.schema(stored.schema)
+    reader = spark.readStream.schema(stored.schema).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     folder, file_name = path.rsplit("/", 1)

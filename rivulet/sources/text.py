@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rivulet.sources.tables import ANY_AGE
+
 
 def directory_lines(
     spark: SparkSession,
@@ -21,7 +23,7 @@ def directory_lines(
     time. Spark skips names starting with '_' or '.' and reads no subdirectories unless the
     glob reaches into them. ``with_blocks`` adds ``block_start`` for ``number_lines``.
     """
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if glob:

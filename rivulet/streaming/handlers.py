@@ -13,12 +13,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from rivulet.functions.text import window_start
 from rivulet.operators import access, kafka, logs, words
 from rivulet.operators.joins import DEFAULT_MAX_BROADCAST_ROWS
-from rivulet.streaming.offsets import batch_ranges, committed_positions
+from rivulet.streaming.offsets import LEDGER_ROW, batch_ranges, committed_positions
 from rivulet.streaming.runner import BatchHandler
 from rivulet.streaming.sinks import BatchSink, IdempotentTableSink, fan_out, preview
 
@@ -190,11 +189,8 @@ def _ledger_rows(batch: DataFrame, batch_id: int, ledger_sink: BatchSink) -> Dat
     committed = None
     read = getattr(ledger_sink, "read", None)
     if read is not None:
-        try:
-            ledger = read(batch.sparkSession).where(F.col("batch_id") < batch_id)
-            committed = committed_positions(ledger)
-        except AnalysisException:
-            committed = None
+        ledger = read(batch.sparkSession, LEDGER_ROW).where(F.col("batch_id") < batch_id)
+        committed = committed_positions(ledger)
     return batch_ranges(batch, batch_id, committed)
 
 
@@ -255,10 +251,7 @@ def _already_landed(
     offsets; more become a broadcast range join, where dynamic partition pruning still
     restricts the folders read.
     """
-    try:
-        landed = sink.read(spark)
-    except AnalysisException:
-        return None
+    landed = sink.read(spark, "topic STRING, partition INT, offset BIGINT")
     earlier = landed.where(F.col("batch_id") != batch_id).select(*kafka.RECORD_ID)
     spans = ranges.limit(LITERAL_SPANS + 1).collect()
     if not spans:

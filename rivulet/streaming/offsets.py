@@ -17,6 +17,12 @@ from rivulet.operators.kafka import offset_ranges
 from rivulet.operators.ledger import resume_points
 
 
+LEDGER_ROW = (
+    "batch_id BIGINT, topic STRING, partition INT, from_offset BIGINT, until_offset BIGINT, records BIGINT, "
+    "written_at TIMESTAMP"
+)
+
+
 def batch_ranges(
     batch: DataFrame, batch_id: int, committed: DataFrame | None = None
 ) -> DataFrame:
@@ -54,13 +60,21 @@ def committed_positions(ledger: DataFrame) -> DataFrame:
     return resume_points(ledger).withColumnRenamed("resume_offset", "committed")
 
 
-def starting_offsets(ledger: DataFrame) -> str:
+# Kafka's mark for a partition's latest offset in ``startingOffsets``.
+LATEST_OFFSET = -1
+
+
+def starting_offsets(ledger: DataFrame, partitions: dict[str, int] | None = None) -> str:
     """``startingOffsets`` JSON for the Kafka source from a ledger's resume points.
 
+    The source wants every partition of the subscribed topics to be named. ``partitions`` gives
+    each topic's number of partitions; those that the ledger lacks start at the latest offset.
     The ledger holds one resume point per topic partition, a bounded set, so it is
     collected to the driver to build the reader option.
     """
-    spec: dict[str, dict[str, int]] = {}
+    spec: dict[str, dict[str, int]] = {
+        topic: {str(number): LATEST_OFFSET for number in range(count)} for topic, count in (partitions or {}).items()
+    }
     for row in resume_points(ledger).collect():
         spec.setdefault(row["topic"], {})[str(row["partition"])] = int(row["resume_offset"])
     return json.dumps(spec, sort_keys=True)

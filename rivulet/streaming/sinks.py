@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Protocol
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -38,6 +38,16 @@ class BatchSink(Protocol):
     def write(self, batch: DataFrame, batch_id: int) -> None: ...
 
 
+def read_if_written(reader: DataFrameReader, path: str, schema: str, file_format: str = "parquet") -> DataFrame:
+    """The files under ``path`` read with ``schema``; no rows while the path does not exist."""
+    try:
+        return reader.schema(schema).format(file_format).load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return SparkSession.active().createDataFrame([], schema)
+
+
 class TableSink:
     """Append each batch to the Parquet table at ``path``; empty batches write nothing."""
 
@@ -57,12 +67,9 @@ class TableSink:
 
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         """The table's rows; an empty DataFrame of ``schema`` when nothing was written yet."""
-        try:
+        if schema is None:
             return spark.read.parquet(self.path)
-        except AnalysisException:
-            if schema is None:
-                raise
-            return spark.createDataFrame([], schema)
+        return read_if_written(spark.read, self.path, schema)
 
 
 class IdempotentTableSink:
@@ -108,8 +115,17 @@ class IdempotentTableSink:
         ).withColumn("committed_at", F.current_timestamp())
         marker.write.mode("append").parquet(self.commits)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Committed rows only: partitions whose marker exists."""
+    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
+        """Committed rows only: partitions whose marker exists.
+
+        With ``schema`` the columns have its types, also where folder names look like another
+        type, and a table that was never written has no rows.
+        """
+        if schema is not None:
+            schema = f"{schema}, query_id STRING, batch_id BIGINT"
+            rows = read_if_written(spark.read, self.path, schema)
+            markers = read_if_written(spark.read, self.commits, "query_id STRING, batch_id BIGINT")
+            return rows.join(markers.distinct(), ["query_id", "batch_id"], "left_semi")
         rows = spark.read.parquet(self.path)
         markers = spark.read.parquet(self.commits).select("query_id", "batch_id").distinct()
         return rows.join(markers, ["query_id", "batch_id"], "left_semi")

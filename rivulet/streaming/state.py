@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -35,6 +36,21 @@ def running_counts(words: DataFrame, key: str = "word", value: str = "counts") -
 FOLD_STATE = "total BIGINT"
 
 
+def _counted(rows: DataFrame, *by: str) -> DataFrame:
+    """``rows`` counted into ``n`` per value of ``by`` before they are shuffled.
+
+    Each Arrow batch of a task is counted on its own, so a hot key sends a few rows per task.
+    """
+
+    def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            counts = pa.Table.from_batches([part]).group_by(list(by)).aggregate([([], "count_all")])
+            yield from counts.select([*by, "count_all"]).rename_columns([*by, "n"]).to_batches()
+
+    fields = ", ".join(f"{name} {rows.schema[name].dataType.simpleString()}" for name in by)
+    return rows.select(*by).mapInArrow(count, f"{fields}, n BIGINT")
+
+
 def _fold_running(key_name: str, first_only: bool):
     """Per-key fold: running totals per batch window, or only the key's first window."""
 
@@ -44,7 +60,7 @@ def _fold_running(key_name: str, first_only: bool):
         # large share of a micro-batch needs memory for its windows, not its rows.
         per_batch = None
         for chunk in batches:
-            counts = chunk.groupby("batch_start").size()
+            counts = chunk.groupby("batch_start")["n"].sum()
             per_batch = counts if per_batch is None else per_batch.add(counts, fill_value=0)
         if per_batch is None or per_batch.empty:
             return
@@ -80,12 +96,14 @@ def fold_running_counts(
     must be removed first.
     """
     ship_package_code()
-    batched = keyed.select(window_start(ts_col, seconds).alias("batch_start"), key_col)
-    output = f"batch_start TIMESTAMP, {key_col} STRING, counts BIGINT"
-    return batched.groupBy(key_col).applyInPandasWithState(
+    # Batch starts travel as epoch seconds: pandas would see them in local time, where two
+    # batches can share a reading when clocks are set back.
+    batched = keyed.select(F.unix_seconds(window_start(ts_col, seconds)).alias("batch_start"), key_col)
+    output = f"batch_start BIGINT, {key_col} STRING, counts BIGINT"
+    return _counted(batched, "batch_start", key_col).groupBy(key_col).applyInPandasWithState(
         _fold_running(key_col, first_only), output, FOLD_STATE, "append",
         GroupStateTimeout.NoTimeout,
-    )
+    ).withColumn("batch_start", F.timestamp_seconds("batch_start"))
 
 
 def fold_running_key_counts(
@@ -122,7 +140,7 @@ def _fold_bucket(first_only: bool):
     def fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         counts = None
         for chunk in batches:
-            part = chunk.groupby(["word", "batch_start"]).size()
+            part = chunk.groupby(["word", "batch_start"])["n"].sum()
             counts = part if counts is None else counts.add(part, fill_value=0)
         if counts is None or counts.empty:
             return
@@ -167,14 +185,14 @@ def fold_running_word_counts(
     """
     ship_package_code()
     stamped = words.select(
-        window_start(ts_col, seconds).alias("batch_start"),
+        F.unix_seconds(window_start(ts_col, seconds)).alias("batch_start"),
         "word",
         F.pmod(F.xxhash64("word"), F.lit(buckets)).alias("bucket"),
     )
-    return stamped.groupBy("bucket").applyInPandasWithState(
+    return _counted(stamped, "batch_start", "word", "bucket").groupBy("bucket").applyInPandasWithState(
         _fold_bucket(first_only),
-        "batch_start TIMESTAMP, word STRING, counts BIGINT",
+        "batch_start BIGINT, word STRING, counts BIGINT",
         BUCKET_STATE,
         "append",
         GroupStateTimeout.NoTimeout,
-    )
+    ).withColumn("batch_start", F.timestamp_seconds("batch_start"))
