@@ -28,13 +28,13 @@ from rivulet.llm.tables import stored
 from rivulet.llm.textcodes import mix, words
 from rivulet.sources.tables import read_table
 
-GROUP_TOKENS = 2_000_000
+GROUP_TOKENS = 1_500_000
 # Largest count that is discounted.
 RELIABLE = 5
 _PARTITION_ITEMS = 1_000_000
 
 _START, _END = np.uint64(0x5354415254), np.uint64(0x454E44)
-_REPLY = "group long, step int, partition int, sums array<double>, owned array<boolean>"
+_REPLY = "group long, step int, partition int, sums array<double>, owned array<boolean>, tally array<double>"
 
 
 def _grouped(docs: DataFrame, training: Column) -> DataFrame:
@@ -97,31 +97,33 @@ class _Group:
         self.first, self.second = pairs // (len(self.words) + 1), pairs % (len(self.words) + 1)
         self.contexts = np.append(self.words, _START)
 
-    def items(self) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of all words, then of all bigrams, and their counts in training texts."""
+    def items(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hashes of all words, then of all bigrams, their orders (0 and 1), and their training counts."""
         learnt = np.repeat(self.training, self.lengths).astype(float)
         hashes = mix(mix(self.contexts[self.first]) * np.uint64(31) + self.words[self.second])
         counts = np.bincount(self.tokens, learnt, len(self.words)), np.bincount(self.pair, learnt, len(hashes))
-        return np.concatenate((self.words, hashes)), np.concatenate(counts)
+        order = np.repeat([0, 1], [len(self.words), len(hashes)])
+        return np.concatenate((self.words, hashes)), order, np.concatenate(counts)
 
 
-def _partition(items: np.ndarray, partitions: int) -> np.ndarray:
-    return (mix(items + np.uint64(5)) % np.uint64(partitions)).astype(np.int64)
+def _partition(items: np.ndarray, order: np.ndarray, partitions: int) -> np.ndarray:
+    """Words lie in the partitions below ``partitions``, bigrams in as many above."""
+    return (mix(items + np.uint64(5)) % np.uint64(partitions)).astype(np.int64) + order * partitions
 
 
-def _request(group: int, items: np.ndarray, values: np.ndarray, partitions: int) -> pa.Table:
+def _request(group: int, items: np.ndarray, order: np.ndarray, values: np.ndarray, partitions: int) -> pa.Table:
     """One row per partition with the group's items there and their values, a row of each kind of value."""
-    part = _partition(items, partitions)
-    order = np.argsort(part, kind="stable")
-    used, begin = np.unique(part[order], return_index=True)
-    cuts = np.append(begin, len(order)).astype(np.int32)
-    flat = np.atleast_2d(values)[:, order].T.reshape(-1)
+    part = _partition(items, order, partitions)
+    place = np.argsort(part, kind="stable")
+    used, begin = np.unique(part[place], return_index=True)
+    cuts = np.append(begin, len(place)).astype(np.int32)
+    flat = np.atleast_2d(values)[:, place].T.reshape(-1)
     width = len(np.atleast_2d(values))
     return pa.table(
         {
             "group": pa.array(np.full(len(used), group, dtype=np.int64)),
             "partition": pa.array(used.astype(np.int32)),
-            "items": pa.ListArray.from_arrays(pa.array(cuts), pa.array(items[order].view(np.int64))),
+            "items": pa.ListArray.from_arrays(pa.array(cuts), pa.array(items[place].view(np.int64))),
             "amounts": pa.ListArray.from_arrays(pa.array(cuts * width), pa.array(flat)),
         }
     )
@@ -131,7 +133,11 @@ _REQUEST = "group long, partition int, items array<long>, amounts array<double>"
 
 
 def _summed(requests: DataFrame, step: int, width: int) -> DataFrame:
-    """For every request the sums of its items over all groups, and whether it is the one to report an item."""
+    """For every request the sums of its items over all groups, and whether it is the one to report an item.
+
+    ``tally`` says, once per partition, how many items have each sum from 0 to ``RELIABLE`` + 2
+    (or more), and the total of all sums.
+    """
 
     def add(table: pa.Table) -> pa.Table:
         lists = table.column("items").combine_chunks()
@@ -142,6 +148,8 @@ def _summed(requests: DataFrame, step: int, width: int) -> DataFrame:
         owned = np.zeros(len(number), dtype=bool)
         owned[first] = True
         cuts = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
+        mine = sums[first, 0]
+        having = np.bincount(np.minimum(mine, RELIABLE + 2).astype(int), minlength=RELIABLE + 3)
         return pa.table(
             {
                 "group": table.column("group"),
@@ -149,19 +157,22 @@ def _summed(requests: DataFrame, step: int, width: int) -> DataFrame:
                 "partition": table.column("partition"),
                 "sums": pa.ListArray.from_arrays(pa.array(cuts * width), pa.array(sums.reshape(-1))),
                 "owned": pa.ListArray.from_arrays(pa.array(cuts), pa.array(owned)),
+                "tally": pa.array([[*having.astype(float), mine.sum()], *[None] * (len(table) - 1)], pa.list_(pa.float64())),
             }
         )
 
     return requests.groupBy("partition").applyInArrow(add, _REPLY)
 
 
-def _answers(replies: pa.Table, step: int, items: np.ndarray, partitions: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+def _answers(
+    replies: pa.Table, step: int, items: np.ndarray, order: np.ndarray, partitions: int, width: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The replies of one step in the order of ``items``: sums (a column per value) and ownership."""
     own = replies.filter(pa.compute.equal(replies.column("step"), step)).sort_by("partition")
-    order = np.argsort(_partition(items, partitions), kind="stable")
+    place = np.argsort(_partition(items, order, partitions), kind="stable")
     sums, owned = np.empty((len(items), width)), np.empty(len(items), dtype=bool)
-    sums[order] = own.column("sums").combine_chunks().flatten().to_numpy().reshape(-1, width)
-    owned[order] = own.column("owned").combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    sums[place] = own.column("sums").combine_chunks().flatten().to_numpy().reshape(-1, width)
+    owned[place] = own.column("owned").combine_chunks().flatten().to_numpy(zero_copy_only=False)
     return sums, owned
 
 
@@ -220,24 +231,24 @@ def katz_scores(docs: DataFrame, training: Column) -> DataFrame:
                 yield from _request(group.id, *group.items(), partitions).combine_chunks().to_batches()
 
     counted = stored(_summed(groups.mapInArrow(count, _REQUEST), 1, 1), "ngram-counts")
-    totals = _totals(groups, counted, partitions)
+    totals = _totals(counted, partitions)
 
     def weigh(row: pa.Table, replies: pa.Table) -> pa.Table:
         group = _Group(row)
-        sums, owned = _answers(replies, 1, group.items()[0], partitions, 1)
+        sums, owned = _answers(replies, 1, *group.items()[:2], partitions, 1)
         known, pairs = sums[: len(group.words), 0], sums[len(group.words) :, 0]
         mine = owned[len(group.words) :] & (pairs > 0)
         shares = totals.discounted(pairs), totals.unigram(known[group.second]), pairs
         values = np.stack([np.bincount(group.first, np.where(mine, x, 0), len(group.contexts)) for x in shares])
-        return _request(group.id, group.contexts, values, partitions)
+        return _request(group.id, group.contexts, np.zeros(len(group.contexts), dtype=np.int64), values, partitions)
 
-    weighed = stored(_summed(_by_group(groups, counted, weigh, _REQUEST), 2, 3), "backoff-weights")
+    weighed = stored(_summed(_by_group(groups, counted.drop("tally"), weigh, _REQUEST), 2, 3), "backoff-weights")
 
     def score(row: pa.Table, replies: pa.Table) -> pa.Table:
         group = _Group(row)
-        sums, _ = _answers(replies, 1, group.items()[0], partitions, 1)
+        sums, _ = _answers(replies, 1, *group.items()[:2], partitions, 1)
         known, pairs = sums[: len(group.words), 0], sums[len(group.words) :, 0]
-        (kept, lower, total), _ = (x.T for x in _answers(replies, 2, group.contexts, partitions, 3))
+        (kept, lower, total), _ = (x.T for x in _answers(replies, 2, group.contexts, np.zeros(len(group.contexts), dtype=np.int64), partitions, 3))
         single = totals.unigram(known)
         bigram = _bigram_probability(totals.discounted(pairs), single[group.second], *(x[group.first] for x in (kept, lower, total)))
 
@@ -258,7 +269,7 @@ def katz_scores(docs: DataFrame, training: Column) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return _by_group(groups, counted.unionByName(weighed), score, schema)
+    return _by_group(groups, counted.drop("tally").unionByName(weighed.drop("tally")), score, schema)
 
 
 def _bigram_probability(
@@ -275,21 +286,13 @@ def _bigram_probability(
     return np.where(discounted > 0, discounted / np.maximum(whole, 1), backoff * single)
 
 
-def _totals(groups: DataFrame, counted: DataFrame, partitions: int) -> Totals:
-    """Corpus-wide totals, from the counts that each group reports."""
-
-    def tally(row: pa.Table, replies: pa.Table) -> pa.Table:
-        group = _Group(row)
-        sums, owned = _answers(replies, 1, group.items()[0], partitions, 1)
-        mine = np.where(owned, sums[:, 0], 0)
-        single, pairs = mine[: len(group.words)], mine[len(group.words) :]
-        having = np.bincount(np.minimum(pairs, RELIABLE + 2).astype(int), minlength=RELIABLE + 3)
-        return pa.table({"n": pa.array([single.sum()]), "v": pa.array([float((single > 0).sum())]), "having": pa.array([having.astype(float)])})
-
-    found = _by_group(groups, counted, tally, "n double, v double, having array<double>")
-    parts = [F.sum(F.col("having")[r]) for r in range(RELIABLE + 2)]
-    n, v, *having = (x or 0.0 for x in found.agg(F.sum("n"), F.sum("v"), *parts).first())
-    return Totals(n, v, good_turing(np.array(having)))
+def _totals(counted: DataFrame, partitions: int) -> Totals:
+    """Corpus-wide totals, from the tallies of the partitions."""
+    fields = [F.sum(F.col("tally")[n]) for n in range(RELIABLE + 4)]
+    tallies = counted.where("tally is not null").groupBy(F.col("partition") >= partitions).agg(*fields).collect()
+    by_order = {above: np.array(values, dtype=float) for above, *values in tallies}
+    single, bigrams = (by_order.get(above, np.zeros(RELIABLE + 4)) for above in (False, True))
+    return Totals(single[-1], single[1:-1].sum(), good_turing(np.append(0.0, bigrams[1 : RELIABLE + 2])))
 
 
 def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
