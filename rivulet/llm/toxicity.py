@@ -127,23 +127,37 @@ def _run(terms: list[str]) -> _Letters:
     return _letters(np.frombuffer(" ".join(terms).encode(), dtype=np.uint8), np.array([0]))[0]
 
 
-def _landmark_tables(landmarks: list[str]) -> np.ndarray:
-    """Subsequence weights of each landmark, a column of unit norm for its length."""
-    run = _run(landmarks)
-    table, norm = np.zeros((_TABLE_SIZE, run.words), dtype=np.float32), np.zeros(run.words)
-    for word, number, weight in _subsequences(run):
-        np.add.at(table, (number, word), weight)
+class _Landmarks(NamedTuple):
+    """Subsequence weights of the landmarks, a column of unit norm for each.
+
+    ``row`` gives a subsequence's row in ``weights``; all that no landmark has share the first,
+    which is zero.
+    """
+
+    row: np.ndarray
+    weights: np.ndarray
+
+
+def _landmarks(terms: list[str]) -> _Landmarks:
+    run = _run(terms)
+    found = _subsequences(run)
+    numbers = np.unique(np.concatenate([number for _, number, _ in found]))
+    row = np.zeros(_TABLE_SIZE, dtype=np.int32)
+    row[numbers] = np.arange(1, len(numbers) + 1)
+    weights, norm = np.zeros((len(numbers) + 1, run.words)), np.zeros(run.words)
+    for word, number, weight in found:
+        np.add.at(weights, (row[number], word), weight)
         norm += weight**2 * np.bincount(word, minlength=run.words)
-    return table / np.sqrt(np.maximum(norm, 1.0)).astype(np.float32)
+    return _Landmarks(row, weights / np.sqrt(np.maximum(norm, 1.0)))
 
 
-def _kernel(terms: list[str], tables: np.ndarray) -> np.ndarray:
+def _kernel(terms: list[str], landmarks: _Landmarks) -> np.ndarray:
     """Kernel of every term with every landmark."""
     run = _run(terms)
-    total, norm = np.zeros((run.words, tables.shape[1])), np.zeros(run.words)
+    total, norm = np.zeros((run.words, landmarks.weights.shape[1])), np.zeros(run.words)
     for word, number, weight in _subsequences(run):
         begin = np.flatnonzero(np.diff(word, prepend=-1))
-        total[word[begin]] += weight * np.add.reduceat(tables[number], begin)
+        total[word[begin]] += weight * np.add.reduceat(landmarks.weights[landmarks.row[number]], begin)
         norm += weight**2 * np.bincount(word, minlength=run.words)
     return total / np.sqrt(np.maximum(norm, 1.0))[:, None]
 
@@ -202,17 +216,17 @@ def fit_toxicity(sample: list[tuple[str, int]]) -> ToxicityModel | None:
         if not guilty:
             return None
         others = [t for t in clean if t not in blamed]
-        landmarks = guilty[: LANDMARKS * 3 // 4]
-        landmarks += others[: LANDMARKS - len(landmarks)]
-        tables = _landmark_tables(landmarks)
-        values, vectors = np.linalg.eigh(_kernel(landmarks, tables))
+        terms = guilty[: LANDMARKS * 3 // 4]
+        terms += others[: LANDMARKS - len(terms)]
+        landmarks = _landmarks(terms)
+        values, vectors = np.linalg.eigh(_kernel(terms, landmarks))
         kept = values > 1e-4 * values[-1]
         whiten = vectors[:, kept] / np.sqrt(values[kept])
-        x = np.hstack([_kernel(guilty + others, tables) @ whiten, np.full((len(guilty) + len(others), 1), BIAS)])
+        x = np.hstack([_kernel(guilty + others, landmarks) @ whiten, np.full((len(guilty) + len(others), 1), BIAS)])
         guilt = np.arange(len(x)) < len(guilty)
         cost = np.where(guilt, [10.0 * min(blamed[t], 20) for t in guilty] + [0.0] * len(others), 10.0)
         weights = _fit_machine(x, np.where(guilt, 1.0, -1.0), cost)
-        table = tables @ (whiten @ weights[:-1])
+        table = (landmarks.weights @ (whiten @ weights[:-1]))[landmarks.row]
         known = list(dict.fromkeys([*seen[1], *seen[0]]))
         score = dict(zip(known, _word_scores(_run(known), table), strict=True))
         clean = list(dict.fromkeys(clean + sorted(seen[0], key=lambda t: (-score[t], t))[:1000]))
