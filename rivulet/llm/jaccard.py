@@ -15,7 +15,7 @@ compared. How many segments a set needs follows from its size:
   The cheaper of the two allocations (in signatures published) is taken for each band.
 
 Rows with equal sets form one class before the join. Within a signature's group, sets are
-compared with the group's smallest member first; what that links needs no further comparison,
+compared with one member of the group first; what that links needs no further comparison,
 and only pairs still in different components are compared one by one, unless bitmaps of the
 parity of their elements already differ in too many places. All comparisons are exact on the
 sets of 64-bit shingle hashes.
@@ -39,6 +39,8 @@ from rivulet.sources.tables import read_table
 
 # Largest set size for which bands are laid out; a text of that many words has terabytes.
 _LARGEST_SET = 10**12
+# Orders of sets by which the first member of a signature's group is chosen.
+_PIVOT_ORDERS = 4
 # 64-bit words of the parity bitmap that rules out dissimilar pairs before they are compared.
 _PARITY_WORDS = 8
 
@@ -223,7 +225,10 @@ def near_duplicate_components(
 
 def _linked(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(node, label) of every set that is linked with a different set."""
-    rank = F.struct(F.xxhash64("set_id", "signature").alias("rank"), "set_id")
+    # A few orders, so that one unlucky first set does not leave a group apart, and not one per
+    # signature, which would link each set with as many others as it has signatures.
+    order = F.pmod(F.col("signature"), F.lit(_PIVOT_ORDERS))
+    rank = F.struct(F.xxhash64("set_id", order).alias("rank"), "set_id")
     pivots = members.groupBy("signature").agg(F.min(rank)["set_id"].alias("pivot"))
     with_pivot = members.join(stored(pivots, "pivots"), "signature")
     links = _compared(with_pivot.select(F.col("pivot").alias("x"), F.col("set_id").alias("y")), sets, percent)
