@@ -17,7 +17,6 @@ import base64
 import os
 import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -63,9 +62,17 @@ def attribute(offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-@lru_cache(maxsize=2)
+_loaded: dict[str, tuple] = {}
+
+
 def _tokenizer(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """The tokenizer of a rank file, and the length in bytes of each of its tokens."""
+    """The tokenizer of a rank file, and the length in bytes of each of its tokens; loaded once."""
+    if path not in _loaded:
+        _loaded[path] = _load(path)
+    return _loaded[path]
+
+
+def _load(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     with open(path, "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in file if line.strip())}
     lengths = np.zeros(max(ranks.values()) + 1, dtype=np.int64)

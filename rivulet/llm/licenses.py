@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -127,9 +126,17 @@ def _literals(name: str) -> str:
     return "|".join(max(re.findall(r"\w+", part), key=len) for part in re.sub(r"\([^)]*\)", "", plain).split("|"))
 
 
-@lru_cache(maxsize=1)
+_rules: list[Rule] = []
+
+
 def rules() -> list[Rule]:
-    """All rules, earlier ones taking precedence."""
+    """All rules, earlier ones taking precedence; made once in each process."""
+    if not _rules:
+        _rules.extend(_make_rules())
+    return _rules
+
+
+def _make_rules() -> list[Rule]:
     made = [_rule(*text) for text in TEXTS]
     for parts, long in reversed(CREATIVE_COMMONS.items()):
         name = f"(?:cc {parts.replace('-', ' ')}|creative commons {long})"

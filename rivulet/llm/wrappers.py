@@ -17,7 +17,6 @@ import json
 import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -253,11 +252,6 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
     return partly.groupBy("host").applyInPandas(combine, named.schema)
 
 
-@lru_cache(maxsize=512)
-def _loaded(wrapper: str) -> list:
-    return json.loads(wrapper)
-
-
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) of every row of ``pages`` (page_id, url, html).
 
@@ -269,8 +263,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     def extract(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
+            known = {wrapper: json.loads(wrapper) for wrapper in part.column(3).unique().to_pylist() if wrapper}
             texts = [
-                main_text(html, _loaded(wrapper) if wrapper else None) if html else ""
+                main_text(html, known.get(wrapper)) if html else ""
                 for html, wrapper in zip(part.column(2).to_pylist(), part.column(3).to_pylist(), strict=True)
             ]
             yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
