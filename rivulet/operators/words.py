@@ -119,7 +119,7 @@ def heavy_hitters(
         F.count(F.lit(1)).alias("tokens"),
     )
     # Grouped by a constant, so that no tokens give no row instead of a missing sketch.
-    merged = per_task.groupBy(F.lit(0)).agg(
+    merged = per_task.groupBy(F.lit("all").alias("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(items)).alias("sketch"),
         F.sum("tokens").alias("tokens"),
     )
