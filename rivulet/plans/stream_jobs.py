@@ -14,6 +14,7 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from rivulet.operators import access, kafka, words
@@ -22,8 +23,9 @@ from rivulet.sources.tables import REPLAY_FILES_PER_TRIGGER, read_table, stream_
 from rivulet.streaming import handlers
 from rivulet.streaming.checkpoints import new_run_folder
 from rivulet.streaming.offsets import LEDGER_ROW
-from rivulet.streaming.runner import default_state_partitions, run_available
+from rivulet.streaming.runner import default_state_partitions, run_available, start_micro_batches
 from rivulet.streaming.sinks import (
+    BatchSink,
     IdempotentTableSink,
     PartitionWriterSink,
     TableSink,
@@ -63,8 +65,17 @@ BATCH_COUNTS = "batch_start TIMESTAMP, word STRING, counts BIGINT"
 WORD_COUNTS = "word STRING, counts BIGINT"
 
 
-def _replay(spark, stream, handle, run: str) -> None:
-    run_available(stream, handle, f"{run}/checkpoint")
+def _replay(spark, stream, handle, run: str, stateful_partitions: int | None = None) -> None:
+    run_available(stream, handle, f"{run}/checkpoint", stateful_partitions=stateful_partitions)
+
+
+def _once(run: str, name: str) -> IdempotentTableSink:
+    """The table ``name`` of a run, to which a replayed batch adds nothing."""
+    return IdempotentTableSink(f"{run}/{name}", query_id=name)
+
+
+def _rows(sink: IdempotentTableSink, spark: SparkSession, schema: str) -> DataFrame:
+    return sink.read(spark, schema).drop("query_id", "batch_id")
 
 
 def _windowed_counts(sink: TableSink, spark: SparkSession, key: str = "batch_start") -> DataFrame:
@@ -74,6 +85,29 @@ def _windowed_counts(sink: TableSink, spark: SparkSession, key: str = "batch_sta
     return rows.groupBy(key, "word").agg(F.sum("counts").cast("long").alias("counts"))
 
 
+def append_word_counts(
+    lines: DataFrame, sinks: list[BatchSink], checkpoint: str, interval_seconds: int | None = 10
+) -> StreamingQuery:
+    """Append the word counts of every batch of a live stream to ``sinks``, e.g. a ``JdbcSink``.
+
+    ``lines`` is a stream with a column ``line`` (a socket, Kafka values, a watched folder).
+    Without ``interval_seconds`` what is there now is processed and the query stops.
+    """
+    handle = handlers.word_counts_of_batch(sinks)
+    return start_micro_batches(lines, handle, checkpoint, interval_seconds=interval_seconds)
+
+
+def query_word_batches(
+    lines: DataFrame, query: str, sinks: list[BatchSink], checkpoint: str, interval_seconds: int | None = 30
+) -> StreamingQuery:
+    """Run ``query`` on every batch of a live stream, whose words are the view ``wordcount(word)``.
+
+    The result is shown and written to ``sinks``; see ``append_word_counts`` for the rest.
+    """
+    handle = handlers.sql_per_batch(sinks, query, seconds=None)
+    return start_micro_batches(lines, handle, checkpoint, interval_seconds=interval_seconds)
+
+
 def socket_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word counts per 10-second arrival batch, printing up to 10 rows of each batch."""
     run = new_run_folder(spark, "socket_word_count")
@@ -84,13 +118,16 @@ def socket_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def directory_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Word counts per 5-second batch of landed files, each (file, line) read once."""
+    """Word counts per 5-second batch of landed files, each (file, line) read once.
+
+    The lines seen so far are checkpointed state, so a line delivered again counts once also
+    when it comes in a later micro-batch.
+    """
     run = new_run_folder(spark, "directory_word_count")
     sink = TableSink(f"{run}/counts")
-    handle = handlers.word_counts_per_batch(
-        [sink], seconds=5, distinct_by=["file_name", "line_no"]
-    )
-    _replay(spark, stream_table(spark, base_dir, "stream_lines"), handle, run)
+    handle = handlers.word_counts_per_batch([sink], seconds=5)
+    lines = stream_table(spark, base_dir, "stream_lines").dropDuplicates(["file_name", "line_no"])
+    _replay(spark, lines, handle, run, stateful_partitions=default_state_partitions(spark))
     return _windowed_counts(sink, spark)
 
 
@@ -177,13 +214,13 @@ def new_words_per_batch(spark: SparkSession, base_dir: str) -> DataFrame:
 def _word_fold(spark: SparkSession, base_dir: str, name: str, first_only: bool) -> DataFrame:
     run = new_run_folder(spark, name)
     toks = words.tokens(stream_table(spark, base_dir, "stream_lines"), keep=["arrived_at"])
-    sink = TableSink(f"{run}/changes")
+    sink = _once(run, "changes")
     run_available(
         fold_running_word_counts(toks, 5, first_only=first_only), sink.write,
         f"{run}/checkpoint",
         stateful_partitions=default_state_partitions(spark),
     )
-    return sink.read(spark, BATCH_COUNTS)
+    return _rows(sink, spark, BATCH_COUNTS)
 
 
 def blocklist_filter(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -200,16 +237,16 @@ def blocklist_broadcast_filter(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _blocklist_job(spark: SparkSession, base_dir: str, name: str, delimiter: str) -> DataFrame:
     run = new_run_folder(spark, name)
-    kept = TableSink(f"{run}/kept")
-    blocksname = _ProjectedSink(TableSink(f"{run}/blocksname"), ["line"])
-    quarantine = TableSink(f"{run}/quarantine")
+    kept = _once(run, "kept")
+    blocksname = _ProjectedSink(_once(run, "blocksname"), ["line"])
+    quarantine = _once(run, "quarantine")
     handle = handlers.blocklist_per_batch(
         lambda s: read_table(s, base_dir, "blocklist"), [kept, blocksname], quarantine,
         delimiter=delimiter,
     )
     lines = stream_table(spark, base_dir, "access_lines", REPLAY_FILES_PER_TRIGGER)
     _replay(spark, lines, handle, run)
-    return kept.read(spark, "arrived_at TIMESTAMP, line STRING")
+    return _rows(kept, spark, "arrived_at TIMESTAMP, line STRING")
 
 
 class _ProjectedSink:
@@ -226,9 +263,9 @@ class _ProjectedSink:
 def kafka_blocklist_filter(spark: SparkSession, base_dir: str) -> DataFrame:
     """Access-topic records of users not blocked; null values and keyless lines quarantined."""
     run = new_run_folder(spark, "kafka_blocklist_filter")
-    kept = TableSink(f"{run}/kept")
-    blocksname = _ProjectedSink(TableSink(f"{run}/blocksname"), ["line"])
-    quarantine = TableSink(f"{run}/quarantine")
+    kept = _once(run, "kept")
+    blocksname = _ProjectedSink(_once(run, "blocksname"), ["line"])
+    quarantine = _once(run, "quarantine")
     handle = handlers.blocklist_per_batch(
         lambda s: read_table(s, base_dir, "blocklist"), [kept, blocksname], quarantine,
         keep_columns=["topic", "partition", "offset", "line"],
@@ -239,18 +276,18 @@ def kafka_blocklist_filter(spark: SparkSession, base_dir: str) -> DataFrame:
         )
     )
     _replay(spark, records, handle, run)
-    return kept.read(spark, "topic STRING, partition INT, offset BIGINT, line STRING")
+    return _rows(kept, spark, "topic STRING, partition INT, offset BIGINT, line STRING")
 
 
 def keyed_state_fold(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per 5-second batch and user in it, the user's running record count (state per user)."""
     run = new_run_folder(spark, "keyed_state_fold")
     keyed = access.keyed_rows(access.key_lines(stream_table(spark, base_dir, "access_lines")))
-    sink = TableSink(f"{run}/totals")
+    sink = _once(run, "totals")
     folded = fold_running_key_counts(keyed, seconds=5)
     run_available(folded, sink.write, f"{run}/checkpoint",
                   stateful_partitions=default_state_partitions(spark))
-    return sink.read(spark, "batch_start TIMESTAMP, key STRING, total BIGINT")
+    return _rows(sink, spark, "batch_start TIMESTAMP, key STRING, total BIGINT")
 
 
 def _utc_text(value):
@@ -278,6 +315,7 @@ class JsonLinesWriter:
 
     def open(self, partition_id: int, batch_id: int) -> None:
         from pyarrow import fs
+        from pyspark import TaskContext
 
         self.name = f"{self.folder}/batch-{batch_id}-part-{partition_id:05d}.jsonl"
         if "://" in self.name:
@@ -286,8 +324,9 @@ class JsonLinesWriter:
             self.filesystem = fs.LocalFileSystem()
         folder, base = self.name.rsplit("/", 1)
         self.filesystem.create_dir(folder, recursive=True)
-        # Readers skip names starting with '_', so a file left by a crash is never read.
-        self.partial = f"{folder}/_{base}.inprogress"
+        # Readers skip names starting with '_', so a file left by a crash is never read. Attempts
+        # of one task that run at the same time each write a file of their own.
+        self.partial = f"{folder}/_{base}.{TaskContext.get().taskAttemptId()}.inprogress"
         self.out = self.filesystem.open_output_stream(self.partial)
 
     def process(self, row) -> None:
@@ -330,16 +369,10 @@ def kafka_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word counts of the text topic per micro-batch; the result sums the batches."""
     run = new_run_folder(spark, "kafka_word_count")
     sink = TableSink(f"{run}/counts")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        fan_out(words.word_counts(batch), batch_id, [sink, handlers.Preview(10)])
-
     lines = kafka.record_values(
         kafka.of_topics(stream_table(spark, base_dir, "kafka_records"), [WORD_TOPIC])
     )
-    _replay(spark, lines, handle, run)
+    _replay(spark, lines, handlers.word_counts_of_batch([sink]), run)
     return sink.read(spark, WORD_COUNTS).groupBy("word").agg(
         F.sum("counts").cast("long").alias("counts")
     )
@@ -439,18 +472,18 @@ LOG_RECORD = (
 def log_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed log lines parsed into typed records; unparsed lines quarantined with their ids."""
     run = new_run_folder(spark, "log_ingest")
-    parsed = TableSink(f"{run}/records")
-    quarantine = TableSink(f"{run}/quarantine")
+    parsed = _once(run, "records")
+    quarantine = _once(run, "quarantine")
     _replay(spark, stream_table(spark, base_dir, "app_log_lines", REPLAY_FILES_PER_TRIGGER),
             handlers.log_lines_per_batch(parsed, quarantine), run)
-    return parsed.read(spark, LOG_RECORD)
+    return _rows(parsed, spark, LOG_RECORD)
 
 
 def kafka_log_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log-topic values parsed into typed records; values that do not parse quarantined."""
     run = new_run_folder(spark, "kafka_log_ingest")
-    parsed = TableSink(f"{run}/records")
-    quarantine = TableSink(f"{run}/quarantine")
+    parsed = _once(run, "records")
+    quarantine = _once(run, "quarantine")
     values = kafka.record_values(
         kafka.of_topics(
             stream_table(spark, base_dir, "kafka_records", REPLAY_FILES_PER_TRIGGER), [LOG_TOPIC]
@@ -458,8 +491,8 @@ def kafka_log_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     _replay(spark, values, handlers.log_lines_per_batch(parsed, quarantine,
                                                         keep=["partition", "offset"]), run)
-    return parsed.read(spark, LOG_RECORD.replace("file_name STRING, line_no INT",
-                                                 "partition INT, offset BIGINT"))
+    record = LOG_RECORD.replace("file_name STRING, line_no INT", "partition INT, offset BIGINT")
+    return _rows(parsed, spark, record)
 
 
 def spool_word_count(spark: SparkSession, events: DataFrame, run: str) -> DataFrame:
@@ -472,7 +505,7 @@ def spool_word_count(spark: SparkSession, events: DataFrame, run: str) -> DataFr
     """
     from rivulet.operators.flume import event_line
 
-    sink = TableSink(f"{run}/counts")
+    sink = _once(run, "counts")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
@@ -482,7 +515,7 @@ def spool_word_count(spark: SparkSession, events: DataFrame, run: str) -> DataFr
         fan_out(counts, batch_id, [sink, handlers.Preview(10)])
 
     _replay(spark, events, handle, run)
-    return sink.read(spark, "spool_file STRING, word STRING, counts BIGINT")
+    return _rows(sink, spark, "spool_file STRING, word STRING, counts BIGINT")
 
 
 def log_directory_ingest(spark: SparkSession, directory: str, run: str) -> DataFrame:
@@ -494,12 +527,12 @@ def log_directory_ingest(spark: SparkSession, directory: str, run: str) -> DataF
     """
     from rivulet.sources.text import directory_lines, number_lines
 
-    parsed = TableSink(f"{run}/records")
-    quarantine = TableSink(f"{run}/quarantine")
+    parsed = _once(run, "records")
+    quarantine = _once(run, "quarantine")
     parse = handlers.log_lines_per_batch(parsed, quarantine)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parse(number_lines(batch), batch_id)
 
     _replay(spark, directory_lines(spark, directory, with_blocks=True), handle, run)
-    return parsed.read(spark, LOG_RECORD)
+    return _rows(parsed, spark, LOG_RECORD)

@@ -38,27 +38,34 @@ def word_counts_per_batch(
     seconds: int,
     ts_col: str = "arrived_at",
     line_col: str = "line",
-    distinct_by: Sequence[str] = (),
     columns: Sequence[str] = ("batch_start", "word", "counts"),
     preview_rows: int = 10,
 ) -> BatchHandler:
     """Count words per ``seconds`` window of each micro-batch and write ``columns`` to the sinks.
 
-    ``distinct_by`` drops repeated deliveries of a line (e.g. file and line number) first.
     Empty micro-batches write nothing.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        if distinct_by:
-            batch = batch.dropDuplicates(list(distinct_by))
         counts = words.batch_word_counts(batch, seconds, ts_col, line_col).select(*columns)
         fan_out(counts, batch_id, [*sinks, Preview(preview_rows)])
 
     return handle
 
 
+def word_counts_of_batch(sinks: Sequence[BatchSink], line_col: str = "line", preview_rows: int = 10) -> BatchHandler:
+    """Count the words of each micro-batch as a whole and write ``word, counts`` to the sinks."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        fan_out(words.word_counts(batch, line_col), batch_id, [*sinks, Preview(preview_rows)])
+
+    return handle
+
+
 def snapshot_per_batch(snapshot_path: str, preview_rows: int = 10) -> BatchHandler:
     """For complete-mode aggregates: store each trigger's full result as its own snapshot.
 
@@ -100,13 +107,15 @@ def sql_per_batch(
     sinks: Sequence[BatchSink],
     query: str = DEFAULT_BATCH_SQL,
     view: str = "wordcount",
-    seconds: int = 30,
+    seconds: int | None = 30,
     ts_col: str = "arrived_at",
     line_col: str = "line",
     show_rows: int = 20,
 ) -> BatchHandler:
     """Expose each batch's words as view ``view`` (``batch_start, word``) and run ``query`` on it.
 
+    With ``seconds`` None a micro-batch is one batch, as on a live trigger, and the view has the
+    single column ``word``.
     The view is registered on the micro-batch's own session (the outer session cannot see
     it) and replaced every batch; the result is shown and written to the sinks.
     """
@@ -114,8 +123,11 @@ def sql_per_batch(
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        stamped = batch.select(window_start(ts_col, seconds).alias("batch_start"), line_col)
-        words.tokens(stamped, line_col, keep=["batch_start"]).createOrReplaceTempView(view)
+        if seconds is None:
+            words.tokens(batch, line_col).createOrReplaceTempView(view)
+        else:
+            stamped = batch.select(window_start(ts_col, seconds).alias("batch_start"), line_col)
+            words.tokens(stamped, line_col, keep=["batch_start"]).createOrReplaceTempView(view)
         result = batch.sparkSession.sql(query)
         fan_out(result, batch_id, [*sinks, Preview(show_rows)])
 
@@ -182,10 +194,7 @@ def log_lines_per_batch(
 
 
 def _ledger_rows(batch: DataFrame, batch_id: int, ledger_sink: BatchSink) -> DataFrame:
-    """This batch's ranges, continuing from what ``ledger_sink`` (if a table) already holds.
-
-    The committed positions have one row per topic partition, so they are broadcast.
-    """
+    """This batch's ranges, continuing from what ``ledger_sink`` (if a table) already holds."""
     committed = None
     read = getattr(ledger_sink, "read", None)
     if read is not None:

@@ -30,14 +30,19 @@ def batch_ranges(
     the number of distinct new offsets read (``records``) and ``written_at``.
 
     Taken from the records before any projection, so every partition read is reported.
-    With ``committed`` (``topic, partition, committed`` from the ledger so far, one row per
-    partition), a partition's range starts at its committed position and only offsets at or
-    past it count, so successive ranges are contiguous and never overlap, and a copy of an
-    offset delivered again in a later batch is not counted twice.
+    With ``committed`` (``committed_positions`` of the ledger so far), a partition's range
+    starts at its committed position and only offsets at or past it count, so successive
+    ranges are contiguous and never overlap, and a copy of an offset delivered again in a later
+    batch is not counted twice. An offset below all that the ledger covers cannot be such a
+    copy: the partition was not read in order, and the batch fails instead of losing records.
     """
     if committed is not None:
-        batch = batch.join(F.broadcast(committed), ["topic", "partition"], "left").where(
-            F.col("committed").isNull() | (F.col("offset") >= F.col("committed"))
+        unread = F.raise_error(
+            F.format_string("offset %d of %s-%d lies before the ledger's first position", "offset", "topic", "partition")
+        )
+        new = F.col("committed").isNull() | (F.col("offset") >= F.col("committed"))
+        batch = batch.join(committed, ["topic", "partition"], "left").where(
+            F.when(F.col("offset") < F.col("first"), unread.cast("boolean")).otherwise(new)
         )
         ranges = offset_ranges(batch, by=["committed"]).withColumn(
             "from_offset", F.coalesce("committed", "from_offset")
@@ -56,8 +61,11 @@ def batch_ranges(
 
 
 def committed_positions(ledger: DataFrame) -> DataFrame:
-    """``topic, partition, committed``: the largest recorded ``until_offset`` per partition."""
-    return resume_points(ledger).withColumnRenamed("resume_offset", "committed")
+    """``topic, partition, first, committed``: the smallest recorded ``from_offset`` and the
+    largest ``until_offset`` of each partition."""
+    return ledger.groupBy("topic", "partition").agg(
+        F.min("from_offset").alias("first"), F.max("until_offset").alias("committed")
+    )
 
 
 # Kafka's mark for a partition's latest offset in ``startingOffsets``.

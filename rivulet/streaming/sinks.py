@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Protocol
+from urllib.parse import quote
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
@@ -72,11 +73,15 @@ class TableSink:
         return read_if_written(spark.read, self.path, schema)
 
 
+_MARKER = "query_id STRING, batch_id BIGINT"
+
+
 class IdempotentTableSink:
     """Write each batch exactly once into the table at ``path``, even when it is replayed.
 
     Rows go to partition ``(partition_by..., query_id, batch_id)`` with dynamic partition
-    overwrite, then the marker row is appended to ``<path>_commits``. Replays of a committed
+    overwrite, then a marker row is written to the batch's own folder in ``<path>_commits``, so
+    looking a batch up costs the same however many came before. Replays of a committed
     batch are skipped; a replay of an uncommitted one overwrites its own partitions (a replay
     reads the same input, so it touches the same ones), so nothing is doubled.
     """
@@ -88,12 +93,14 @@ class IdempotentTableSink:
         self.commits = f"{path.rstrip('/')}_commits"
 
     def committed(self, spark: SparkSession, batch_id: int) -> bool:
-        try:
-            markers = spark.read.parquet(self.commits)
-        except AnalysisException:
-            return False
-        mine = (F.col("query_id") == self.query_id) & (F.col("batch_id") == batch_id)
-        return not markers.where(mine).isEmpty()
+        return not read_if_written(spark.read, self._marker_folder(batch_id), _MARKER).isEmpty()
+
+    def _marker_folder(self, batch_id: int) -> str:
+        return f"{self.commits}/query-{quote(self.query_id, safe='')}-batch-{batch_id}"
+
+    def _markers(self, spark: SparkSession) -> DataFrame:
+        reader = spark.read.option("recursiveFileLookup", "true")
+        return read_if_written(reader, self.commits, _MARKER).distinct()
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -110,10 +117,10 @@ class IdempotentTableSink:
             .partitionBy(*self.partition_by, "query_id", "batch_id")
             .parquet(self.path)
         )
-        marker = spark.createDataFrame(
-            [(self.query_id, int(batch_id))], "query_id STRING, batch_id BIGINT"
-        ).withColumn("committed_at", F.current_timestamp())
-        marker.write.mode("append").parquet(self.commits)
+        marker = spark.createDataFrame([(self.query_id, int(batch_id))], _MARKER).withColumn(
+            "committed_at", F.current_timestamp()
+        )
+        marker.coalesce(1).write.mode("overwrite").parquet(self._marker_folder(batch_id))
 
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         """Committed rows only: partitions whose marker exists.
@@ -122,13 +129,10 @@ class IdempotentTableSink:
         type, and a table that was never written has no rows.
         """
         if schema is not None:
-            schema = f"{schema}, query_id STRING, batch_id BIGINT"
-            rows = read_if_written(spark.read, self.path, schema)
-            markers = read_if_written(spark.read, self.commits, "query_id STRING, batch_id BIGINT")
-            return rows.join(markers.distinct(), ["query_id", "batch_id"], "left_semi")
-        rows = spark.read.parquet(self.path)
-        markers = spark.read.parquet(self.commits).select("query_id", "batch_id").distinct()
-        return rows.join(markers, ["query_id", "batch_id"], "left_semi")
+            rows = read_if_written(spark.read, self.path, f"{schema}, {_MARKER}")
+        else:
+            rows = spark.read.parquet(self.path)
+        return rows.join(self._markers(spark), ["query_id", "batch_id"], "left_semi")
 
 
 class JdbcSink:
