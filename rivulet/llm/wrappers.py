@@ -18,6 +18,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import chain, groupby, repeat
 
 import pandas as pd
 import pyarrow as pa
@@ -49,12 +50,12 @@ _SPACE = re.compile(r"\s+")
 
 
 class Node:
-    """A block element: its label (tag and class), and its texts and child nodes in page order."""
+    """A block element: its label (tag and class), its texts and child nodes in page order, and its page's wrapper of it."""
 
-    __slots__ = ("tag", "label", "dropped", "parts")
+    __slots__ = ("tag", "label", "dropped", "parts", "wrapper")
 
     def __init__(self, tag: str, label: str, dropped: bool):
-        self.tag, self.label, self.dropped, self.parts = tag, label, dropped, []
+        self.tag, self.label, self.dropped, self.parts, self.wrapper = tag, label, dropped, [], None
 
 
 class _TreeBuilder(HTMLParser):
@@ -134,7 +135,8 @@ def _wrap(node: Node) -> list:
                 children[-1] = merge(children[-1], child, pages=1)
             else:
                 children.append(child)
-    return [node.label, 1, zlib.crc32(_own_text(node).encode("utf-8", "replace")), children]
+    node.wrapper = [node.label, 1, zlib.crc32(_own_text(node).encode("utf-8", "replace")), children]
+    return node.wrapper
 
 
 def _matches(left: list, right: list) -> int:
@@ -182,10 +184,20 @@ def _varies(wrapper: list) -> bool:
     return wrapper[2] is None or any(map(_varies, wrapper[3]))
 
 
+def _counterparts(node: Node, wrapper: list | None) -> Iterator[list | None]:
+    """The host wrapper's node for each kept child of ``node``, in page order; like siblings in a row share one."""
+    if not wrapper:
+        return repeat(None)
+    labels = (part.label for part in node.parts if isinstance(part, Node) and not part.dropped)
+    runs = [len(list(run)) for _, run in groupby(labels)]
+    known = [ours for ours, theirs in _aligned(wrapper[3], node.wrapper[3]) if theirs]
+    return chain.from_iterable(map(repeat, known, runs))
+
+
 def _blocks(node: Node, wrapper: list | None, blocks: list[str]) -> None:
     """Append the content blocks below ``node`` in page order."""
-    constant = wrapper is not None and wrapper[1] >= LEAST_PAGES and wrapper[2] is not None
-    known = {child[0]: child for child in wrapper[3]} if wrapper else {}
+    constant = wrapper is not None and wrapper[1] >= LEAST_PAGES and wrapper[2] == node.wrapper[2]
+    known = _counterparts(node, wrapper)
     text: list[str] = []
 
     def flush() -> None:
@@ -199,7 +211,7 @@ def _blocks(node: Node, wrapper: list | None, blocks: list[str]) -> None:
             text.append(part)
         elif not part.dropped:
             flush()
-            _blocks(part, known.get(part.label), blocks)
+            _blocks(part, next(known), blocks)
         elif part.tag not in _INLINE:
             flush()
     flush()
@@ -207,10 +219,10 @@ def _blocks(node: Node, wrapper: list | None, blocks: list[str]) -> None:
 
 def _find(node: Node, wrapper: list | None, tags: tuple[str, ...]) -> list[tuple[Node, list | None]]:
     """Outermost kept elements of the given tags, with their wrapper nodes."""
-    found, known = [], {child[0]: child for child in wrapper[3]} if wrapper else {}
+    found, known = [], _counterparts(node, wrapper)
     for part in node.parts:
         if isinstance(part, Node) and not part.dropped:
-            below = known.get(part.label)
+            below = next(known)
             found += [(part, below)] if part.tag in tags else _find(part, below, tags)
     return found
 
@@ -218,6 +230,8 @@ def _find(node: Node, wrapper: list | None, tags: tuple[str, ...]) -> list[tuple
 def main_text(html: str, wrapper: list | None = None) -> str:
     """Content blocks of a page, one per line; without a wrapper by element and class alone."""
     root = parse(html)
+    if wrapper:
+        _wrap(root)
     for tags in (("article",), ("main",)):
         if roots := _find(root, wrapper, tags):
             break

@@ -92,6 +92,18 @@ def test_main_text(spark):
     assert found == {**{i: f"Story {i}" for i in range(8)}, 8: "T8 &c\none 8\ntwo", 9: ""}
 
 
+def test_only_the_constant_one_of_like_runs_is_template(spark):
+    listed = "<h1>T{0}</h1><p>one {0}</p><p>two {0}</p><ul><li>item {0}</ul><p>Thanks for reading.</p>"
+    headed = "<h2>first {0}</h2><p>one {0}</p><h2>second {0}</h2><figure>f {0}</figure><h2>Read on</h2>"
+    short = "<h1>T{0}</h1><p>only {0}</p>"
+    layouts = {"a": [listed] * 6, "b": [headed] * 6, "c": [listed] * 5 + [short]}
+    rows = [(f"{host}{i}", f"http://{host}.example/{i}", page.format(i)) for host, pages in layouts.items() for i, page in enumerate(pages)]
+    found = {row["page_id"]: row["text"] for row in extract_main_text(spark.createDataFrame(rows, "page_id string, url string, html string")).collect()}
+    assert found["a3"] == found["c3"] == "T3\none 3\ntwo 3\nitem 3"
+    assert found["b3"] == "first 3\none 3\nsecond 3\nf 3"
+    assert found["c5"] == "T5\nonly 5"
+
+
 def test_nearest_equals_brute_force(spark):
     x = np.random.default_rng(4).normal(size=(600, 24)).astype(np.float32)
     x[50:60] = x[50]
