@@ -1,7 +1,7 @@
 """License detection by ordered signature rules.
 
 A text's words are lower-cased and joined by single blanks, and rules (regular expressions) are
-matched against that line. Only rules whose keyword occurs in a text are tried on it. Rules are
+matched against that line. Only rules whose keywords occur in a text are tried on it. Rules are
 ordered from specific to general; where detections overlap, one that lies within a detection of
 an earlier rule is dropped, so ``apache license version 2 0`` is not also a mere ``apache
 license``. The phrases in ``BASE_PHRASES`` are always reported, whatever other rules say.
@@ -90,21 +90,25 @@ CREATIVE_COMMONS = {
 }
 CREATIVE_COMMONS_VERSIONS = "1 2 2.5 3 4"
 
-# Ways to state a license, from specific to general; {} is the license's name.
+# Ways to state a license, from specific to general, with keywords of which one must occur; {} is the license's name.
 STATEMENTS = (
-    "spdx license identifier {}(?: only| or later)?",
-    "(?:licensed|released|distributed|published|available|provided|made available) under (?:the )?(?:terms of )?(?:the )?{}(?: licen[sc]e)?",
-    "licen[sc]e (?:is )?(?:the )?{}",
-    "(?:the )?{} licen[sc]e",
+    ("spdx", "spdx license identifier {}(?: only| or later)?"),
+    (
+        "licensed under|released under|distributed under|published under|available under|provided under",
+        "(?:licensed|released|distributed|published|available|provided|made available) under (?:the )?(?:terms of )?(?:the )?{}(?: licen[sc]e)?",
+    ),
+    (" licen", "licen[sc]e (?:is )?(?:the )?{}"),
+    (" licen", "(?:the )?{} licen[sc]e"),
 )
 
 
 class Rule(NamedTuple):
-    """A rule's label, the keywords of which one must occur for it to match, and its pattern over words."""
+    """A rule's label, its pattern over words, and the keywords of which one of its name and one of its statement must occur."""
 
     label: str
-    keywords: tuple[str, ...]
     pattern: re.Pattern[str]
+    name: frozenset[str]
+    statement: frozenset[str]
 
 
 class Detection(NamedTuple):
@@ -116,23 +120,29 @@ class Detection(NamedTuple):
     rule: int
 
 
-def _rule(label: str, keywords: str, words: str) -> Rule:
-    return Rule(label, tuple(keywords.split("|")), re.compile(f"(?<= )(?:{words})(?= )"))
+def _rule(label: str, keywords: str, words: str, statement: str = "") -> Rule:
+    return Rule(label, re.compile(f"(?<= )(?:{words})(?= )"), frozenset(keywords.split("|")), frozenset(statement.split("|")))
 
 
 def _literals(name: str) -> str:
-    """The longest plain word of each alternative of a name, as keywords."""
-    plain = re.sub(r"\(\?:[^|)]*\)\?|.\?", "", name)
-    return "|".join(max(re.findall(r"\w+", part), key=len) for part in re.sub(r"\([^)]*\)", "", plain).split("|"))
+    """The longest word of each alternative of a name, as keywords; what is optional splits words."""
+    return "|".join(max(re.findall(r"\w+", part), key=len) for part in re.sub(r"\(\?:[^|)]*\)\?|.\?", " ", name).split("|"))
+
+
+def _version(version: str) -> str:
+    """A version after a license's name, with or without a blank: ``version 2.0``, ``v2``, ``2``."""
+    return "(?: version)? ?v? ?" + version.replace(".", " ") + ("" if "." in version else "(?: 0)?")
 
 
 _rules: list[Rule] = []
+_keywords: set[str] = set()
 
 
 def rules() -> list[Rule]:
     """All rules, earlier ones taking precedence; made once in each process."""
     if not _rules:
         _rules.extend(_make_rules())
+        _keywords.update(*(rule.name | rule.statement for rule in _rules))
     return _rules
 
 
@@ -141,30 +151,21 @@ def _make_rules() -> list[Rule]:
     for parts, long in reversed(CREATIVE_COMMONS.items()):
         name = f"(?:cc {parts.replace('-', ' ')}|creative commons {long})"
         for version in CREATIVE_COMMONS_VERSIONS.split():
-            number = version.replace(".", " ") + ("" if "." in version else "(?: 0)?")
-            made.append(_rule(f"cc-{parts}-{version}", "cc by|creative commons", f"{name}(?: license)? {number}"))
+            made.append(_rule(f"cc-{parts}-{version}", "cc by|creative commons", f"{name}(?: license)?{_version(version)}"))
         made.append(_rule(f"cc-{parts}", "cc by|creative commons", name))
     made.append(_rule("cc0", "cc0|cc zero|commons zero", "cc0(?: 1 0)?|cc zero|creative commons zero"))
-    for statement in STATEMENTS:
+    for needed, statement in STATEMENTS:
         for label, keyword, name, versions in VERSIONED:
             for version in reversed(versions.split()):
-                number = version.replace(".", " ") + ("" if "." in version else "(?: 0)?")
-                made.append(_rule(f"{label}-{version}", keyword, statement.format(f"{name}(?: version| v)? v?{number}")))
-        made += [_rule(label, _literals(name), statement.format(f"(?:{name})")) for label, name in UNVERSIONED.items()]
+                made.append(_rule(f"{label}-{version}", keyword, statement.format(name + _version(version)), needed))
+        made += [_rule(label, _literals(name), statement.format(f"(?:{name})"), needed) for label, name in UNVERSIONED.items()]
     for label, keyword, name, versions in VERSIONED:
         for version in reversed(versions.split()):
-            number = version.replace(".", " ") + ("" if "." in version else "(?: 0)?")
-            made.append(_rule(f"{label}-{version}", keyword, f"{name}(?: version| v)? v?{number}"))
+            made.append(_rule(f"{label}-{version}", keyword, name + _version(version)))
         made.append(_rule(label, keyword, rf"(?:licensed under|under the|the) {name}(?: license)?"))
     return made
 
 
-# Rules are tried only on texts that hold one of these.
-_GATE = (
-    " licen", "permission", " redistribut", "spdx", " cc ", " cc0", "creative commons", "public domain", "all rights", "proprietary",
-    "gpl", "gfdl", "fdl ", " mpl", " epl", " eupl", " cddl", " osl", " afl", "artistic", " bsl", " busl", " ofl", " lppl", " zpl",
-    " sspl", " odbl", "apache", "unencumbered", "the origin of this", "neither the name",
-)
 _BASE = {phrase: re.compile(f"(?<= ){phrase}(?= )") for phrase in BASE_PHRASES}
 
 
@@ -179,12 +180,11 @@ def scan(text: str) -> tuple[int, list[Detection], list[Detection]]:
     """Number of words, the base phrases' places, and all detections that remain, in text order."""
     words = WORD.findall(text.encode("utf-8", "replace").lower().decode())  # bytes have A to Z lowered only
     line = f" {' '.join(words)} "
-    if not any(keyword in line for keyword in _GATE):
-        return len(words), [], []
-    base = [Detection(BASE_PHRASES[p], *span, -1) for p, pattern in _BASE.items() for span in _spans(line, pattern)]
-    kept = list(base)
-    for number, rule in enumerate(rules()):
-        if any(keyword in line for keyword in rule.keywords):
+    base = [Detection(BASE_PHRASES[p], *span, -1) for p, pattern in _BASE.items() if p in line for span in _spans(line, pattern)]
+    kept, known = list(base), rules()
+    held = {keyword for keyword in _keywords if keyword in line}
+    for number, rule in enumerate(known):
+        if not held.isdisjoint(rule.name) and not held.isdisjoint(rule.statement):
             for first, last in _spans(line, rule.pattern):
                 if not any(x.first <= first and last <= x.last and x.rule >= 0 for x in kept):
                     kept.append(Detection(rule.label, first, last, number))

@@ -3,6 +3,7 @@
 import math
 import os
 import random
+from re import _constants, _parser
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -73,6 +74,42 @@ def test_license_rules(spark):
     assert sorted(row["n_words"] for row in detect_licenses(docs).collect()) == [0, 0, 19]
 
 
+def example(parts, choose):
+    """A text that a parsed regular expression matches."""
+    text = ""
+    for kind, value in parts:
+        if kind is _constants.LITERAL:
+            text += chr(value)
+        elif kind is _constants.IN:
+            text += chr(choose.choice(value)[1]) if value[0][0] is _constants.LITERAL else "x"
+        elif kind is _constants.BRANCH:
+            text += example(choose.choice(value[1]), choose)
+        elif kind is _constants.SUBPATTERN:
+            text += example(value[3], choose)
+        elif kind is _constants.MAX_REPEAT:
+            text += "".join(example(value[2], choose) for _ in range(choose.randint(value[0], min(value[1], value[0] + 2))))
+        else:
+            assert kind is _constants.ASSERT, kind
+    return text
+
+
+def test_keywords_stop_no_license_rule():
+    choose = random.Random(7)
+    for rule in rules():
+        for _ in range(20):
+            text = example(_parser.parse(rule.pattern.pattern), choose)
+            words, _, found = scan(text)
+            assert any(x.first == 0 and x.last == words - 1 for x in found), (rule.label, text)
+
+
+def test_licenses_in_short_forms():
+    texts = {
+        "released under MIT": "mit", "distributed under the BSD": "bsd", "available under ISC": "isc", "beer ware license": "beerware",
+        "GPLv3": "gpl-3", "LGPLv2.1+": "lgpl-2.1", "Apache2": "apache-2", "GPL version 2": "gpl-2", "GPL v 3": "gpl-3",
+    }
+    assert {text: ",".join(x.label for x in scan(f"It is {text}, as ever.")[2]) for text in texts} == texts
+
+
 def test_section_tokens_sum_to_the_document(spark):
     text = "Ein Titel\n\nñandú 漢字 text\nlast   line"
     found = count_sections(text, RANKS, paragraphs)
