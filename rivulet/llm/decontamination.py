@@ -2,7 +2,7 @@
 
 Every benchmark item is compared with document windows of its own length in words. A window
 and an item get a 64-bit SimHash over their words. The fingerprint is cut into four 16-bit
-blocks, and an item is indexed under every block value within three bits of its own, so any
+blocks, and an item is indexed under every block value within four bits of its own, so any
 window within ``RADIUS`` bits in total agrees with the index in some block. What the index
 finds is verified by the exact weighted similarity of five-word shingles.
 
@@ -25,9 +25,9 @@ from rivulet.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-# Fingerprints this many bits apart are always found: four blocks may differ in three bits each,
-# and one of four blocks has at most three of 15 differing bits.
-RADIUS = 15
+# Fingerprints this many bits apart are always found: one of four blocks has at most four of 19
+# differing bits. Of windows just similar enough, fewer than one in a thousand are further apart.
+RADIUS = 19
 
 
 def _words(text: str) -> Column:
@@ -69,9 +69,9 @@ def _numbered(codes: str) -> Column:
 
 
 def _blocks(fingerprint: str, near: bool) -> Column:
-    """(block number, value) pairs of a fingerprint; with ``near`` all values within three bits."""
+    """(block number, value) pairs of a fingerprint; with ``near`` all values within four bits."""
     values = (
-        f"transform(filter(sequence(0L, 65535L), m -> bit_count(m) <= 3), m -> m ^ (shiftrightunsigned({fingerprint}, 16 * b) & 65535L))"
+        f"transform(filter(sequence(0L, 65535L), m -> bit_count(m) <= 4), m -> m ^ (shiftrightunsigned({fingerprint}, 16 * b) & 65535L))"
         if near
         else f"array(shiftrightunsigned({fingerprint}, 16 * b) & 65535L)"
     )
@@ -122,7 +122,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     index = index.select("item_id", "n", "item_print", F.inline(_blocks("item_print", near=True)))
     near = (
         contents.select("content", "n", "print", F.inline(_blocks("print", near=False)))
-        .join(index, ["n", "block", "value"])
+        .join(index.hint("merge"), ["n", "block", "value"])  # thousands of rows an item, too many to broadcast
         .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
         .select("content", "item_id")
         .distinct()

@@ -40,6 +40,17 @@ def test_decontamination_drops_quoted_items_only(spark):
     assert first == {0: 9, 1: 0, 2: 0, 3: 3}
 
 
+def test_decontamination_finds_passages_with_distant_fingerprints(spark):
+    items, docs = [], []
+    for seed in (179, 602, 851):  # with these seeds the fingerprints of item and passage differ in 17 or 18 bits
+        choose = random.Random(seed)
+        item = prose(choose, 59)
+        items.append((seed, item))
+        docs.append((seed, " ".join(item.split()[:53]) + " " + prose(choose, 6)))
+    found = benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((row["item_id"], round(row["similarity"], 3)) for row in found.collect()) == [(179, 0.803), (602, 0.803), (851, 0.803)]
+
+
 def test_one_row_of_near_duplicates_stays(spark):
     choose = random.Random(6)
     text = prose(choose, 200)
