@@ -12,11 +12,11 @@ size is checked (``lookup_join``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import field_at, window_start
-from rivulet.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, lookup_join
+from rivulet.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, fits_broadcast, lookup_join
 from rivulet.operators.words import running_totals
 
 
@@ -62,6 +62,42 @@ def drop_blocked(
     )
 
 
+def blocked_spans(versions: DataFrame) -> DataFrame:
+    """``key, from_time, until_time``: when each key was blocked, from the list's ``versions``.
+
+    A version (``key, blocked, valid_from``) holds until the key's next one; the last has no end
+    (null). Of several with one key and time, one with ``blocked = true`` blocks.
+    """
+    by_time = versions.groupBy("key", "valid_from").agg(
+        F.coalesce(F.bool_or("blocked"), F.lit(False)).alias("blocked")
+    )
+    following = F.lead("valid_from").over(Window.partitionBy("key").orderBy("valid_from"))
+    return by_time.withColumn("until_time", following).where("blocked").select(
+        "key", F.col("valid_from").alias("from_time"), "until_time"
+    )
+
+
+def drop_blocked_as_of(
+    keyed: DataFrame,
+    versions: DataFrame,
+    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    seconds: int = 5,
+    ts_col: str = "arrived_at",
+) -> DataFrame:
+    """Keyed rows whose key was not blocked when their ``seconds`` batch of ``ts_col`` started."""
+    spans = blocked_spans(versions)
+    if fits_broadcast(spans, max_broadcast_rows):
+        spans = F.broadcast(spans)
+    rows = keyed_rows(keyed).withColumn("batch_start", window_start(ts_col, seconds)).alias("row")
+    spans = spans.alias("span")
+    blocked = (
+        (F.col("row.key") == F.col("span.key"))
+        & (F.col("row.batch_start") >= F.col("span.from_time"))
+        & (F.col("span.until_time").isNull() | (F.col("row.batch_start") < F.col("span.until_time")))
+    )
+    return rows.join(spans, blocked, "left_anti").drop("batch_start")
+
+
 def flag_lines(
     keyed: DataFrame,
     blocklist: DataFrame,
@@ -224,3 +260,18 @@ def distinct_keys_from_sketches(sketches: DataFrame, seconds: int = 86400) -> Da
     return sketches.groupBy(window_start("window_start", seconds).alias("window_start")).agg(
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("users")
     )
+
+
+def compare_feeds(socket_lines: DataFrame, kafka_lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """``line, socket_lines, kafka_lines`` for each distinct line that the feeds hold unequally often.
+
+    Both feeds are counted in one aggregate, so a line that makes up much of them costs one row
+    a task. Null lines are left out.
+    """
+    counted = socket_lines.select(line_col, F.lit(1).alias("socket"), F.lit(0).alias("kafka")).unionAll(
+        kafka_lines.select(line_col, F.lit(0), F.lit(1))
+    )
+    totals = counted.where(F.col(line_col).isNotNull()).groupBy(line_col).agg(
+        F.sum("socket").alias("socket_lines"), F.sum("kafka").alias("kafka_lines")
+    )
+    return totals.where("socket_lines <> kafka_lines")

@@ -40,35 +40,41 @@ def file_summary(lines: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_files(lines: DataFrame) -> DataFrame:
-    """``file_name, original`` for each file whose content equals an earlier file's.
+CONTENT = ["n_pairs", "h1", "h2"]
 
-    A file's content is its set of (line_no, line) pairs; rows repeating a (file_name,
-    line_no) are copies. Files are fingerprinted by the size of that set and two independent
-    64-bit XOR hashes over its elements (an order-free set hash); the shuffles that build the
-    fingerprints carry hashes, not text. Files are grouped by fingerprint, and each later file
-    is checked line by line against its group's first file, so the answer is exact even if
-    fingerprints were to collide. No file is collected into one row, and only (copy, original)
-    pairs are formed, never all pairs of a group.
-    """
+
+def content_fingerprints(lines: DataFrame) -> DataFrame:
+    """``file_name, n_pairs, h1, h2``: the size of each file's set of (line_no, line) pairs and two
+    independent 64-bit XOR hashes over it. The shuffles carry hashes, not text."""
     hashed = lines.select(
         "file_name",
         "line_no",
         F.xxhash64("line_no", "line").alias("h1"),
         F.xxhash64(F.lit("content"), "line", "line_no").alias("h2"),
     ).dropDuplicates(LINE_ID)
-    fingerprints = hashed.groupBy("file_name").agg(
+    return hashed.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_pairs"),
         F.bit_xor("h1").alias("h1"),
         F.bit_xor("h2").alias("h2"),
     )
+
+
+def duplicate_files(lines: DataFrame) -> DataFrame:
+    """``file_name, original`` for each file whose content equals an earlier file's.
+
+    A file's content is its set of (line_no, line) pairs; rows repeating a (file_name,
+    line_no) are copies. Files are grouped by fingerprint (``content_fingerprints``), and each
+    later file is checked line by line against its group's first file, so the answer is exact
+    even if fingerprints were to collide. No file is collected into one row, and only (copy,
+    original) pairs are formed, never all pairs of a group.
+    """
+    fingerprints = content_fingerprints(lines)
     arrivals = lines.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
     files = fingerprints.join(arrivals, "file_name")
-    key = ["n_pairs", "h1", "h2"]
-    firsts = files.groupBy(*key).agg(
+    firsts = files.groupBy(*CONTENT).agg(
         F.min(F.struct("arrived_at", "file_name")).getField("file_name").alias("original")
     )
-    candidates = files.join(firsts, key).where(F.col("file_name") != F.col("original"))
+    candidates = files.join(firsts, CONTENT).where(F.col("file_name") != F.col("original"))
 
     # Only lines of copies and their originals move with their text.
     involved = (

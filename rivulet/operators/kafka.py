@@ -42,12 +42,18 @@ def record_key_values(records: DataFrame) -> DataFrame:
 
 def landed_records(records: DataFrame) -> DataFrame:
     """Decoded records, one per offset, with their producer time: the landing table's rows."""
-    return distinct_records(records).select(
+    return decoded(distinct_records(records))
+
+
+def decoded(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``records`` with key and value as text, and the ``keep`` columns."""
+    return records.select(
         *RECORD_ID,
         decode_utf8("key").alias("key"),
         decode_utf8("value").alias("value"),
         "timestamp",
         "timestampType",
+        *keep,
     )
 
 

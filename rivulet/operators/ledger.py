@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rivulet.functions.text import utc_date
 from rivulet.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, lookup_join
 from rivulet.operators.kafka import distinct_records, format_range
 
-RANGE_COLUMNS = ["batch_id", "topic", "partition", "from_offset", "until_offset"]
+SPAN = ["topic", "partition", "from_offset", "until_offset"]
+RANGE_COLUMNS = ["batch_id", *SPAN]
 
 
 def range_lines(ledger: DataFrame) -> DataFrame:
@@ -88,3 +90,55 @@ def ledger_consistency(ledger: DataFrame) -> DataFrame:
         F.max_by("until_offset", "batch_id").alias("last_offset"),
         (F.count_if(broken) == 0).alias("contiguous"),
     )
+
+
+def unbooked_spans(ledger: DataFrame) -> DataFrame:
+    """``topic, partition, span_from, span_until``: offsets below a partition's resume point that no
+    recorded range covers. Repeated and overlapping ranges count once."""
+    in_order = Window.partitionBy("topic", "partition").orderBy("from_offset", "until_offset")
+    reached = F.max("until_offset").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    spans = ledger.withColumn("span_from", F.coalesce(reached, F.lit(0).cast("long")))
+    return spans.where("from_offset > span_from").select(
+        "topic", "partition", "span_from", F.col("from_offset").alias("span_until")
+    )
+
+
+def missed_records(
+    records: DataFrame, ledger: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Stored records that a restart from the ledger would never read, each offset once.
+
+    These are the records in ``unbooked_spans``, and all records of partitions that the ledger
+    lacks, since a restart reads those from the latest offset on. The result has ``span_from``,
+    the start of the span that a record lies in.
+    """
+    part = ["topic", "partition"]
+    absent = records.select(*part).distinct().join(ledger.select(*part).distinct(), part, "left_anti")
+    whole = absent.select(*part, F.lit(0).cast("long").alias("span_from"), F.lit(2**63 - 1).alias("span_until"))
+    spans = unbooked_spans(ledger).unionByName(whole)
+    inside = lookup_join(records, spans, part, "inner", max_broadcast_rows).where(
+        "offset >= span_from and offset < span_until"
+    )
+    return distinct_records(inside.drop("span_until"))
+
+
+def batch_runs(ledger: DataFrame) -> DataFrame:
+    """``batch_id, started_at, completed_at`` of every batch but the first to complete.
+
+    A batch completes when its first ledger row is written, and runs from the completion before
+    it. That completion is looked up within the day, and for a day's first batch among the
+    days' last ones.
+    """
+    completed = ledger.groupBy("batch_id").agg(F.min("written_at").alias("completed_at")).withColumn(
+        "day", utc_date("completed_at")
+    )
+    within_day = Window.partitionBy("day").orderBy("completed_at", "batch_id")
+    days = completed.groupBy("day").agg(F.max("completed_at").alias("last")).select(
+        "day", F.lag("last").over(Window.orderBy("day")).alias("day_before")
+    )
+    return (
+        completed.withColumn("before", F.lag("completed_at").over(within_day))
+        .join(days, "day")
+        .select("batch_id", F.coalesce("before", "day_before").alias("started_at"), "completed_at")
+        .where("started_at is not null")
+    )

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.logs import parse_log_line
 from rivulet.functions.text import window_start
+from rivulet.operators.joins import lookup_join
 
 LOG_FIELDS = ["ts", "thread", "logger", "level", "message"]
 
@@ -130,3 +131,27 @@ def traces_by_logger(entries_with_traces: DataFrame, seconds: int = 3600) -> Dat
         F.count_if(F.col("trace_lines") > 0).alias("entries_with_trace"),
         F.sum("trace_lines").cast("long").alias("trace_lines"),
     )
+
+
+ERROR_LEVELS = ("ERROR", "FATAL")
+
+
+def entries_per_run(entries: DataFrame, runs: DataFrame, bucket_seconds: int = 60) -> DataFrame:
+    """``runs`` (``batch_id, started_at, completed_at``) with the ``entries`` and ``errors`` logged in each.
+
+    A run holds the times after its start up to its completion. Runs are listed under each
+    ``bucket_seconds`` stretch of time that they touch, so an entry meets only the runs of its own
+    stretch instead of all.
+    """
+
+    def bucket(time: str) -> Column:
+        return F.floor(F.unix_micros(time) / (bucket_seconds * 1_000_000))
+
+    listed = runs.select("*", F.explode(F.sequence(bucket("started_at"), bucket("completed_at"))).alias("bucket"))
+    counted = (
+        lookup_join(entries.select("ts", "level", bucket("ts").alias("bucket")), listed, "bucket", "inner")
+        .where("ts > started_at and ts <= completed_at")
+        .groupBy("batch_id")
+        .agg(F.count(F.lit(1)).alias("entries"), F.count_if(F.upper("level").isin(*ERROR_LEVELS)).alias("errors"))
+    )
+    return runs.join(counted, "batch_id", "left").fillna(0, ["entries", "errors"])

@@ -153,3 +153,27 @@ def merge_totals(
         .otherwise(F.col("old_at"))
         .alias(updated_at_col),
     )
+
+
+def trending_words(hourly: DataFrame, k: int = 10, hours: int = 24) -> DataFrame:
+    """The ``k`` words of each hour whose count rose most above their average over ``hours`` before.
+
+    ``hourly`` has ``hour_start, word, counts``. Hours with less history than that are left out.
+    Ranks compare ``hours * counts - day_before``, which is exact; ties go to the smaller word.
+    """
+    numbered = hourly.withColumn("hour", F.floor(F.unix_seconds("hour_start") / 3600))
+    before = Window.partitionBy("word").orderBy("hour").rangeBetween(-hours, -1)
+    first = numbered.agg(F.min("hour")).scalar()
+    excess = F.lit(hours) * F.col("counts") - F.col("day_before")
+    risen = (
+        numbered.withColumn("day_before", F.coalesce(F.sum("counts").over(before), F.lit(0)))
+        .where(F.col("hour") >= first + hours)
+        .withColumn("excess", excess)
+        .where("excess > 0")
+    )
+    order = Window.partitionBy("hour_start").orderBy(F.desc("excess"), "word")
+    return (
+        risen.withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= k)
+        .select("hour_start", "rank", "word", "counts", "day_before", (F.col("excess") / hours).alias("rise"))
+    )

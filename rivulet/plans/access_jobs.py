@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators import access
+from rivulet.operators import access, kafka
 from rivulet.sources.tables import read_table
 
 # DuckDB: the user of each access line, null where Java's split(":")(1) would throw.
@@ -202,3 +202,49 @@ SELECT batch_start, "key",
        CAST(sum(n) OVER (PARTITION BY "key" ORDER BY batch_start) AS BIGINT) AS total
 FROM counted
 """
+
+
+# DuckDB: a user's row starts a session when over 30 minutes lie between it and the row before.
+USER_SESSIONS_SQL = f"""
+WITH {KEYED_CTE},
+steps AS (
+  SELECT "key", arrived_at,
+         coalesce(arrived_at - lag(arrived_at) OVER (PARTITION BY "key" ORDER BY arrived_at) > INTERVAL 30 MINUTE, true) AS starts
+  FROM keyed WHERE "key" IS NOT NULL
+),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE starts)
+            OVER (PARTITION BY "key" ORDER BY arrived_at ROWS UNBOUNDED PRECEDING) AS session
+  FROM steps
+)
+SELECT "key", min(arrived_at) AS session_start, max(arrived_at) AS session_end, CAST(count(*) AS BIGINT) AS lines
+FROM numbered GROUP BY "key", session
+"""
+
+# DuckDB: a row stays unless one of its user's latest versions at the batch's start blocks.
+BLOCKLIST_REFRESH_SQL = f"""
+WITH {KEYED_CTE},
+batches AS (
+  SELECT DISTINCT "key", to_timestamp((epoch_us(arrived_at) // 5000000) * 5) AS batch_start FROM keyed
+),
+latest AS (
+  SELECT b."key", b.batch_start, max(v.valid_from) AS valid_from
+  FROM batches b JOIN blocklist_versions v ON v."key" = b."key" AND v.valid_from <= b.batch_start GROUP BY ALL
+),
+blocked_batches AS (
+  SELECT DISTINCT l."key", l.batch_start FROM latest l
+  JOIN blocklist_versions v ON v."key" = l."key" AND v.valid_from = l.valid_from AND v.blocked
+)
+SELECT arrived_at, line FROM keyed k
+WHERE "key" IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM blocked_batches b
+  WHERE b."key" = k."key" AND b.batch_start = to_timestamp((epoch_us(k.arrived_at) // 5000000) * 5)
+)
+"""
+
+
+def access_feed_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines that the socket feed and the Kafka access topic hold unequally often."""
+    records = kafka.of_topics(read_table(spark, base_dir, "kafka_records"), ["user-access"])
+    kafka_lines = kafka.record_values(kafka.distinct_records(records))
+    return access.compare_feeds(read_table(spark, base_dir, "access_lines"), kafka_lines)

@@ -27,6 +27,7 @@ JOBS: dict[str, Job] = {
     "running_word_changes": stream_jobs.running_word_changes,
     "new_words_per_batch": stream_jobs.new_words_per_batch,
     "word_totals_merge": word_jobs.word_totals_merge,
+    "trending_words": word_jobs.trending_words,
     "all_sources_word_count": word_jobs.all_sources_word_count,
     "word_count_by_source": word_jobs.word_count_by_source,
     "approx_distinct_words_per_hour": word_jobs.approx_distinct_words_per_hour,
@@ -52,6 +53,9 @@ JOBS: dict[str, Job] = {
     "approx_distinct_users_per_day": access_jobs.approx_distinct_users_per_day,
     "user_first_seen": access_jobs.user_first_seen,
     "keyed_state_fold": stream_jobs.keyed_state_fold,
+    "user_sessions": stream_jobs.user_sessions,
+    "blocklist_refresh": stream_jobs.blocklist_refresh,
+    "access_feed_reconciliation": access_jobs.access_feed_reconciliation,
     "partition_writer": stream_jobs.partition_writer,
     # Kafka records and the offset ledger.
     "kafka_values": kafka_jobs.kafka_values,
@@ -73,6 +77,7 @@ JOBS: dict[str, Job] = {
     "offset_range_lines": kafka_jobs.offset_range_lines,
     "ledger_consistency_check": kafka_jobs.ledger_consistency_check,
     "offset_ledger_resume": stream_jobs.offset_ledger_resume,
+    "ledger_gap_backfill": stream_jobs.ledger_gap_backfill,
     # Application logs.
     "log_ingest": stream_jobs.log_ingest,
     "log_quarantine_lines": log_jobs.log_quarantine_lines,
@@ -81,6 +86,7 @@ JOBS: dict[str, Job] = {
     "log_errors_by_logger": log_jobs.log_errors_by_logger,
     "log_parse_failures": log_jobs.log_parse_failures,
     "log_message_word_count": log_jobs.log_message_word_count,
+    "log_errors_by_batch": log_jobs.log_errors_by_batch,
     # Flume events.
     "decode_event_bodies": flume_jobs.decode_event_bodies,
     "flume_push_word_count": stream_jobs.flume_push_word_count,
@@ -90,4 +96,6 @@ JOBS: dict[str, Job] = {
     # Landed files.
     "file_arrival_summary": file_jobs.file_arrival_summary,
     "duplicate_file_detection": file_jobs.duplicate_file_detection,
+    "line_archive": file_jobs.line_archive,
+    "file_search_index": file_jobs.file_search_index,
 }

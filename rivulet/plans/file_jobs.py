@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rivulet.operators import files
+from rivulet.operators import files, search
+from rivulet.operators.archive import LineArchive
+from rivulet.plans.word_jobs import LINE_TOKENS
 from rivulet.sources.tables import read_table
+from rivulet.streaming.checkpoints import new_run_folder
 
 
 def file_arrival_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -46,3 +49,44 @@ ranked AS (
 )
 SELECT file_name, original FROM ranked WHERE rank > 1
 """
+
+
+def line_archive(spark: SparkSession, base_dir: str, archive: str | None = None) -> DataFrame:
+    """All landed lines archived by day of arrival, no file and no content twice.
+
+    Pass the folder of an existing ``archive`` to add what it lacks.
+    """
+    store = LineArchive(archive or new_run_folder(spark, "line_archive"))
+    store.add(read_table(spark, base_dir, "stream_lines"))
+    return store.read(spark)
+
+
+LINE_ARCHIVE_SQL = f"""
+WITH copies AS ({DUPLICATE_FILE_DETECTION_SQL})
+SELECT CAST(to_timestamp(epoch(min(arrived_at) OVER (PARTITION BY file_name))) AT TIME ZONE 'UTC' AS DATE) AS day,
+       file_name, line_no, line
+FROM stream_lines WHERE file_name NOT IN (SELECT file_name FROM copies)
+QUALIFY row_number() OVER (PARTITION BY file_name, line_no) = 1
+"""
+
+
+def file_search_index(spark: SparkSession, base_dir: str, index: str | None = None) -> DataFrame:
+    """Which files hold each word, how often, where first, and how much it marks them.
+
+    The index is stored in the folder ``index``, where ``operators.search.look_up`` finds a word.
+    """
+    path = index or new_run_folder(spark, "file_search_index")
+    search.write_index(search.word_postings(read_table(spark, base_dir, "stream_lines")), path)
+    return search.read_index(spark, path)
+
+
+FILE_SEARCH_INDEX_SQL = f"""
+WITH lines AS (SELECT DISTINCT ON (file_name, line_no) file_name, line_no, line FROM stream_lines),
+words AS (SELECT file_name, line_no, unnest({LINE_TOKENS}) AS word FROM lines),
+postings AS (
+  SELECT word, file_name, count(*) AS counts, min(line_no) AS first_line FROM words WHERE word <> '' GROUP BY ALL
+)
+SELECT word, file_name, CAST(counts AS BIGINT) AS counts, first_line,
+       counts * ln((SELECT count(DISTINCT file_name) FROM stream_lines) / count(*) OVER (PARTITION BY word)) AS score
+FROM postings
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rivulet.operators import logs, words
+from rivulet.operators import ledger, logs, words
 from rivulet.sources.tables import read_table
 
 
@@ -149,3 +149,22 @@ SELECT to_timestamp((epoch_us(ts) // 3600000000) * 3600) AS hour_start, logger,
        CAST(sum(n) AS BIGINT) AS trace_lines
 FROM entries GROUP BY ALL
 """
+
+
+def log_errors_by_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log entries and errors written while each Kafka batch of the offset ledger was processed."""
+    runs = ledger.batch_runs(read_table(spark, base_dir, "offset_ledger"))
+    return logs.entries_per_run(logs.parsed_entries(_log_lines(spark, base_dir)), runs)
+
+
+LOG_ERRORS_BY_BATCH_SQL = f"""
+WITH {PARSED_CTE},
+completed AS (SELECT batch_id, min(written_at) AS completed_at FROM offset_ledger GROUP BY batch_id),
+runs AS (
+  SELECT batch_id, lag(completed_at) OVER (ORDER BY completed_at, batch_id) AS started_at, completed_at FROM completed
+)
+SELECT batch_id, started_at, completed_at, CAST(count(p.ts) AS BIGINT) AS entries,
+       CAST(count(p.ts) FILTER (WHERE upper(p.f.level) IN ('ERROR', 'FATAL')) AS BIGINT) AS errors
+FROM runs LEFT JOIN parsed p ON p.ts > started_at AND p.ts <= completed_at
+WHERE started_at IS NOT NULL GROUP BY ALL
+"""

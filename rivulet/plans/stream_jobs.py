@@ -11,24 +11,26 @@ from __future__ import annotations
 
 import datetime
 import json
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from rivulet.operators import access, kafka, words
+from rivulet.operators.ledger import SPAN, missed_records, pending_records
+from rivulet.operators.sessions import GAP_SECONDS, SESSION
 from rivulet.plans import access_jobs, kafka_jobs, log_jobs, word_jobs
 from rivulet.sources.tables import REPLAY_FILES_PER_TRIGGER, read_table, stream_table
 from rivulet.streaming import handlers
 from rivulet.streaming.checkpoints import new_run_folder
-from rivulet.streaming.offsets import LEDGER_ROW
-from rivulet.streaming.runner import default_state_partitions, run_available, start_micro_batches
+from rivulet.streaming.offsets import LEDGER_ROW, batch_ranges
+from rivulet.streaming.runner import default_state_partitions, finish, run_available, start_micro_batches
 from rivulet.streaming.sinks import (
+    AlternatingSnapshots,
     BatchSink,
     IdempotentTableSink,
     PartitionWriterSink,
-    TableSink,
     fan_out,
     read_if_written,
 )
@@ -51,6 +53,8 @@ BATCH_SQL_WORD_COUNT_SQL = word_jobs.BATCH_SQL_WORD_COUNT_SQL
 DIRECTORY_WORD_COUNT_SQL = word_jobs.DIRECTORY_WORD_COUNT_SQL
 BLOCKLIST_FILTER_SQL = access_jobs.BLOCKLIST_FILTER_SQL
 BLOCKLIST_BROADCAST_FILTER_SQL = access_jobs.BLOCKLIST_BROADCAST_FILTER_SQL
+USER_SESSIONS_SQL = access_jobs.USER_SESSIONS_SQL
+BLOCKLIST_REFRESH_SQL = access_jobs.BLOCKLIST_REFRESH_SQL
 KEYED_STATE_FOLD_SQL = access_jobs.KEYED_STATE_FOLD_SQL
 KAFKA_OFFSET_REPORT_SQL = kafka_jobs.KAFKA_OFFSET_REPORT_SQL
 LOG_INGEST_SQL = log_jobs.LOG_INGEST_SQL
@@ -74,11 +78,15 @@ def _once(run: str, name: str) -> IdempotentTableSink:
     return IdempotentTableSink(f"{run}/{name}", query_id=name)
 
 
-def _rows(sink: IdempotentTableSink, spark: SparkSession, schema: str) -> DataFrame:
-    return sink.read(spark, schema).drop("query_id", "batch_id")
+def _rows(sink: IdempotentTableSink, spark: SparkSession, schema: str, batch_id: int | None = None) -> DataFrame:
+    """What ``sink`` holds, of one batch or all."""
+    rows = sink.read(spark, schema)
+    if batch_id is not None:
+        rows = rows.where(F.col("batch_id") == batch_id)
+    return rows.drop("query_id", "batch_id")
 
 
-def _windowed_counts(sink: TableSink, spark: SparkSession, key: str = "batch_start") -> DataFrame:
+def _windowed_counts(sink: IdempotentTableSink, spark: SparkSession, key: str = "batch_start") -> DataFrame:
     """Per-window counts from a sink of per-micro-batch rows (a window split across
     micro-batches is summed back together)."""
     rows = sink.read(spark, BATCH_COUNTS.replace("batch_start", key))
@@ -111,7 +119,7 @@ def query_word_batches(
 def socket_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word counts per 10-second arrival batch, printing up to 10 rows of each batch."""
     run = new_run_folder(spark, "socket_word_count")
-    sink = TableSink(f"{run}/counts")
+    sink = _once(run, "counts")
     handle = handlers.word_counts_per_batch([sink], seconds=10)
     _replay(spark, stream_table(spark, base_dir, "stream_lines"), handle, run)
     return _windowed_counts(sink, spark)
@@ -124,7 +132,7 @@ def directory_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     when it comes in a later micro-batch.
     """
     run = new_run_folder(spark, "directory_word_count")
-    sink = TableSink(f"{run}/counts")
+    sink = _once(run, "counts")
     handle = handlers.word_counts_per_batch([sink], seconds=5)
     lines = stream_table(spark, base_dir, "stream_lines").dropDuplicates(["file_name", "line_no"])
     _replay(spark, lines, handle, run, stateful_partitions=default_state_partitions(spark))
@@ -138,16 +146,16 @@ def word_count_to_database(spark: SparkSession, base_dir: str) -> DataFrame:
     rows to a database table with caller-supplied credentials.
     """
     run = new_run_folder(spark, "word_count_to_database")
-    wordcount = TableSink(f"{run}/wordcount")
+    wordcount = _once(run, "wordcount")
     handle = handlers.word_counts_per_batch([wordcount], seconds=10, columns=["word", "counts"])
     _replay(spark, stream_table(spark, base_dir, "stream_lines"), handle, run)
-    return wordcount.read(spark, WORD_COUNTS)
+    return _rows(wordcount, spark, WORD_COUNTS)
 
 
 def idempotent_batch_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word counts per 10-second batch written exactly once, even when a batch is replayed."""
     run = new_run_folder(spark, "idempotent_batch_sink")
-    sink = IdempotentTableSink(f"{run}/wordcount", query_id="idempotent_batch_sink")
+    sink = _once(run, "wordcount")
     handle = handlers.word_counts_per_batch([sink], seconds=10)
     _replay(spark, stream_table(spark, base_dir, "stream_lines"), handle, run)
     rows = sink.read(spark, BATCH_COUNTS)
@@ -157,7 +165,7 @@ def idempotent_batch_sink(spark: SparkSession, base_dir: str) -> DataFrame:
 def batch_sql_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each 30-second batch's words as view ``wordcount``, queried with SQL and shown."""
     run = new_run_folder(spark, "batch_sql_word_count")
-    sink = TableSink(f"{run}/result")
+    sink = _once(run, "result")
     handle = handlers.sql_per_batch([sink], seconds=30)
     _replay(spark, stream_table(spark, base_dir, "stream_lines"), handle, run)
     return _windowed_counts(sink, spark)
@@ -184,16 +192,13 @@ def run_running_word_count(
     when ``run`` holds no checkpoint yet.
     """
     totals = running_counts(words.tokens(lines))
-    snapshot = f"{run}/snapshot"
+    snapshots = AlternatingSnapshots(f"{run}/snapshot", WORD_COUNTS)
     run_available(
-        totals, handlers.snapshot_per_batch(snapshot), f"{run}/checkpoint",
+        totals, handlers.snapshot_per_batch(snapshots), f"{run}/checkpoint",
         output_mode="complete",
         stateful_partitions=state_partitions or default_state_partitions(spark),
     )
-    try:
-        return handlers.latest_snapshot(spark, snapshot)
-    except AnalysisException:
-        return spark.createDataFrame([], WORD_COUNTS)
+    return snapshots.latest(spark)
 
 
 def running_word_changes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -356,7 +361,7 @@ def flume_push_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     from rivulet.operators.flume import event_line
 
     run = new_run_folder(spark, "flume_push_word_count")
-    sink = TableSink(f"{run}/counts")
+    sink = _once(run, "counts")
     events = stream_table(spark, base_dir, "flume_events").select(
         "landed_at", event_line().alias("line")
     )
@@ -368,7 +373,7 @@ def flume_push_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
 def kafka_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word counts of the text topic per micro-batch; the result sums the batches."""
     run = new_run_folder(spark, "kafka_word_count")
-    sink = TableSink(f"{run}/counts")
+    sink = _once(run, "counts")
     lines = kafka.record_values(
         kafka.of_topics(stream_table(spark, base_dir, "kafka_records"), [WORD_TOPIC])
     )
@@ -384,8 +389,8 @@ def kafka_word_count_with_ledger(spark: SparkSession, base_dir: str) -> DataFram
     Returns the appended counts summed per word.
     """
     run = new_run_folder(spark, "kafka_word_count_with_ledger")
-    wordcount = TableSink(f"{run}/wordcount")
-    ledger = TableSink(f"{run}/offset_ledger")
+    wordcount = _once(run, "wordcount")
+    ledger = _once(run, "offset_ledger")
     records = kafka.of_topics(
         stream_table(spark, base_dir, "kafka_records"), [WORD_TOPIC]
     )
@@ -399,7 +404,7 @@ def kafka_offset_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Consume all topics, print values, and commit each batch's ranges to the ledger after
     its output; returns the ranges per topic partition over the run."""
     run = new_run_folder(spark, "kafka_offset_report")
-    ledger = TableSink(f"{run}/offset_ledger")
+    ledger = _once(run, "offset_ledger")
     _replay(spark, stream_table(spark, base_dir, "kafka_records"),
             handlers.offsets_after_output(ledger), run)
     ranges = ledger.read(spark, LEDGER_ROW).groupBy("topic", "partition").agg(
@@ -435,12 +440,10 @@ def offset_ledger_resume(spark: SparkSession, base_dir: str) -> DataFrame:
     Kafka source the same resume points become ``startingOffsets``
     (``streaming.offsets.starting_offsets``). Returns the records the resumed run processed.
     """
-    from rivulet.operators.ledger import pending_records
-
     run = new_run_folder(spark, "offset_ledger_resume")
     landing = IdempotentTableSink(f"{run}/records", query_id="offset_ledger_resume",
                                   partition_by=["topic", "partition"])
-    ledger = TableSink(f"{run}/offset_ledger")
+    ledger = _once(run, "offset_ledger")
     records = pending_records(
         stream_table(spark, base_dir, "kafka_records"),
         read_table(spark, base_dir, "offset_ledger"),
@@ -495,27 +498,37 @@ def kafka_log_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return _rows(parsed, spark, record)
 
 
-def spool_word_count(spark: SparkSession, events: DataFrame, run: str) -> DataFrame:
-    """Word counts per spool file, draining a spool of event files one file per batch.
+def drain_spool(events: DataFrame, run: str, attempt: int = 1, after: Sequence[BatchSink] = ()) -> None:
+    """Count the words of a spool of event files under ``run``, one file per batch.
 
     ``events`` is an event-file stream read with ``maxFilesPerTrigger=1`` (see
     ``sources.flume.event_files``) carrying ``spool_file, headers, body``. A file counts as
-    consumed once its batch's counts are written (the checkpoint is the acknowledgement).
-    Returns ``spool_file, word, counts``.
+    consumed once its batch's counts, and what ``after`` does with them, are written (the
+    checkpoint is the acknowledgement). A drain that broke off is restarted with the same ``run``:
+    it replaces the counts of the file it broke off in. ``attempt`` is stored with the counts, so
+    each file shows which attempt acknowledged it.
     """
     from rivulet.operators.flume import event_line
 
-    sink = _once(run, "counts")
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         lines = batch.select("spool_file", event_line().alias("line"))
         counts = words.count_words(words.tokens(lines, keep=["spool_file"]), by=["spool_file"])
-        fan_out(counts, batch_id, [sink, handlers.Preview(10)])
+        fan_out(counts.withColumn("run", F.lit(attempt)), batch_id, [_once(run, "counts"), handlers.Preview(10), *after])
+
+    run_available(events, handle, f"{run}/checkpoint")
 
-    _replay(spark, events, handle, run)
-    return _rows(sink, spark, "spool_file STRING, word STRING, counts BIGINT")
+
+def spool_counts(spark: SparkSession, run: str) -> DataFrame:
+    """``spool_file, word, counts, run`` of the files that ``drain_spool`` has counted under ``run``."""
+    return _rows(_once(run, "counts"), spark, "spool_file STRING, word STRING, counts BIGINT, run INT")
+
+
+def spool_word_count(spark: SparkSession, events: DataFrame, run: str) -> DataFrame:
+    """Drain a spool of event files (see ``drain_spool``); returns ``spool_file, word, counts``."""
+    drain_spool(events, run)
+    return spool_counts(spark, run).drop("run")
 
 
 def log_directory_ingest(spark: SparkSession, directory: str, run: str) -> DataFrame:
@@ -536,3 +549,88 @@ def log_directory_ingest(spark: SparkSession, directory: str, run: str) -> DataF
 
     _replay(spark, directory_lines(spark, directory, with_blocks=True), handle, run)
     return _rows(parsed, spark, LOG_RECORD)
+
+
+def keep_sessions(
+    lines: DataFrame, run: str, gap_seconds: int = GAP_SECONDS, interval_seconds: int | None = 5
+) -> StreamingQuery:
+    """Keep the sessions of the users in a stream of access ``lines`` (``arrived_at, line``).
+
+    Open sessions, ended sessions and the checkpoint are kept under ``run``; started again with
+    the same folder, the job goes on where it stopped. ``sessions_so_far`` reads the result.
+    """
+    handle = handlers.sessions_per_batch(*_session_tables(run), gap_seconds)
+    return start_micro_batches(lines, handle, f"{run}/checkpoint", interval_seconds=interval_seconds)
+
+
+def _session_tables(run: str) -> tuple[IdempotentTableSink, AlternatingSnapshots]:
+    return _once(run, "ended"), AlternatingSnapshots(f"{run}/open", SESSION)
+
+
+def sessions_so_far(spark: SparkSession, run: str, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """``key, session_start, session_end, lines`` of all sessions that ``keep_sessions`` has under ``run``."""
+    return handlers.all_sessions(spark, *_session_tables(run), gap_seconds)
+
+
+def user_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user's access records in sessions that end after 30 minutes without a record."""
+    run = new_run_folder(spark, "user_sessions")
+    finish(keep_sessions(stream_table(spark, base_dir, "access_lines"), run, interval_seconds=None))
+    return sessions_so_far(spark, run)
+
+
+def filter_by_current_blocklist(
+    lines: DataFrame,
+    read_versions: Callable[[SparkSession], DataFrame],
+    run: str,
+    interval_seconds: int | None = 5,
+) -> StreamingQuery:
+    """Drop the records of users who are blocked when their batch starts, while the list changes.
+
+    ``read_versions(spark)`` is called for every batch of ``lines`` (``arrived_at, line``), so a
+    change to the list takes effect without a restart. Under ``run``, kept lines go to
+    ``blocksname`` (``line``) and, with their arrival time, to ``kept``; lines without a user go
+    to ``quarantine``.
+    """
+    handle = handlers.blocklist_per_batch(
+        read_versions, [_once(run, "kept"), _ProjectedSink(_once(run, "blocksname"), ["line"])],
+        _once(run, "quarantine"), drop=access.drop_blocked_as_of,
+    )
+    return start_micro_batches(lines, handle, f"{run}/checkpoint", interval_seconds=interval_seconds)
+
+
+def blocklist_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Access records of users not blocked at the start of their 5-second batch, by the versions
+    of the blocklist."""
+    run = new_run_folder(spark, "blocklist_refresh")
+    lines = stream_table(spark, base_dir, "access_lines", REPLAY_FILES_PER_TRIGGER)
+    finish(filter_by_current_blocklist(
+        lines, lambda s: read_table(s, base_dir, "blocklist_versions"), run, interval_seconds=None
+    ))
+    return _rows(_once(run, "kept"), spark, "arrived_at TIMESTAMP, line STRING")
+
+
+def recover_missed_records(records: DataFrame, ledger_rows: DataFrame, run: str) -> DataFrame:
+    """Write the records that a restart from the ledger would never read, then book their ranges.
+
+    ``ledger_rows`` is the ledger an earlier run left. Recovered records go to ``records`` under
+    ``run`` and their ranges, after them, to ``offset_ledger`` there, which counts as part of the
+    ledger: called again, the job finds nothing more. Returns what this call recovered.
+    """
+    spark = records.sparkSession
+    out, booked = _once(run, "records"), _once(run, "offset_ledger")
+    known = ledger_rows.select("batch_id", *SPAN).unionByName(
+        booked.read(spark, LEDGER_ROW).select("batch_id", *SPAN)
+    )
+    batch = (known.agg(F.max("batch_id")).first()[0] or 0) + 1
+    out.write(kafka.decoded(missed_records(records, known), keep=["span_from"]), batch)
+    recovered = _rows(out, spark, f"{LANDED_RECORD}, span_from BIGINT", batch)
+    booked.write(batch_ranges(recovered, batch, by=["span_from"]), batch)
+    return recovered.select(*kafka.RECORD_ID, "key", "value", "timestamp")
+
+
+def ledger_gap_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Kafka records that the stored offset ledger skips, recovered and booked."""
+    run = new_run_folder(spark, "ledger_gap_backfill")
+    tables = (read_table(spark, base_dir, name) for name in ("kafka_records", "offset_ledger"))
+    return recover_missed_records(*tables, run)

@@ -19,15 +19,12 @@ from rivulet.streaming.checkpoints import new_run_folder
 # Topic carrying text lines.
 WORD_TOPIC = "word-lines"
 
-# DuckDB: the tokens of stream_lines, split like Java's split(" ").
-TOKENS_CTE = """
-tokens AS (
-  SELECT arrived_at,
-         unnest(CASE WHEN line = '' THEN ['']
+# DuckDB: the tokens of a line, split like Java's split(" "), and those of stream_lines.
+LINE_TOKENS = """CASE WHEN line = '' THEN ['']
                      WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
-                     ELSE string_split(rtrim(line, ' '), ' ') END) AS word
-  FROM stream_lines
-)"""
+                     ELSE string_split(rtrim(line, ' '), ' ') END"""
+TOKENS_CTE = f"""
+tokens AS (SELECT arrived_at, unnest({LINE_TOKENS}) AS word FROM stream_lines)"""
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -251,3 +248,28 @@ def approx_heavy_hitter_words(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     toks = words.tokens(_lines(spark, base_dir).select("line"))
     return words.heavy_hitters(toks, HEAVY_HITTER_REPORT_SHARE)
+
+
+def trending_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten words of each hour that rose most above their average over the day before."""
+    hourly = words.batch_word_counts(_lines(spark, base_dir), 3600, batch_col="hour_start")
+    return words.trending_words(hourly)
+
+
+TRENDING_WORDS_SQL = f"""
+WITH {TOKENS_CTE},
+hourly AS (
+  SELECT CAST(epoch_us(arrived_at) // 3600000000 AS BIGINT) AS hour, word, count(*) AS counts FROM tokens GROUP BY ALL
+),
+compared AS (
+  SELECT n.hour, n.word, n.counts, coalesce(sum(b.counts), 0) AS day_before
+  FROM hourly n LEFT JOIN hourly b ON b.word = n.word AND b.hour BETWEEN n.hour - 24 AND n.hour - 1
+  WHERE n.hour >= (SELECT min(epoch_us(arrived_at) // 3600000000) + 24 FROM stream_lines)
+  GROUP BY ALL
+)
+SELECT to_timestamp(hour * 3600) AS hour_start,
+       CAST(row_number() OVER (PARTITION BY hour ORDER BY 24 * counts - day_before DESC, word) AS INT) AS rank,
+       word, CAST(counts AS BIGINT) AS counts, CAST(day_before AS BIGINT) AS day_before,
+       (24 * counts - day_before) / 24.0 AS rise
+FROM compared WHERE 24 * counts > day_before QUALIFY rank <= 10
+"""

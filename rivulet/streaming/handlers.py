@@ -9,7 +9,7 @@ on how the replay was cut as long as a window is not split across micro-batches.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from rivulet.functions.text import window_start
 from rivulet.operators import access, kafka, logs, words
 from rivulet.operators.joins import DEFAULT_MAX_BROADCAST_ROWS
+from rivulet.operators.sessions import GAP_SECONDS, SESSION, join_spans, session_spans, still_open
 from rivulet.streaming.offsets import LEDGER_ROW, batch_ranges, committed_positions
 from rivulet.streaming.runner import BatchHandler
-from rivulet.streaming.sinks import BatchSink, IdempotentTableSink, fan_out, preview
+from rivulet.streaming.sinks import AlternatingSnapshots, BatchSink, IdempotentTableSink, fan_out, preview
 
 
 class Preview:
@@ -66,23 +67,13 @@ def word_counts_of_batch(sinks: Sequence[BatchSink], line_col: str = "line", pre
     return handle
 
 
-def snapshot_per_batch(snapshot_path: str, preview_rows: int = 10) -> BatchHandler:
-    """For complete-mode aggregates: store each trigger's full result as its own snapshot.
-
-    Snapshots are partitions ``batch_id=N`` of the table at ``snapshot_path``; a replayed
-    batch replaces only its own partition, and ``latest_snapshot`` reads the newest one.
-    """
+def snapshot_per_batch(snapshots: AlternatingSnapshots, preview_rows: int = 10) -> BatchHandler:
+    """For complete-mode aggregates: each trigger's full result replaces the snapshot before."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            (
-                batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id")
-                .parquet(snapshot_path)
-            )
+            snapshots.write(batch, batch_id)
             preview(batch, batch_id, preview_rows)
         finally:
             batch.unpersist()
@@ -90,13 +81,6 @@ def snapshot_per_batch(snapshot_path: str, preview_rows: int = 10) -> BatchHandl
     return handle
 
 
-def latest_snapshot(spark: SparkSession, snapshot_path: str) -> DataFrame:
-    """The newest snapshot written by ``snapshot_per_batch`` (without its ``batch_id``)."""
-    snapshots = spark.read.parquet(snapshot_path)
-    newest = snapshots.agg(F.max("batch_id")).scalar()
-    return snapshots.where(F.col("batch_id") == newest).drop("batch_id")
-
-
 # The default query over each batch's ``wordcount`` view.
 DEFAULT_BATCH_SQL = (
     "SELECT batch_start, word, count(*) AS counts FROM wordcount GROUP BY batch_start, word"
@@ -143,11 +127,13 @@ def blocklist_per_batch(
     keep_columns: Sequence[str] = ("arrived_at", "line"),
     strict: bool = False,
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    drop: Callable[[DataFrame, DataFrame, int], DataFrame] = access.drop_blocked,
 ) -> BatchHandler:
     """Drop records of blocked users; kept rows go to ``kept_sinks``, keyless ones to quarantine.
 
     ``read_blocklist(spark)`` is called every batch, so an updated blocklist table is seen
-    by the next batch. In ``strict`` mode a batch with keyless lines fails instead.
+    by the next batch. In ``strict`` mode a batch with keyless lines fails instead. ``drop`` says
+    how keyed rows meet the list (``access.drop_blocked_as_of`` for a list of versions).
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -159,7 +145,7 @@ def blocklist_per_batch(
             if strict:
                 access.check_no_rejects(keyed)
             blocklist = read_blocklist(batch.sparkSession)
-            kept = access.drop_blocked(keyed, blocklist, max_broadcast_rows)
+            kept = drop(keyed, blocklist, max_broadcast_rows)
             fan_out(kept.select(*keep_columns), batch_id, kept_sinks)
             quarantine.write(access.rejected_rows(keyed).drop("key"), batch_id)
         finally:
@@ -316,3 +302,35 @@ def land_records_once(
             candidates.unpersist()
 
     return handle
+
+
+def sessions_per_batch(
+    closed: IdempotentTableSink, opened: AlternatingSnapshots, gap_seconds: int = GAP_SECONDS
+) -> BatchHandler:
+    """Carry each key's open session from batch to batch and write it to ``closed`` once it ended.
+
+    ``opened`` keeps the sessions that later rows may still extend, so it grows with the keys
+    active within one gap and not with the stream. See ``all_sessions`` for reading both.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spans = session_spans(access.key_lines(batch), gap_seconds)
+        carried = opened.before(batch.sparkSession, batch_id)
+        now = join_spans(carried.unionByName(spans), gap_seconds).persist()
+        try:
+            marked = still_open(now, gap_seconds)
+            closed.write(marked.where("not open").drop("open"), batch_id)
+            opened.write(marked.where("open").drop("open"), batch_id)
+        finally:
+            now.unpersist()
+
+    return handle
+
+
+def all_sessions(
+    spark: SparkSession, closed: IdempotentTableSink, opened: AlternatingSnapshots, gap_seconds: int = GAP_SECONDS
+) -> DataFrame:
+    """Ended and open sessions so far. Rows that came after their session had been closed, because
+    a source delivered them out of order, are joined to it here."""
+    ended = closed.read(spark, SESSION).drop("query_id", "batch_id")
+    return join_spans(ended.unionByName(opened.latest(spark)), gap_seconds)

@@ -9,6 +9,7 @@ from the largest recorded ``until_offset`` of each partition.
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ LEDGER_ROW = (
 
 
 def batch_ranges(
-    batch: DataFrame, batch_id: int, committed: DataFrame | None = None
+    batch: DataFrame, batch_id: int, committed: DataFrame | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
     """Ledger rows for one batch: ``batch_id, topic, partition, from_offset, until_offset``,
     the number of distinct new offsets read (``records``) and ``written_at``.
@@ -35,6 +36,7 @@ def batch_ranges(
     ranges are contiguous and never overlap, and a copy of an offset delivered again in a later
     batch is not counted twice. An offset below all that the ledger covers cannot be such a
     copy: the partition was not read in order, and the batch fails instead of losing records.
+    Without it, ``by`` may name columns whose values get ranges of their own.
     """
     if committed is not None:
         unread = F.raise_error(
@@ -48,7 +50,7 @@ def batch_ranges(
             "from_offset", F.coalesce("committed", "from_offset")
         )
     else:
-        ranges = offset_ranges(batch)
+        ranges = offset_ranges(batch, by)
     return ranges.select(
         F.lit(batch_id).cast("long").alias("batch_id"),
         "topic",

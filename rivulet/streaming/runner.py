@@ -97,6 +97,11 @@ def run_available(
         stream, handle, checkpoint, query_name=query_name, output_mode=output_mode,
         stateful_partitions=stateful_partitions,
     )
+    finish(query, timeout_seconds)
+
+
+def finish(query: StreamingQuery, timeout_seconds: float | None = None) -> None:
+    """Wait until ``query`` has processed what there is; errors are raised."""
     try:
         finished = (
             query.awaitTermination(timeout_seconds) if timeout_seconds else query.awaitTermination()

@@ -2,10 +2,8 @@
 
 - ``TableSink`` appends a batch to a Parquet table (at-least-once: a replayed batch appends
   again, as a plain database insert would).
-- ``IdempotentTableSink`` replaces the batch's own partition and then records a
-  ``(query_id, batch_id)`` commit marker; a batch whose marker exists is skipped, and a batch
-  replayed before its marker was written overwrites its earlier rows, so each batch's rows
-  land exactly once.
+- ``IdempotentTableSink`` gives each batch a part of the table of its own; a replayed batch
+  replaces what it wrote before, so each batch's rows land exactly once.
 - ``JdbcSink`` appends through Spark's JDBC writer: values are bound in prepared
   statements, never spliced into SQL, and credentials come from the caller.
 - ``PartitionWriterSink`` hands each non-empty partition's rows to a caller's writer on
@@ -23,6 +21,7 @@ from urllib.parse import quote
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from rivulet.streaming.shipping import ship_package_code
@@ -39,7 +38,9 @@ class BatchSink(Protocol):
     def write(self, batch: DataFrame, batch_id: int) -> None: ...
 
 
-def read_if_written(reader: DataFrameReader, path: str, schema: str, file_format: str = "parquet") -> DataFrame:
+def read_if_written(
+    reader: DataFrameReader, path: str, schema: str | StructType, file_format: str = "parquet"
+) -> DataFrame:
     """The files under ``path`` read with ``schema``; no rows while the path does not exist."""
     try:
         return reader.schema(schema).format(file_format).load(path)
@@ -73,66 +74,76 @@ class TableSink:
         return read_if_written(spark.read, self.path, schema)
 
 
-_MARKER = "query_id STRING, batch_id BIGINT"
+_BATCH = "query_id STRING, batch_id BIGINT"
 
 
 class IdempotentTableSink:
     """Write each batch exactly once into the table at ``path``, even when it is replayed.
 
-    Rows go to partition ``(partition_by..., query_id, batch_id)`` with dynamic partition
-    overwrite, then a marker row is written to the batch's own folder in ``<path>_commits``, so
-    looking a batch up costs the same however many came before. Replays of a committed
-    batch are skipped; a replay of an uncommitted one overwrites its own partitions (a replay
-    reads the same input, so it touches the same ones), so nothing is doubled.
+    A batch's rows are the partition ``(partition_by..., query_id, batch_id)``, which a replay
+    replaces. With ``partition_by`` a replay must touch the same values of these columns, as it
+    does when it reads the same input. Columns of the batch called query_id or batch_id are
+    taken from the sink and the batch number instead.
     """
 
     def __init__(self, path: str, query_id: str, partition_by: Sequence[str] = ()):
-        self.path = path
+        self.path = path.rstrip("/")
         self.query_id = query_id
         self.partition_by = list(partition_by)
-        self.commits = f"{path.rstrip('/')}_commits"
-
-    def committed(self, spark: SparkSession, batch_id: int) -> bool:
-        return not read_if_written(spark.read, self._marker_folder(batch_id), _MARKER).isEmpty()
-
-    def _marker_folder(self, batch_id: int) -> str:
-        return f"{self.commits}/query-{quote(self.query_id, safe='')}-batch-{batch_id}"
-
-    def _markers(self, spark: SparkSession) -> DataFrame:
-        reader = spark.read.option("recursiveFileLookup", "true")
-        return read_if_written(reader, self.commits, _MARKER).distinct()
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if self.committed(spark, batch_id):
+        rows = batch.drop("query_id", "batch_id")
+        if not self.partition_by:
+            folder = f"query_id={quote(self.query_id, safe='')}/batch_id={int(batch_id)}"
+            rows.write.mode("overwrite").parquet(f"{self.path}/{folder}")
             return
-        rows = batch.withColumn("query_id", F.lit(self.query_id)).withColumn(
-            "batch_id", F.lit(batch_id).cast("long")
-        )
-        if self.partition_by:
-            rows = _rebalanced(rows, self.partition_by)
         (
-            rows.write.mode("overwrite")
+            _rebalanced(rows, self.partition_by)
+            .withColumn("query_id", F.lit(self.query_id))
+            .withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*self.partition_by, "query_id", "batch_id")
             .parquet(self.path)
         )
-        marker = spark.createDataFrame([(self.query_id, int(batch_id))], _MARKER).withColumn(
-            "committed_at", F.current_timestamp()
-        )
-        marker.coalesce(1).write.mode("overwrite").parquet(self._marker_folder(batch_id))
 
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
-        """Committed rows only: partitions whose marker exists.
+        """The table's rows with ``query_id`` and ``batch_id``.
 
         With ``schema`` the columns have its types, also where folder names look like another
         type, and a table that was never written has no rows.
         """
-        if schema is not None:
-            rows = read_if_written(spark.read, self.path, f"{schema}, {_MARKER}")
-        else:
-            rows = spark.read.parquet(self.path)
-        return rows.join(self._markers(spark), ["query_id", "batch_id"], "left_semi")
+        if schema is None:
+            return spark.read.parquet(self.path)
+        columns = [f for f in StructType.fromDDL(schema) if f.name not in ("query_id", "batch_id")]
+        return read_if_written(spark.read, self.path, StructType([*columns, *StructType.fromDDL(_BATCH)]))
+
+
+class AlternatingSnapshots:
+    """The latest version of a table that every batch replaces as a whole.
+
+    Two folders take turns, so a batch that fails while it writes leaves the version before it
+    untouched for its replay, and nothing older is kept.
+    """
+
+    def __init__(self, path: str, schema: str):
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        stamped.write.mode("overwrite").parquet(f"{self.path}/{batch_id % 2}")
+
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """What the batch before ``batch_id`` left; no rows before the first."""
+        rows = read_if_written(spark.read, f"{self.path}/{(batch_id - 1) % 2}", f"{self.schema}, batch_id BIGINT")
+        return rows.where(F.col("batch_id") == batch_id - 1).drop("batch_id")
+
+    def latest(self, spark: SparkSession) -> DataFrame:
+        rows = read_if_written(
+            spark.read.option("recursiveFileLookup", "true"), self.path, f"{self.schema}, batch_id BIGINT"
+        )
+        return rows.where(F.col("batch_id") == rows.agg(F.max("batch_id")).scalar()).drop("batch_id")
 
 
 class JdbcSink:

@@ -20,7 +20,7 @@ from tests.conftest import table_set
 
 TABLES = [
     "stream_lines", "access_lines", "kafka_records", "flume_events", "app_log_lines",
-    "offset_ledger", "blocklist", "word_totals",
+    "offset_ledger", "blocklist", "blocklist_versions", "word_totals",
 ]
 
 BATCH_JOBS = [
@@ -64,6 +64,10 @@ BATCH_JOBS = [
     (log_jobs.log_stack_traces, log_jobs.LOG_STACK_TRACES_SQL),
     (access_jobs.blocklist_audit, access_jobs.BLOCKLIST_AUDIT_SQL),
     (kafka_jobs.ledger_consistency_check, kafka_jobs.LEDGER_CONSISTENCY_CHECK_SQL),
+    (word_jobs.trending_words, word_jobs.TRENDING_WORDS_SQL),
+    (file_jobs.file_search_index, file_jobs.FILE_SEARCH_INDEX_SQL),
+    (file_jobs.line_archive, file_jobs.LINE_ARCHIVE_SQL),
+    (log_jobs.log_errors_by_batch, log_jobs.LOG_ERRORS_BY_BATCH_SQL),
 ]
 
 STREAM_JOBS = [
@@ -81,6 +85,8 @@ STREAM_JOBS = [
     (stream_jobs.new_words_per_batch, stream_jobs.NEW_WORDS_PER_BATCH_SQL),
     (stream_jobs.word_count_to_database, stream_jobs.WORD_COUNT_TO_DATABASE_SQL),
     (stream_jobs.partition_writer, stream_jobs.PARTITION_WRITER_SQL),
+    (stream_jobs.user_sessions, stream_jobs.USER_SESSIONS_SQL),
+    (stream_jobs.blocklist_refresh, stream_jobs.BLOCKLIST_REFRESH_SQL),
 ]
 
 
