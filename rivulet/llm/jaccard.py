@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.llm.components import component_labels
@@ -138,16 +138,24 @@ def _set_ids(text: np.ndarray, code: np.ndarray, texts: int) -> np.ndarray:
 def _sets(docs: DataFrame, key: Column, text: str, size: int, bands: Bands | None, wanted: str) -> DataFrame:
     """One row per document: key, set_id, n_shingles, and ``wanted`` as a list of longs.
 
-    ``wanted`` is ``signatures``, ``shingles`` or, for neither, ``nothing``.
+    ``wanted`` is ``signatures``, ``shingles`` or, for neither, ``nothing``. A set's signatures are
+    listed once a task, however many copies the task reads.
     """
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        listed = set()
         for part in parts:
             for chunk in words(part.column(1)):
                 owner, code = distinct_by_text(*shingles(chunk, size))
                 ids = _set_ids(owner, code, chunk.texts)
                 counts = np.bincount(owner, minlength=chunk.texts)
                 if wanted == "signatures":
+                    new = np.zeros(chunk.texts, dtype=bool)
+                    for number, set_id in enumerate(ids.tolist()):
+                        if set_id not in listed:
+                            listed.add(set_id)
+                            new[number] = True
+                    owner, code = owner[new[owner]], code[new[owner]]
                     owner, code = _signatures(owner, code, chunk.texts, bands)
                 elif wanted == "nothing":
                     owner, code = owner[:0], code[:0]
@@ -196,19 +204,17 @@ def near_duplicate_components(
     key = F.col(key) if isinstance(key, str) else key
     bands = Bands(percent)
     rows = stored(_sets(docs, key, text, size, None, "nothing").drop("nothing"), "shingle-sets")
-    published = (
-        _sets(docs, F.xxhash64(text), text, size, bands, "signatures")
-        .select("key", "set_id", F.explode("signatures").alias("signature"))
-    )
-    shared = stored(
-        published.groupBy("signature")
-        .agg(F.min("set_id").alias("pivot"), F.max("set_id").alias("other"))
-        .where("pivot <> other")
-        .select("signature"),
-        "shared-signatures",
+    published = _sets(docs, F.xxhash64(text), text, size, bands, "signatures").select(
+        "key", "set_id", F.explode("signatures").alias("signature")
     )
+    # Signatures are shuffled once; those of a single set fall away where they arrive.
+    alike = Window.partitionBy("signature")
     members = stored(
-        lookup_join(published, shared, "signature", "inner").groupBy("signature", "set_id").agg(F.min("key").alias("key")),
+        published.repartition("signature")
+        .select("*", F.min("set_id").over(alike).alias("low"), F.max("set_id").over(alike).alias("high"))
+        .where("low <> high")
+        .groupBy("signature", "set_id")
+        .agg(F.min("key").alias("key")),
         "signature-members",
     )
     chosen = members.groupBy("set_id").agg(F.min("key").alias("key")).select("key").distinct()
