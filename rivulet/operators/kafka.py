@@ -80,12 +80,12 @@ def hot_keys(records: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Keys (compared as raw bytes) holding at least ``min_share`` of their topic's rows.
 
     Counting per (topic, key) first is a partial aggregate, so a key holding a third of the
-    data is not a hot spot; topic totals come from those counts (null keys included). The
+    data is not a hot spot; topic totals need the topic column alone. The
     totals (one row per topic) are computed, so their size is checked at run time: adaptive
     execution broadcasts them when small and keeps a shuffle join otherwise.
     """
     per_key = records.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records"))
-    totals = per_key.groupBy("topic").agg(F.sum("records").alias("topic_records"))
+    totals = records.groupBy("topic").agg(F.count(F.lit(1)).alias("topic_records"))
     joined = per_key.where(F.col("key").isNotNull()).join(totals, "topic")
     share = F.col("records") / F.col("topic_records")
     return joined.where(share >= F.lit(min_share)).select(

@@ -72,53 +72,37 @@ def stack_traces(lines: DataFrame, bucket_lines: int = 1 << 16) -> DataFrame:
     Returns ``file_name, line_no, ts, logger, level, trace_lines``. A trace line belongs to
     the nearest parsed entry above it in the same file (by line number); trace lines above a
     file's first entry belong to none. Repeated deliveries of a (file_name, line_no) count
-    once. The owner of each line is a prefix maximum over line numbers, computed in two
+    once. The owner of each line is a prefix maximum over entries, computed in two
     levels (inside buckets of ``bucket_lines`` lines, then across buckets) so no task holds
     a whole file.
     """
-    rows = with_parsed(lines.dropDuplicates(["file_name", "line_no"]))
-    rows = rows.select(
+    rows = with_parsed(lines.dropDuplicates(["file_name", "line_no"])).select(
         "file_name",
         "line_no",
-        "parsed",
-        F.when(F.col("parsed").isNotNull(), F.col("line_no")).alias("entry_line"),
+        F.when(
+            F.col("parsed").isNotNull(), F.struct("line_no", "parsed.ts", "parsed.logger", "parsed.level")
+        ).alias("entry"),
         (F.col("parsed").isNull() & F.col("line").rlike(TRACE_LINE_PATTERN)).alias("is_trace"),
         F.floor(F.col("line_no") / F.lit(bucket_lines)).alias("bucket"),
     )
+    in_buckets = Window.partitionBy("file_name").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     before_bucket = (
         rows.groupBy("file_name", "bucket")
-        .agg(F.max("entry_line").alias("bucket_last"))
-        .withColumn(
-            "before_bucket",
-            F.max("bucket_last").over(
-                Window.partitionBy("file_name").orderBy("bucket")
-                .rowsBetween(Window.unboundedPreceding, -1)
-            ),
-        )
-        .drop("bucket_last")
+        .agg(F.max("entry").alias("last"))
+        .select("file_name", "bucket", F.max("last").over(in_buckets).alias("before"))
     )
-    relevant = rows.where(F.col("is_trace") | F.col("entry_line").isNotNull())
-    within = relevant.withColumn(
-        "within_bucket",
-        F.max("entry_line").over(
-            Window.partitionBy("file_name", "bucket").orderBy("line_no")
-            .rowsBetween(Window.unboundedPreceding, -1)
-        ),
-    )
-    traces = (
-        within.where(F.col("is_trace"))
+    so_far = Window.partitionBy("file_name", "bucket").orderBy("line_no")
+    owned = (
+        rows.where("is_trace or entry is not null")
+        .withColumn("within", F.max("entry").over(so_far))
         .join(before_bucket, ["file_name", "bucket"])
-        .select("file_name", F.greatest("within_bucket", "before_bucket").alias("line_no"))
-        .where(F.col("line_no").isNotNull())
-        .groupBy("file_name", "line_no")
-        .agg(F.count(F.lit(1)).alias("trace_lines"))
-    )
-    entries = rows.where(F.col("entry_line").isNotNull()).select(
-        "file_name", "line_no", "parsed.ts", "parsed.logger", "parsed.level"
+        .withColumn("owner", F.coalesce("within", "before"))
     )
-    return entries.join(traces, ["file_name", "line_no"], "left").select(
-        "file_name", "line_no", "ts", "logger", "level",
-        F.coalesce("trace_lines", F.lit(0)).cast("long").alias("trace_lines"),
+    return (
+        owned.where("owner is not null")
+        .groupBy("file_name", "owner")
+        .agg(F.count_if("is_trace").alias("trace_lines"))
+        .select("file_name", "owner.*", "trace_lines")
     )
 
 

@@ -10,6 +10,8 @@ on how the replay was cut as long as a window is not split across micro-batches.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -203,13 +205,10 @@ def counts_with_ledger(
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        batch.persist()
-        try:
-            counts = words.word_counts(kafka.record_values(batch), line_col)
-            fan_out(counts, batch_id, [counts_sink, Preview(preview_rows)])
-            ledger_sink.write(_ledger_rows(batch, batch_id, ledger_sink), batch_id)
-        finally:
-            batch.unpersist()
+        # The offsets are read again: keeping them would mean keeping whole records.
+        counts = words.word_counts(kafka.record_values(batch), line_col)
+        fan_out(counts, batch_id, [counts_sink, Preview(preview_rows)])
+        ledger_sink.write(_ledger_rows(batch, batch_id, ledger_sink), batch_id)
 
     return handle
 
@@ -220,12 +219,8 @@ def offsets_after_output(ledger_sink: BatchSink, preview_rows: int = 10) -> Batc
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        batch.persist()
-        try:
-            preview(kafka.record_values(batch).select("line"), batch_id, preview_rows)
-            ledger_sink.write(_ledger_rows(batch, batch_id, ledger_sink), batch_id)
-        finally:
-            batch.unpersist()
+        preview(kafka.record_values(batch).select("line"), batch_id, preview_rows)
+        ledger_sink.write(_ledger_rows(batch, batch_id, ledger_sink), batch_id)
 
     return handle
 
@@ -240,32 +235,31 @@ def _already_landed(
 ) -> DataFrame | None:
     """Record ids landed by earlier batches within this batch's offset ranges.
 
-    The ranges have one row per topic partition read by the batch (a bounded set). Up to
-    ``LITERAL_SPANS`` of them become literal predicates, so the landing table's (topic,
-    partition) folders are pruned and Parquet min/max statistics skip files outside the
-    offsets; more become a broadcast range join, where dynamic partition pruning still
-    restricts the folders read.
+    The ranges have one row per topic partition read by the batch (a bounded set). With up to
+    ``LITERAL_SPANS`` of them, only the landing folders of these partitions are opened, and literal
+    predicates let Parquet statistics skip files outside the offsets; more become a range join,
+    where dynamic partition pruning still restricts the folders read.
     """
-    landed = sink.read(spark, "topic STRING, partition INT, offset BIGINT")
-    earlier = landed.where(F.col("batch_id") != batch_id).select(*kafka.RECORD_ID)
+    schema = "topic STRING, partition INT, offset BIGINT"
     spans = ranges.limit(LITERAL_SPANS + 1).collect()
     if not spans:
         return None
     if len(spans) > LITERAL_SPANS:
+        earlier = sink.read(spark, schema).where(F.col("batch_id") != batch_id).select(*kafka.RECORD_ID)
         return (
-            earlier.join(F.broadcast(ranges), ["topic", "partition"])
+            earlier.join(ranges, ["topic", "partition"])
             .where(F.col("offset").between(F.col("from_offset"), F.col("until_offset") - 1))
             .select(*kafka.RECORD_ID)
         )
-    in_span = None
-    for span in spans:
-        cond = (
-            (F.col("topic") == span["topic"])
-            & (F.col("partition") == span["partition"])
-            & F.col("offset").between(span["from_offset"], span["until_offset"] - 1)
-        )
-        in_span = cond if in_span is None else in_span | cond
-    return earlier.where(in_span)
+    folders = [f"topic={span['topic']}/partition={span['partition']}" for span in spans]
+    earlier = sink.read(spark, schema, folders).where(F.col("batch_id") != batch_id)
+    in_span = [
+        (F.col("topic") == span["topic"])
+        & (F.col("partition") == span["partition"])
+        & F.col("offset").between(span["from_offset"], span["until_offset"] - 1)
+        for span in spans
+    ]
+    return earlier.where(reduce(or_, in_span)).select(*kafka.RECORD_ID)
 
 
 def land_records_once(

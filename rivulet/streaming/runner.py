@@ -32,24 +32,37 @@ def default_state_partitions(spark) -> int:
         return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+# Keeps state on disk and writes only what a batch changed, so keys that never expire fit.
+ROCKSDB_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 @contextlib.contextmanager
-def state_partitions(spark, partitions: int | None) -> Iterator[None]:
-    """Start a stateful query with ``partitions`` state partitions (None: leave the session's).
+def state_settings(spark, partitions: int | None) -> Iterator[None]:
+    """Start a stateful query with ``partitions`` state partitions on RocksDB (None: not stateful).
 
     A query copies the session's settings when it starts and keeps its number of state
-    partitions in its checkpoint for good, so the setting is changed only while the query
-    starts and restored at once; later restarts use the checkpointed value.
+    partitions and its state store in its checkpoint for good, so the settings are changed only
+    while the query starts and restored at once; later restarts use the checkpointed ones.
     """
     if not partitions:
         yield
         return
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(partitions))
+    wanted = {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_PROVIDER,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    previous = {key: spark.conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def start_micro_batches(
@@ -78,7 +91,7 @@ def start_micro_batches(
         writer = writer.trigger(processingTime=f"{int(interval_seconds)} seconds")
     else:
         writer = writer.trigger(availableNow=True)
-    with state_partitions(stream.sparkSession, stateful_partitions):
+    with state_settings(stream.sparkSession, stateful_partitions):
         return writer.start()
 
 

@@ -107,16 +107,19 @@ class IdempotentTableSink:
             .parquet(self.path)
         )
 
-    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
+    def read(self, spark: SparkSession, schema: str | None = None, folders: Sequence[str] = ()) -> DataFrame:
         """The table's rows with ``query_id`` and ``batch_id``.
 
         With ``schema`` the columns have its types, also where folder names look like another
-        type, and a table that was never written has no rows.
+        type, and a table that was never written has no rows. Then ``folders`` may name the
+        partition folders to open, such as ``topic=a/partition=1``, so that no others are listed.
         """
         if schema is None:
             return spark.read.parquet(self.path)
         columns = [f for f in StructType.fromDDL(schema) if f.name not in ("query_id", "batch_id")]
-        return read_if_written(spark.read, self.path, StructType([*columns, *StructType.fromDDL(_BATCH)]))
+        path = f"{self.path}/{{{','.join(folders)}}}" if folders else self.path
+        reader = spark.read.option("basePath", self.path)
+        return read_if_written(reader, path, StructType([*columns, *StructType.fromDDL(_BATCH)]))
 
 
 class AlternatingSnapshots:

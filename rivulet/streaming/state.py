@@ -3,7 +3,7 @@
 - ``running_counts``: Spark's streaming aggregate. Every batch folds its partial counts
   into the state store (partial aggregate, exchange, state merge); in ``complete`` mode each
   trigger emits a snapshot of every key ever seen, in ``update`` mode only changed keys.
-  Keys never expire, so large vocabularies belong on the RocksDB state store provider.
+  Keys never expire; the stream jobs keep their state on RocksDB.
 - ``running_changes``: the same aggregate for ``update`` mode, emitting only changed keys.
 - ``fold_running_counts``: a caller-style fold per key with ``applyInPandasWithState``;
   it is called only for keys with new rows, and emits one row per (batch window, key) with
@@ -24,9 +24,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from rivulet.functions.text import window_start
 from rivulet.streaming.shipping import ship_package_code
 
-# State store provider for large key sets (keys never expire in running totals).
-ROCKSDB_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def running_counts(words: DataFrame, key: str = "word", value: str = "counts") -> DataFrame:
     """Streaming ``key, counts``: occurrences so far, as 64-bit totals held in the state store."""
