@@ -6,14 +6,32 @@ instead of repeating everything before it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import contextlib
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession
 
 from rivulet.streaming.checkpoints import new_run_folder
 
+# Rows that travel to Python at once: documents are long, so the usual 10,000 take much memory.
+_ROWS_AT_ONCE = 1000
+
+
+@contextlib.contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, str(min(int(usual), _ROWS_AT_ONCE) if int(usual) > 0 else _ROWS_AT_ONCE))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
 
 def stored(table: DataFrame, name: str) -> DataFrame:
     """``table`` written as Parquet to a fresh shared folder and read back from there."""
     spark = table.sparkSession
     folder = new_run_folder(spark, name)
-    table.write.parquet(folder)
+    with _small_batches(spark):
+        table.write.parquet(folder)
     return spark.read.schema(table.schema).parquet(folder)
