@@ -13,25 +13,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rivulet.streaming.checkpoints import new_run_folder
 
-# Rows that travel to Python at once: documents are long, so the usual 10,000 take much memory.
-_ROWS_AT_ONCE = 1000
+# Settings under which an intermediate table is written.
+_WRITING = {
+    # Documents are long, so the usual 10,000 rows at once take Python much memory.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    # Later steps read the table, so its shuffle files can go as soon as it is written.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 @contextlib.contextmanager
-def _small_batches(spark: SparkSession) -> Iterator[None]:
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, str(min(int(usual), _ROWS_AT_ONCE) if int(usual) > 0 else _ROWS_AT_ONCE))
+def _writing(spark: SparkSession) -> Iterator[None]:
+    usual = {key: spark.conf.get(key) for key in _WRITING}
+    for key, value in _WRITING.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(setting, usual)
+        for key, value in usual.items():
+            spark.conf.set(key, value)
 
 
 def stored(table: DataFrame, name: str) -> DataFrame:
     """``table`` written as Parquet to a fresh shared folder and read back from there."""
     spark = table.sparkSession
     folder = new_run_folder(spark, name)
-    with _small_batches(spark):
+    with _writing(spark):
         table.write.parquet(folder)
     return spark.read.schema(table.schema).parquet(folder)
