@@ -17,8 +17,6 @@ from rivulet.streaming.checkpoints import new_run_folder
 _WRITING = {
     # Documents are long, so the usual 10,000 rows at once take Python much memory.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
-    # Later steps read the table, so its shuffle files can go as soon as it is written.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
 
