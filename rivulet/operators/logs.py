@@ -117,9 +117,6 @@ def traces_by_logger(entries_with_traces: DataFrame, seconds: int = 3600) -> Dat
     )
 
 
-ERROR_LEVELS = ("ERROR", "FATAL")
-
-
 def entries_per_run(entries: DataFrame, runs: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     """``runs`` (``batch_id, started_at, completed_at``) with the ``entries`` and ``errors`` logged in each.
 
@@ -136,6 +133,6 @@ def entries_per_run(entries: DataFrame, runs: DataFrame, bucket_seconds: int = 6
         lookup_join(entries.select("ts", "level", bucket("ts").alias("bucket")), listed, "bucket", "inner")
         .where("ts > started_at and ts <= completed_at")
         .groupBy("batch_id")
-        .agg(F.count(F.lit(1)).alias("entries"), F.count_if(F.upper("level").isin(*ERROR_LEVELS)).alias("errors"))
+        .agg(F.count(F.lit(1)).alias("entries"), F.count_if(F.upper("level").isin(ERROR_LEVELS)).alias("errors"))
     )
     return runs.join(counted, "batch_id", "left").fillna(0, ["entries", "errors"])
