@@ -61,23 +61,38 @@ def attribute(offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
 # How a text is cut before byte pairs are merged, as the rank files were made with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# A long run of blanks, which the tokenizer's search would have to step back through.
+_BLANKS = re.compile(r"[^\S\x1c-\x1f]{1000,}")
 
 _loaded: dict[str, tuple] = {}
 
 
-def _tokenizer(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """The tokenizer of a rank file, and the length in bytes of each of its tokens; loaded once."""
+def _tokenizer(path: str) -> tuple[tiktoken.Encoding, tiktoken.Encoding, np.ndarray]:
+    """The tokenizer of a rank file, the same for blanks alone, and the bytes in each token; loaded once."""
     if path not in _loaded:
         _loaded[path] = _load(path)
     return _loaded[path]
 
 
-def _load(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
+def _load(path: str) -> tuple[tiktoken.Encoding, tiktoken.Encoding, np.ndarray]:
     with open(path, "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in file if line.strip())}
     lengths = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
     lengths[list(ranks.values())] = [len(token) for token in ranks]
-    return tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), lengths
+    whole, blanks = (tiktoken.Encoding(path, pat_str=cut, mergeable_ranks=ranks, special_tokens={}) for cut in (PATTERN, r"\s+"))
+    return whole, blanks, lengths
+
+
+def _encode(text: str, path: str) -> list[int]:
+    """Tokens of a text. Long runs of blanks are cut out where ``PATTERN`` cuts them, so tokens stay the same."""
+    whole, blanks, _ = _tokenizer(path)
+    tokens, done = [], 0
+    for run in _BLANKS.finditer(text):
+        end = run.end() - (run.end() < len(text))  # the last blank goes with what follows
+        tokens += whole.encode_ordinary(text[done : run.start()])
+        tokens += blanks.encode_ordinary(text[run.start() : end])
+        done = end
+    return tokens + whole.encode_ordinary(text[done:])
 
 
 def _byte_places(text: str, places: list[int]) -> np.ndarray:
@@ -90,8 +105,8 @@ def _byte_places(text: str, places: list[int]) -> np.ndarray:
 
 def count_sections(text: str, path: str, sections: Sections) -> list[tuple]:
     """(section, first_char, n_chars, n_tokens, document_tokens) for every section of a text."""
-    tokenizer, lengths = _tokenizer(path)
-    ends = np.cumsum(lengths[tokenizer.encode_ordinary(text)])
+    lengths = _tokenizer(path)[-1]
+    ends = np.cumsum(lengths[_encode(text, path)])
     spans = sections(text)
     places = _byte_places(text, [place for _, a, b in spans for place in (a, b)])
     offsets = np.stack((np.concatenate(([0], ends[:-1])), ends), axis=1) if len(ends) else np.zeros((0, 2), dtype=np.int64)
@@ -103,8 +118,8 @@ def count_sections(text: str, path: str, sections: Sections) -> list[tuple]:
 def section_tokens(docs: DataFrame, tokenizer_path: str, sections: Sections = title_and_body) -> DataFrame:
     """(doc_id, section, first_char, n_chars, n_tokens, document_tokens) for every section.
 
-    ``tokenizer_path`` is a file of byte-pair ranks that every worker can read. A null or empty text has one row without a section and with 0 tokens. Repeated rows
-    stay repeated.
+    ``tokenizer_path`` is a file of byte-pair ranks that every worker can read. A null or empty
+    text has one row without a section and with 0 tokens. Repeated rows stay repeated.
     """
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

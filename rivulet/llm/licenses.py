@@ -13,6 +13,7 @@ ways to state a license (``licensed under the ... license``, ``spdx license iden
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -170,24 +171,42 @@ _BASE = {phrase: re.compile(f"(?<= ){phrase}(?= )") for phrase in BASE_PHRASES}
 
 
 def _spans(line: str, pattern: re.Pattern[str]) -> Iterator[tuple[int, int]]:
-    """First and last word number of each match of ``pattern`` in ' word word ... '."""
+    """First and last word number of each match of ``pattern`` in ' word word ... ', in order."""
+    first, counted = -1, 0
     for match in pattern.finditer(line):
-        first = line.count(" ", 0, match.start()) - 1
+        first += line.count(" ", counted, match.start())
+        counted = match.start()
         yield first, first + match.group().count(" ")
 
 
+def _outermost(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans that lie within no other, in order; their ends ascend like their starts."""
+    outer: list[tuple[int, int]] = []
+    for first, last in sorted(spans, key=lambda span: (span[0], -span[1])):
+        if not outer or last > outer[-1][1]:
+            outer.append((first, last))
+    return outer
+
+
+def _within(span: tuple[int, int], outer: list[tuple[int, int]]) -> bool:
+    """Whether one of ``outer`` holds ``span``: of those that begin early enough, the latest reaches furthest."""
+    place = bisect_right(outer, span[0], key=lambda held: held[0])
+    return place > 0 and span[1] <= outer[place - 1][1]
+
+
 def scan(text: str) -> tuple[int, list[Detection], list[Detection]]:
     """Number of words, the base phrases' places, and all detections that remain, in text order."""
     words = WORD.findall(text.encode("utf-8", "replace").lower().decode())  # bytes have A to Z lowered only
     line = f" {' '.join(words)} "
     base = [Detection(BASE_PHRASES[p], *span, -1) for p, pattern in _BASE.items() if p in line for span in _spans(line, pattern)]
-    kept, known = list(base), rules()
+    kept, known, covered = list(base), rules(), []
     held = {keyword for keyword in _keywords if keyword in line}
     for number, rule in enumerate(known):
         if not held.isdisjoint(rule.name) and not held.isdisjoint(rule.statement):
-            for first, last in _spans(line, rule.pattern):
-                if not any(x.first <= first and last <= x.last and x.rule >= 0 for x in kept):
-                    kept.append(Detection(rule.label, first, last, number))
+            # Matches of one rule do not overlap, so only earlier rules can hold them.
+            if found := [span for span in _spans(line, rule.pattern) if not _within(span, covered)]:
+                kept += [Detection(rule.label, *span, number) for span in found]
+                covered = _outermost(covered + found)
     return len(words), sorted(base, key=lambda x: x.first), sorted(kept, key=lambda x: (x.first, x.rule))
 
 

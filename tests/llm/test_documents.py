@@ -8,9 +8,9 @@ from re import _constants, _parser
 import numpy as np
 from pyspark.sql import functions as F
 
-from rivulet.llm.attribution import count_sections, paragraphs, section_tokens
+from rivulet.llm.attribution import _encode, _tokenizer, count_sections, paragraphs, section_tokens
 from rivulet.llm.decontamination import benchmark_matches, drop_contaminated
-from rivulet.llm.licenses import detect_licenses, rules, scan
+from rivulet.llm.licenses import WORD, detect_licenses, rules, scan
 from rivulet.llm.mixing import _invert, mix_sources
 from rivulet.llm.onebit import nearest
 from rivulet.llm.wrappers import extract_main_text, main_text
@@ -121,6 +121,33 @@ def test_licenses_in_short_forms():
     assert {text: ",".join(x.label for x in scan(f"It is {text}, as ever.")[2]) for text in texts} == texts
 
 
+def test_overlapping_licenses_equal_comparing_all_detections():
+    choose = random.Random(8)
+    parts = ["MIT", "license", "licensed under the", "Apache", "version 2", "GPL", "2.0", "or", "CC BY NC", "SA", "4.0", "BSD", "3 clause"]
+    for _ in range(300):
+        text = " ".join(choose.choice(parts) for _ in range(40))
+        line, kept = f" {' '.join(WORD.findall(text.lower()))} ", []
+        for number, rule in enumerate(rules()):
+            for match in rule.pattern.finditer(line):
+                first = line[: match.start()].count(" ") - 1
+                last = first + match.group().count(" ")
+                if not any(a <= first and last <= b for _, a, b, _ in kept):
+                    kept.append((rule.label, first, last, number))
+        assert sorted(kept) == sorted(x for x in scan(text)[2] if x.rule >= 0)
+
+
+def test_a_text_with_very_many_licenses():
+    words, base, found = scan("under the MIT license, GPL 3 " * 100_000)
+    assert (words, len(base), len(found)) == (600_000, 100_000, 300_000)
+
+
+def test_long_runs_of_blanks_keep_their_tokens(spark):
+    for text in ("a" + " " * 5000 + "b", "\n" * 3000, " " * 2000 + "\n x", " x" + "\t" * 1500 + " " * 1500 + "'s 12", "a" + " " * 1000):
+        assert _encode(text, RANKS) == _tokenizer(RANKS)[0].encode_ordinary(text)
+    rows = section_tokens(spark.createDataFrame([(1, "a\n" + " " * 1_000_000 + "b")], "doc_id long, text string"), RANKS).collect()
+    assert [(row["section"], row["n_chars"]) for row in rows] == [("title", 2), ("body", 1_000_001)]
+
+
 def test_section_tokens_sum_to_the_document(spark):
     text = "Ein Titel\n\nñandú 漢字 text\nlast   line"
     found = count_sections(text, RANKS, paragraphs)
