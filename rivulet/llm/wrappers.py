@@ -4,7 +4,8 @@ Pages of one host share a template. Their block trees are aligned with each othe
 tree matching into one wrapper per host, which notes for every node whether its text was the
 same on all pages. Nodes that never vary belong to the template; varying slots are content,
 unless their element or class says that they are navigation, adverts, notices, forms or reader
-comments. Runs of like siblings (the paragraphs of an article) are one repeated node, which
+comments. A heading that never varies is content where varying text follows it ("Introduction").
+If what remains of a page lies largely in its article elements, the rest is dropped. Runs of like siblings (the paragraphs of an article) are one repeated node, which
 keeps a wrapper small whatever the number and length of its pages.
 
 Wrappers are merged within each task first, then per host in two steps, so a host with a third
@@ -17,8 +18,9 @@ import json
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
-from itertools import chain, groupby, repeat
+from itertools import chain, groupby, islice, repeat
 
 import pandas as pd
 import pyarrow as pa
@@ -29,8 +31,13 @@ from rivulet.llm.tables import stored
 from rivulet.operators.joins import lookup_join
 from rivulet.sources.tables import read_table
 
-# Pages on which a text must be the same before it counts as template.
-LEAST_PAGES = 5
+# Pages on which a text must be the same before it counts as template: the fewest that can show it.
+LEAST_PAGES = 2
+# Share of a page's remaining text that its article or main element must hold to be its main text;
+# a teaser beside a story in plain elements holds less.
+LEAST_SHARE = 0.25
+# Elements nested deeper than this are read as siblings, in page order, as browsers do.
+_DEEPEST = 150
 _MERGE_GROUPS = 256
 
 _HIDDEN = {"script", "style", "noscript", "template", "title", "svg", "iframe", "object", "canvas", "textarea", "select", "button"}
@@ -40,30 +47,53 @@ _INLINE = set(
 )
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _CLOSED_BY_SIBLING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
-_BOILERPLATE = re.compile(
-    r"(?<![a-z])(ads?|advert\w*|banners?|sponsor\w*|promo\w*|cookies?|consent|notices?|popup|modal|newsletter|subscribe|"
-    r"nav\w*|menus?|breadcrumbs?|sidebars?|widgets?|related|share|sharing|social|footer|comments?|respond|replies|"
-    r"pagination|pager|toolbar|login|search)(?![a-z])"
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+
+# Words of class names that mark an element as no part of the article.
+_ASIDE_WORDS = set(
+    "ad ads advert adverts advertisement advertisements advertising banner banners sponsor sponsored sponsors promo promos promotion "
+    "cookie cookies consent notice notices popup modal newsletter subscribe nav navbar navigation menu menus breadcrumb breadcrumbs "
+    "sidebar sidebars widget widgets related share sharing social footer comment comments respond replies pagination pager toolbar "
+    "login search complementary contentinfo".split()
 )
-_PAGE_HEAD = re.compile(r"(?<![a-z])(header|masthead|topbar)(?![a-z])")
+# The same for elements above the article; within it they hold its title.
+_PAGE_HEAD_WORDS = {"header", "masthead", "topbar"}
+# Words that may stand beside them: "site-footer" is a footer, but "market-share" shares nothing.
+_PLACE_WORDS = set(
+    "site page main global top bottom left right side upper lower box container wrapper wrap list area block section bar inner outer "
+    "item items slot unit group row primary secondary posts articles links link buttons button form signup message text thread".split()
+)
+_NAME_PARTS = re.compile(r"[-_]+|(?<=[a-z])(?=[A-Z])|(?<=[^\W\d])(?=\d)")
+_DIGIT = re.compile(r"\d")
 _SPACE = re.compile(r"\s+")
 
 
+@lru_cache(maxsize=10_000)
+def _names(name: str) -> tuple[bool, bool]:
+    """Whether a class name as a whole means something aside from the article, and whether a page's head."""
+    telling = {part.lower() for part in _NAME_PARTS.split(name) if part and not part.isdigit()} - _PLACE_WORDS
+    return bool(telling) and telling <= _ASIDE_WORDS, bool(telling) and telling <= _PAGE_HEAD_WORDS
+
+
 class Node:
-    """A block element: its label (tag and class), its texts and child nodes in page order, and its page's wrapper of it."""
+    """A block element: its label (tag and class), its texts and child nodes in page order, and its page's wrapper of it.
 
-    __slots__ = ("tag", "label", "dropped", "parts", "wrapper")
+    ``within`` says that it is an article or main element or lies in one.
+    """
+
+    __slots__ = ("tag", "label", "dropped", "within", "parts", "wrapper")
 
-    def __init__(self, tag: str, label: str, dropped: bool):
-        self.tag, self.label, self.dropped, self.parts, self.wrapper = tag, label, dropped, [], None
+    def __init__(self, tag: str, label: str, dropped: bool, within: bool):
+        self.tag, self.label, self.dropped, self.within, self.parts, self.wrapper = tag, label, dropped, within, [], None
 
 
 class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.root = Node("html", "html", False)
+        self.root = Node("html", "html", False, False)
         self.stack = [self.root]
         self.hidden: list[str] = []
+        self.deep: Node | None = None  # takes the text of the element at hand, if that is too deep
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _HIDDEN:
@@ -71,46 +101,67 @@ class _TreeBuilder(HTMLParser):
         if self.hidden:
             return
         if tag in _VOID:
-            self.stack[-1].parts.append(" ")
-            return
-        named = {name: value or "" for name, value in attrs}
-        names = f"{named.get('class', '')} {named.get('id', '')} {named.get('role', '')}".lower()
-        dropped = "hidden" in named or bool(names.strip() and _BOILERPLATE.search(names))
-        if tag in _INLINE and not dropped:
+            self.handle_data(" ")
             return
         if tag in ("html", "body"):
             return
+        named = {name: value or "" for name, value in attrs}
+        classes = named.get("class", "").split()
+        # A heading's id repeats its text.
+        names = [*classes, named.get("role", ""), "" if tag in _HEADINGS else named.get("id", "")]
+        marks = [_names(name) for name in names if name]
+        dropped = "hidden" in named or any(aside for aside, _ in marks)
+        # Inline elements are followed only below a dropped one, to find its end.
+        if tag in _INLINE and not dropped and not self.stack[-1].dropped:
+            return
         if tag not in _INLINE:
             self._close_paragraph(tag)
-        within = any(node.tag in ("article", "main") for node in self.stack)
-        heads_page = not within and (tag == "header" or bool(_PAGE_HEAD.search(names)))
-        dropped = tag not in ("article", "main", "body") and (dropped or tag in _ASIDE or heads_page)
-        node = Node(tag, f"{tag}.{named.get('class', '')}", dropped)
-        self.stack[-1].parts.append(node)
+        parent = self.stack[-1]
+        heads_page = not parent.within and (tag == "header" or any(head for _, head in marks))
+        dropped = tag != "main" and (dropped or tag in _ASIDE or heads_page)
+        # Names with digits differ from page to page ("post-123").
+        label = f"{tag}.{' '.join(name for name in classes if not _DIGIT.search(name))}"
+        node = Node(tag, label, dropped or parent.dropped, parent.within or tag in ("article", "main"))
+        if len(self.stack) < _DEEPEST:
+            parent.parts.append(node)
         self.stack.append(node)
+        self.deep = None
 
     def _close_paragraph(self, tag: str) -> None:
         for depth in range(len(self.stack) - 1, 0, -1):
             open_tag = self.stack[depth].tag
             if open_tag == "p" or (open_tag == tag and tag in _CLOSED_BY_SIBLING):
-                del self.stack[depth:]
+                self._close(depth)
                 return
             if open_tag not in _INLINE:
                 return
 
+    def _close(self, depth: int) -> None:
+        del self.stack[depth:]
+        self.deep = None
+
     def handle_endtag(self, tag: str) -> None:
         if self.hidden:
             if tag in self.hidden:
                 del self.hidden[self.hidden.index(tag) :]
             return
+        if tag in _INLINE and not self.stack[-1].dropped:
+            return
         for depth in range(len(self.stack) - 1, 0, -1):
             if self.stack[depth].tag == tag:
-                del self.stack[depth:]
+                self._close(depth)
                 return
 
     def handle_data(self, data: str) -> None:
-        if not self.hidden:
-            self.stack[-1].parts.append(data)
+        if self.hidden:
+            return
+        node = self.stack[-1]
+        if len(self.stack) > _DEEPEST:
+            if not self.deep:
+                self.deep = Node(node.tag, node.label, node.dropped, node.within)
+                self.stack[_DEEPEST - 1].parts.append(self.deep)
+            node = self.deep
+        node.parts.append(data)
 
 
 def parse(html: str) -> Node:
@@ -194,10 +245,17 @@ def _counterparts(node: Node, wrapper: list | None) -> Iterator[list | None]:
     return chain.from_iterable(map(repeat, known, runs))
 
 
-def _blocks(node: Node, wrapper: list | None, blocks: list[str]) -> None:
-    """Append the content blocks below ``node`` in page order."""
-    constant = wrapper is not None and wrapper[1] >= LEAST_PAGES and wrapper[2] == node.wrapper[2]
-    known = _counterparts(node, wrapper)
+def _is_template(node: Node, wrapper: list | None) -> bool:
+    """Whether the node's own text is the same on all pages."""
+    return wrapper is not None and wrapper[1] >= LEAST_PAGES and wrapper[2] == node.wrapper[2]
+
+
+def _blocks(node: Node, wrapper: list | None, blocks: list[str], kept: bool = False) -> None:
+    """Append the content blocks below ``node`` in page order; its own text counts as content if ``kept``."""
+    constant = not kept and _is_template(node, wrapper)
+    below = [part for part in node.parts if isinstance(part, Node) and not part.dropped]
+    known = list(islice(_counterparts(node, wrapper), len(below)))
+    following = zip([*below[1:], None], [*known[1:], None], strict=True)
     text: list[str] = []
 
     def flush() -> None:
@@ -206,24 +264,34 @@ def _blocks(node: Node, wrapper: list | None, blocks: list[str]) -> None:
             blocks.append(block)
         text.clear()
 
+    children = zip(known, following, strict=False)
     for part in node.parts:
         if isinstance(part, str):
             text.append(part)
         elif not part.dropped:
             flush()
-            _blocks(part, next(known), blocks)
+            its, (after, wrapped) = next(children)
+            heads = part.tag in _HEADINGS and after is not None and after.tag not in _HEADINGS
+            _blocks(part, its, blocks, heads and wrapped is not None and _varies(wrapped))
         elif part.tag not in _INLINE:
             flush()
     flush()
 
 
-def _find(node: Node, wrapper: list | None, tags: tuple[str, ...]) -> list[tuple[Node, list | None]]:
-    """Outermost kept elements of the given tags, with their wrapper nodes."""
+def _text(node: Node, wrapper: list | None) -> str:
+    """Content blocks below ``node``, one per line; all of them where nothing below it ever varies."""
+    blocks: list[str] = []
+    _blocks(node, wrapper if wrapper and _varies(wrapper) else None, blocks)
+    return "\n".join(blocks)
+
+
+def _find(node: Node, wrapper: list | None, tag: str) -> list[tuple[Node, list | None]]:
+    """Outermost kept elements of a tag, with their wrapper nodes."""
     found, known = [], _counterparts(node, wrapper)
     for part in node.parts:
         if isinstance(part, Node) and not part.dropped:
             below = next(known)
-            found += [(part, below)] if part.tag in tags else _find(part, below, tags)
+            found += [(part, below)] if part.tag == tag else _find(part, below, tag)
     return found
 
 
@@ -232,15 +300,22 @@ def main_text(html: str, wrapper: list | None = None) -> str:
     root = parse(html)
     if wrapper:
         _wrap(root)
-    for tags in (("article",), ("main",)):
-        if roots := _find(root, wrapper, tags):
-            break
-    else:
-        roots = [(root, wrapper)]
-    blocks: list[str] = []
-    for node, known in roots:
-        _blocks(node, known if known and _varies(known) else None, blocks)
-    return "\n".join(blocks)
+    if articles := _find(root, wrapper, "article"):
+        found = [(node.label, _text(node, known)) for node, known in articles]
+        # Of different kinds of articles, such as posts and teasers, the kind of the longest one.
+        kind, _ = max(found, key=lambda article: len(article[1]))
+        text = "\n".join(text for label, text in found if text and label == kind)
+        if _is_large(text, html, root, wrapper):
+            return text
+        for node, _ in articles:
+            node.parts.clear()
+    text = "\n".join(filter(None, (_text(node, known) for node, known in _find(root, wrapper, "main"))))
+    return text if text and _is_large(text, html, root, wrapper) else _text(root, wrapper)
+
+
+def _is_large(text: str, html: str, root: Node, wrapper: list | None) -> bool:
+    """Whether ``text`` is at least ``LEAST_SHARE`` of the page's; no page has more text than markup."""
+    return len(text) >= LEAST_SHARE * len(html) or len(text) >= LEAST_SHARE * len(_text(root, wrapper))
 
 
 def host_wrappers(pages: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from rivulet.llm.decontamination import benchmark_matches, drop_contaminated
 from rivulet.llm.licenses import WORD, detect_licenses, rules, scan
 from rivulet.llm.mixing import _invert, mix_sources
 from rivulet.llm.onebit import nearest
-from rivulet.llm.wrappers import extract_main_text, main_text
+from rivulet.llm.wrappers import _wrap, extract_main_text, main_text, parse
 from rivulet.llm.jaccard import drop_near_duplicates
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -179,6 +179,39 @@ def test_only_the_constant_one_of_like_runs_is_template(spark):
     assert found["c5"] == "T5\nonly 5"
 
 
+def test_only_whole_class_names_drop_elements():
+    named = "<article><h1>T</h1><div class='market-share'>a</div><p class='notice-of-award'>b</p><h2 id='related-work'>c</h2></article>"
+    assert main_text(named) == "T\na\nb\nc"
+    aside = "<div class='site-footer'>f</div><div class='adSlot3'>a</div><div id='cookie_notice'>n</div><div role='navigation'>m</div><p>text</p>"
+    assert main_text(aside) == "text"
+    assert main_text("<article><p>story</p></article><article class='comment'>me too</article>") == "story"
+    assert main_text("<p>a <span class='ad'>x <span>y</span> z</span>b</p><span class='ad'><div><i>x</i> y<p>z</div></span><p>c</p>") == "a b\nc"
+
+
+def test_the_longest_region_is_the_main_text():
+    story = "<div class='story'><p>" + "long story " * 30 + "</p></div>"
+    assert main_text(story + "<article class='teaser'>Read this too</article>") == ("long story " * 30).strip()
+    posts = "<article class='post post-1'>one one</article><article class='teaser'>two</article><article class='post post-2'>three</article>"
+    assert main_text(posts) == "one one\nthree"
+
+
+def test_deeply_nested_pages_keep_their_text_in_order():
+    depth = 20_000
+    page = "".join(f"<div>{n} <b>x</b>" for n in range(depth)) + "".join(f"</div>after {n}" for n in range(3)) + "</div>" * depth
+    lines = main_text(page, _wrap(parse(page))).split("\n")
+    assert lines == [*(f"{n} x" for n in range(depth)), "after 0", "after 1", "after 2"]
+
+
+def test_wrapper_finds_the_template_without_telling_names(spark):
+    page = (
+        "<div class=a><h2>The Daily Shop</h2><p>Open from nine to five</p></div><div class='b post-{0}'><h1>Title {0}</h1>"
+        "<h2>Introduction</h2><p>Story {0}</p></div><div class=c>All prices in crowns</div>"
+    )
+    rows = [(i, f"http://{host}.example/{i}", page.format(i)) for i, host in enumerate("aaaaaabb")]
+    found = {row["page_id"]: row["text"] for row in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Title {i}\nIntroduction\nStory {i}" for i in range(8)}
+
+
 def test_nearest_equals_brute_force(spark):
     x = np.random.default_rng(4).normal(size=(600, 24)).astype(np.float32)
     x[50:60] = x[50]
