@@ -16,8 +16,9 @@ compared. How many segments a set needs follows from its size:
 
 Rows with equal sets form one class before the join. Within a signature's group, sets are
 compared with one member of the group first; what that links needs no further comparison,
-and only pairs still in different components are compared one by one, unless bitmaps of the
-parity of their elements already differ in too many places. All comparisons are exact on the
+and only pairs still in different components are compared one by one. Before two sets are
+brought together, bitmaps of the parity of their elements rule out most pairs: each place where
+they differ stands for an element that the sets do not share. All comparisons are exact on the
 sets of 64-bit shingle hashes.
 """
 
@@ -41,7 +42,7 @@ from rivulet.sources.tables import read_table
 _LARGEST_SET = 10**12
 # Orders of sets by which the first member of a signature's group is chosen.
 _PIVOT_ORDERS = 4
-# 64-bit words of the parity bitmap that rules out dissimilar pairs before they are compared.
+# 64-bit words of the smallest parity bitmap; those of larger sets have two to four bits an element.
 _PARITY_WORDS = 8
 
 
@@ -135,10 +136,25 @@ def _set_ids(text: np.ndarray, code: np.ndarray, texts: int) -> np.ndarray:
     return total.view(np.int64)
 
 
+def _bitmaps(text: np.ndarray, code: np.ndarray, texts: int) -> pa.Array:
+    """For each set, which of its cells hold an odd number of its elements, as a list of 64-bit words.
+
+    The number of words is a power of two that grows with the set. Elements are dealt into cells
+    such that a bitmap's halves, combined by exclusive or, are the bitmap of half the length.
+    """
+    size = np.bincount(text, minlength=texts)
+    length = np.maximum(_PARITY_WORDS, 2 ** np.ceil(np.log2(np.maximum(size, 1) / 32)).astype(np.int64).clip(0))
+    begin = np.cumsum(length) - length
+    cell = (code >> np.uint64(7)).astype(np.int64) & (64 * length[text] - 1)
+    odd = np.bincount(64 * begin[text] + cell, minlength=64 * int(length.sum())) & 1
+    bits = np.packbits(odd.astype(np.uint8), bitorder="little").view(np.uint64)
+    return lists(bits, np.repeat(np.arange(texts), length), texts)
+
+
 def _sets(docs: DataFrame, key: Column, text: str, size: int, bands: Bands | None, wanted: str) -> DataFrame:
     """One row per document: key, set_id, n_shingles, and ``wanted`` as a list of longs.
 
-    ``wanted`` is ``signatures``, ``shingles`` or, for neither, ``nothing``. A set's signatures are
+    ``wanted`` is ``signatures``, ``shingles`` (then with their ``bitmap``) or, for neither, ``nothing``. A set's signatures are
     listed once a task, however many copies the task reads.
     """
 
@@ -159,29 +175,53 @@ def _sets(docs: DataFrame, key: Column, text: str, size: int, bands: Bands | Non
                     owner, code = _signatures(owner, code, chunk.texts, bands)
                 elif wanted == "nothing":
                     owner, code = owner[:0], code[:0]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0).slice(chunk.first, chunk.texts), pa.array(ids), pa.array(counts), lists(code, owner, chunk.texts)],
-                    names=["key", "set_id", "n_shingles", wanted],
-                )
+                columns = [part.column(0).slice(chunk.first, chunk.texts), pa.array(ids), pa.array(counts), lists(code, owner, chunk.texts)]
+                names = ["key", "set_id", "n_shingles", wanted]
+                if wanted == "shingles":
+                    columns.append(_bitmaps(owner, code, chunk.texts))
+                    names.append("bitmap")
+                yield pa.RecordBatch.from_arrays(columns, names=names)
 
     rows = docs.select(key.alias("key"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
-    return rows.mapInArrow(batches, f"key {kind}, set_id long, n_shingles long, {wanted} array<long>")
+    bitmap = ", bitmap array<long>" if wanted == "shingles" else ""
+    return rows.mapInArrow(batches, f"key {kind}, set_id long, n_shingles long, {wanted} array<long>{bitmap}")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of set ids whose sets are similar enough."""
-    left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right"))
-    smaller, larger = F.least(F.size("left"), F.size("right")), F.greatest(F.size("left"), F.size("right"))
-    common = F.size(F.array_intersect("left", "right"))
-    return (
-        pairs.join(left, "a")
-        .join(right, "b")
-        .where(smaller * 100 >= larger * percent)
-        .where(common * 100 >= (F.size("left") + F.size("right") - common) * percent)
+    """The pairs (a, b) of set ids whose sets are similar enough.
+
+    Sizes and bitmaps decide first, so that few sets travel that are not similar.
+    """
+
+    def beside(found: DataFrame, name: str, *columns: str) -> DataFrame:
+        return found.join(sets.select(F.col("set_id").alias(name), *(F.col(x).alias(f"{x}_{name}") for x in columns)), name)
+
+    total = F.col("n_shingles_a") + F.col("n_shingles_b")
+    near = F.least("n_shingles_a", "n_shingles_b") * 100 >= F.greatest("n_shingles_a", "n_shingles_b") * percent
+    likely = (
+        beside(beside(pairs, "a", "n_shingles", "bitmap"), "b", "n_shingles", "bitmap")
+        .where(near)
+        .where(_bitmap_differences("bitmap_a", "bitmap_b") * (100 + percent) <= total * (100 - percent))
         .select("a", "b")
     )
+    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    compared = beside(beside(stored(likely, "likely-pairs"), "a", "n_shingles", "shingles"), "b", "n_shingles", "shingles")
+    return compared.where(common * 100 >= (total - common) * percent).select("a", "b")
+
+
+def _bitmap_differences(one: str, other: str) -> Column:
+    """A lower bound of the elements two sets do not share; 0 where one bitmap is over twice as long."""
+
+    def both(left: Column, right: Column) -> Column:
+        return F.zip_with(left, right, lambda x, y: x.bitwiseXOR(y))
+
+    def fitted(bits: str, to: str) -> Column:
+        half = (F.size(bits) / 2).cast("int")
+        return F.when(F.size(bits) > F.size(to), both(F.slice(bits, 1, half), F.slice(bits, half + 1, half))).otherwise(F.col(bits))
+
+    different = F.aggregate(both(fitted(one, other), fitted(other, one)), F.lit(0), lambda count, word: count + F.bit_count(word))
+    return F.coalesce(different, F.lit(0))
 
 
 def near_duplicate_components(
@@ -222,7 +262,7 @@ def near_duplicate_components(
     sets = stored(
         _sets(lookup_join(texts, stored(chosen, "compared-texts"), "key", "left_semi"), F.col("key"), "text", size, None, "shingles")
         .groupBy("set_id")
-        .agg(F.first("shingles").alias("shingles")),
+        .agg(*(F.first(name).alias(name) for name in ("n_shingles", "shingles", "bitmap"))),
         "compared-sets",
     )
     labels = _linked(members.drop("key"), sets, percent)
@@ -246,7 +286,7 @@ def _linked(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     split = placed.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high"))
     placed = stored(
         placed.join(split.where("low <> high").select("signature"), "signature").join(
-            sets.select("set_id", F.size("shingles").alias("size"), _parities().alias("parity")), "set_id"
+            sets.select("set_id", F.col("n_shingles").alias("size"), _parities().alias("parity")), "set_id"
         ),
         "open-members",
     )
@@ -262,15 +302,11 @@ def _linked(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _parities() -> Column:
-    """For each of ``_PARITY_WORDS`` * 64 cells that elements are dealt into, whether it holds an odd number."""
+    """A set's bitmap, folded to ``_PARITY_WORDS`` words."""
 
     def word(number: int) -> Column:
-        def flip(bits: Column, element: Column) -> Column:
-            cell = F.pmod(F.shiftrightunsigned(element, 7), F.lit(64 * _PARITY_WORDS)).cast("int")
-            here = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(cell, F.lit(64)))
-            return F.when(F.floor(cell / 64) == number, bits.bitwiseXOR(here)).otherwise(bits)
-
-        return F.aggregate("shingles", F.lit(0).cast("long"), flip).alias(f"w{number}")
+        folded = F.filter("bitmap", lambda _, place: place % _PARITY_WORDS == number)
+        return F.aggregate(folded, F.lit(0).cast("long"), lambda bits, x: bits.bitwiseXOR(x)).alias(f"w{number}")
 
     return F.struct(*(word(number) for number in range(_PARITY_WORDS)))
 

@@ -69,5 +69,12 @@ def test_five_word_shingles_at_eighty_percent(spark):
     check(spark, made_up_rows(2), 5, 80)
 
 
+def test_low_similarity_of_sets_of_unequal_sizes(spark):
+    words = [f"v{i}" for i in range(3000)]  # sizes whose bitmaps differ in length by up to eight times
+    texts = [" ".join(words[:n]) for n in (200, 900, 1100, 2100, 3000)] + [" ".join(words[1500:])]
+    check(spark, list(enumerate(texts)), 1, 30)
+    check(spark, list(enumerate(texts)), 1, 80)
+
+
 def test_no_rows(spark):
     check(spark, [], 3, 90)
