@@ -12,7 +12,9 @@ size is checked (``lookup_join``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import string
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import field_at, window_start
@@ -62,6 +64,59 @@ def drop_blocked(
     )
 
 
+def _handle(key: str) -> Column:
+    """A key as people read it: without outer spaces, A to Z in lower case."""
+    return F.translate(F.trim(key), string.ascii_uppercase, string.ascii_lowercase)
+
+
+def _with_variants(handles: DataFrame) -> DataFrame:
+    """One row per ``handle`` and hash of it or of it with one character left out (``variant``).
+
+    Of two handles at most one edit apart, one variant is always the same.
+    """
+    places = F.sequence(F.lit(0), F.length("handle"))  # place 0 leaves out nothing
+    shortened = F.transform(
+        places,
+        lambda place: F.xxhash64(
+            F.concat(
+                F.substring("handle", F.lit(1), F.greatest(place - 1, F.lit(0))),
+                F.substring("handle", place + 1, F.length("handle")),
+            )
+        ),
+    )
+    return handles.withColumn("variant", F.explode(F.array_distinct(shortened)))
+
+
+def near_blocked(keyed: DataFrame, blocklist: DataFrame) -> DataFrame:
+    """``key, blocked_key, edits, lines``: users whose handle nearly equals a blocked one.
+
+    Handles are compared without case and outer spaces; ``edits`` is 0 or 1 character inserted,
+    deleted or replaced. Users who are blocked themselves are left out.
+    """
+    blocked = blocked_keys(blocklist).select(
+        F.col("key").alias("blocked_key"), _handle("key").alias("handle")
+    )
+    # A handle much longer than all blocked ones is near none of them, and costs most to vary.
+    longest = blocked.agg(F.max(F.length("handle"))).scalar()
+    users = (
+        keyed_rows(keyed)
+        .groupBy("key")
+        .agg(F.count(F.lit(1)).alias("lines"))
+        .join(blocked_keys(blocklist), "key", "left_anti")
+        .withColumn("handle", _handle("key"))
+        .where(F.length("handle") <= longest + 1)
+    )
+    edits = F.levenshtein("user.handle", "entry.handle", 1)
+    return (
+        _with_variants(users)
+        .alias("user")
+        .join(_with_variants(blocked).alias("entry"), "variant")
+        .select("key", "blocked_key", edits.alias("edits"), "lines")
+        .where("edits >= 0")  # -1: further apart
+        .distinct()
+    )
+
+
 def blocked_spans(versions: DataFrame) -> DataFrame:
     """``key, from_time, until_time``: when each key was blocked, from the list's ``versions``.
 

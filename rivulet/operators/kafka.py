@@ -57,6 +57,30 @@ def decoded(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
+# Columns of the newest record of each key.
+KEYED_RECORD = "topic STRING, partition INT, key STRING, offset BIGINT, value STRING, timestamp TIMESTAMP"
+
+
+def newest_by_key(records: DataFrame) -> DataFrame:
+    """The decoded record with the largest offset of each topic, partition and key.
+
+    Deletions (null values) stay, so that an older record that comes later cannot undo them;
+    ``without_deleted`` drops them. Records without a key are left out.
+    """
+    rest = F.struct("offset", "value", "timestamp")
+    newest = (
+        records.where("key IS NOT NULL")
+        .groupBy("topic", "partition", "key")
+        .agg(F.max_by(rest, "offset").alias("newest"))
+    )
+    return newest.select("topic", "partition", "key", "newest.*")
+
+
+def without_deleted(newest: DataFrame) -> DataFrame:
+    """What a reader of a compacted topic sees: keys whose newest record has a value."""
+    return newest.where("value IS NOT NULL")
+
+
 def records_per_window(records: DataFrame, seconds: int = 10) -> DataFrame:
     """``window_start, topic, counts``: rows per topic in epoch-aligned windows of ``timestamp``."""
     return records.groupBy(window_start("timestamp", seconds).alias("window_start"), "topic").agg(

@@ -42,6 +42,31 @@ def word_counts(df: DataFrame, line_col: str = "line") -> DataFrame:
     return count_words(tokens(df, line_col))
 
 
+def word_pairs(df: DataFrame, line_col: str = "line") -> DataFrame:
+    """``first_word, second_word, counts, lift``: which words follow each other in a line.
+
+    ``lift`` is how many times more often the pair occurs than it would if its words were
+    placed independently: high values mark phrases. An empty token keeps its neighbours apart.
+    """
+    found = split_tokens(line_col)
+    # The last token has no follower: its pair ends in null and is dropped with the empty ones.
+    following = F.arrays_zip(found.alias("first"), F.slice(found, 2, F.size(found)).alias("second"))
+    pairs = (
+        df.select(F.explode(following).alias("pair"))
+        .select(F.col("pair.first").alias("first_word"), F.col("pair.second").alias("second_word"))
+        .where("first_word <> '' and second_word <> ''")
+        .groupBy("first_word", "second_word")
+        .agg(F.count(F.lit(1)).alias("counts"))
+    )
+    firsts = pairs.groupBy("first_word").agg(F.sum("counts").alias("as_first"))
+    seconds = pairs.groupBy("second_word").agg(F.sum("counts").alias("as_second"))
+    total = pairs.agg(F.sum("counts").cast("double")).scalar()
+    lift = F.col("counts") * total / (F.col("as_first").cast("double") * F.col("as_second"))
+    return pairs.join(firsts, "first_word").join(seconds, "second_word").select(
+        "first_word", "second_word", "counts", lift.alias("lift")
+    )
+
+
 def batch_word_counts(
     df: DataFrame,
     seconds: int,

@@ -132,6 +132,28 @@ FROM per_key p JOIN variants v USING (normal)
 """
 
 
+def blocklist_evasion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users who pass the blocklist though their handle is at most one character, letter case or
+    outer spaces away from a blocked one: ``key, blocked_key, edits, lines``."""
+    return access.near_blocked(_keyed(spark, base_dir), _blocklist(spark, base_dir))
+
+
+# DuckDB: its edit distance counts bytes, so this holds for handles in ASCII only.
+BLOCKLIST_EVASION_SQL = f"""
+WITH {KEYED_CTE},
+users AS (
+  SELECT "key", count(*) AS lines FROM keyed
+  WHERE "key" IS NOT NULL AND "key" NOT IN (SELECT "key" FROM blocked_keys) GROUP BY ALL
+),
+compared AS (
+  SELECT u."key", b."key" AS blocked_key, u.lines,
+         levenshtein(lower(trim(u."key", ' ')), lower(trim(b."key", ' '))) AS edits
+  FROM users u, (SELECT DISTINCT "key" FROM blocked_keys) b
+)
+SELECT "key", blocked_key, CAST(edits AS INTEGER), CAST(lines AS BIGINT) FROM compared WHERE edits <= 1
+"""
+
+
 def user_activity_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     """Access rows per user and hour: ``hour_start, key, lines``."""
     return access.activity_per_window(_keyed(spark, base_dir), 3600)

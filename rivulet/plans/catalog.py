@@ -28,6 +28,7 @@ JOBS: dict[str, Job] = {
     "new_words_per_batch": stream_jobs.new_words_per_batch,
     "word_totals_merge": word_jobs.word_totals_merge,
     "trending_words": word_jobs.trending_words,
+    "word_pairs": word_jobs.word_pairs,
     "all_sources_word_count": word_jobs.all_sources_word_count,
     "word_count_by_source": word_jobs.word_count_by_source,
     "approx_distinct_words_per_hour": word_jobs.approx_distinct_words_per_hour,
@@ -47,6 +48,7 @@ JOBS: dict[str, Job] = {
     "blocklist_batch_summary": access_jobs.blocklist_batch_summary,
     "blocklist_hit_counts": access_jobs.blocklist_hit_counts,
     "blocklist_audit": access_jobs.blocklist_audit,
+    "blocklist_evasion": access_jobs.blocklist_evasion,
     "user_activity_per_hour": access_jobs.user_activity_per_hour,
     "distinct_users_per_hour": access_jobs.distinct_users_per_hour,
     "approx_distinct_users_per_hour": access_jobs.approx_distinct_users_per_hour,
@@ -65,6 +67,7 @@ JOBS: dict[str, Job] = {
     "kafka_word_count_with_ledger": stream_jobs.kafka_word_count_with_ledger,
     "kafka_offset_report": stream_jobs.kafka_offset_report,
     "kafka_landing": stream_jobs.kafka_landing,
+    "kafka_latest_records": stream_jobs.kafka_latest_records,
     "kafka_blocklist_filter": stream_jobs.kafka_blocklist_filter,
     "kafka_log_ingest": stream_jobs.kafka_log_ingest,
     "interval_counts": kafka_jobs.interval_counts,

@@ -37,6 +37,12 @@ def kafka_key_value(spark: SparkSession, base_dir: str) -> DataFrame:
     return kafka.record_key_values(subscribed)
 
 
+def kafka_latest_records_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The newest record of each key that is not deleted, from the whole table at once."""
+    newest = kafka.newest_by_key(kafka.decoded(_records(spark, base_dir)))
+    return kafka.without_deleted(newest)
+
+
 def kafka_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word counts of the text topic, each delivered record counting: ``word, counts``."""
     lines = kafka.record_values(kafka.of_topics(_records(spark, base_dir), [WORD_TOPIC]))

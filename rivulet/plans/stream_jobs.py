@@ -431,6 +431,31 @@ def kafka_landing(spark: SparkSession, base_dir: str) -> DataFrame:
     return landed.select(*kafka.RECORD_ID, "key", "value", "timestamp", "timestampType")
 
 
+def keep_latest_records(records: DataFrame, run: str, interval_seconds: int | None = 5) -> StreamingQuery:
+    """Keep the newest record of each key of a stream in Kafka's schema, as a compacted topic does.
+
+    The table and the checkpoint lie under ``run``; started again with the same folder, the job
+    goes on where it stopped. ``latest_records_so_far`` reads the table.
+    """
+    table = AlternatingSnapshots(f"{run}/latest", kafka.KEYED_RECORD)
+    return start_micro_batches(
+        records, handlers.newest_records_per_batch(table), f"{run}/checkpoint", interval_seconds=interval_seconds
+    )
+
+
+def latest_records_so_far(spark: SparkSession, run: str) -> DataFrame:
+    """The newest record of each key that is not deleted, as ``keep_latest_records`` left them."""
+    return kafka.without_deleted(AlternatingSnapshots(f"{run}/latest", kafka.KEYED_RECORD).latest(spark))
+
+
+def kafka_latest_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The newest record of each key of all topics, deleted keys left out."""
+    run = new_run_folder(spark, "kafka_latest_records")
+    records = stream_table(spark, base_dir, "kafka_records", REPLAY_FILES_PER_TRIGGER)
+    finish(keep_latest_records(records, run, interval_seconds=None))
+    return latest_records_so_far(spark, run)
+
+
 def offset_ledger_resume(spark: SparkSession, base_dir: str) -> DataFrame:
     """Resume consumption after the offsets recorded in the ledger.
 

@@ -42,6 +42,29 @@ SELECT word, CAST(count(*) AS BIGINT) AS counts FROM tokens GROUP BY word
 """
 
 
+def word_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words that follow each other in the landed lines, with how much more often than chance."""
+    return words.word_pairs(_lines(spark, base_dir))
+
+
+WORD_PAIRS_SQL = f"""
+WITH lines AS (SELECT {LINE_TOKENS} AS words FROM stream_lines),
+pairs AS (
+  SELECT unnest(words[:-2]) AS first_word, unnest(words[2:]) AS second_word
+  FROM lines WHERE len(words) > 1
+),
+counted AS (
+  SELECT first_word, second_word, count(*) AS counts
+  FROM pairs WHERE first_word <> '' AND second_word <> '' GROUP BY ALL
+)
+SELECT first_word, second_word, CAST(counts AS BIGINT),
+       CAST(counts AS DOUBLE) * (SELECT sum(counts) FROM counted)
+       / (CAST(sum(counts) OVER (PARTITION BY first_word) AS DOUBLE)
+          * CAST(sum(counts) OVER (PARTITION BY second_word) AS DOUBLE))
+FROM counted
+"""
+
+
 # DuckDB: word counts per epoch-aligned arrival window of 10 and 30 seconds.
 SOCKET_WORD_COUNT_SQL = f"""
 WITH {TOKENS_CTE}

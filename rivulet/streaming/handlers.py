@@ -298,6 +298,22 @@ def land_records_once(
     return handle
 
 
+def newest_records_per_batch(table: AlternatingSnapshots) -> BatchHandler:
+    """Bring ``table`` up to date with each batch: the newest record of every key, deletions included.
+
+    A batch is reduced to one record per key before it meets the table. The table is rewritten
+    as a whole, so a batch costs as much as there are keys, however long the topic is; give a
+    topic with very many keys longer intervals.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        known = table.before(batch.sparkSession, batch_id)
+        arrived = kafka.newest_by_key(kafka.decoded(batch))
+        table.write(kafka.newest_by_key(known.unionByName(arrived)), batch_id)
+
+    return handle
+
+
 def sessions_per_batch(
     closed: IdempotentTableSink, opened: AlternatingSnapshots, gap_seconds: int = GAP_SECONDS
 ) -> BatchHandler:

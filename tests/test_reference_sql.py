@@ -64,6 +64,8 @@ BATCH_JOBS = [
     (log_jobs.log_stack_traces, log_jobs.LOG_STACK_TRACES_SQL),
     (access_jobs.blocklist_audit, access_jobs.BLOCKLIST_AUDIT_SQL),
     (kafka_jobs.ledger_consistency_check, kafka_jobs.LEDGER_CONSISTENCY_CHECK_SQL),
+    (word_jobs.word_pairs, word_jobs.WORD_PAIRS_SQL),
+    (access_jobs.blocklist_evasion, access_jobs.BLOCKLIST_EVASION_SQL),
     (word_jobs.trending_words, word_jobs.TRENDING_WORDS_SQL),
     (file_jobs.file_search_index, file_jobs.FILE_SEARCH_INDEX_SQL),
     (file_jobs.line_archive, file_jobs.LINE_ARCHIVE_SQL),

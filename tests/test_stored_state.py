@@ -8,7 +8,7 @@ from collections import Counter
 import pandas as pd
 import pytest
 
-from rivulet.operators import files, search
+from rivulet.operators import access, files, search
 from rivulet.operators.archive import LineArchive
 from rivulet.plans import access_jobs, file_jobs, kafka_jobs, log_jobs, stream_jobs
 from rivulet.sources.tables import read_table
@@ -49,6 +49,50 @@ def test_sessions_go_on_across_batches_and_restarts(spark):
     assert rows_of(still_kept) == [("cat",)]
 
 
+def test_latest_records_follow_deletions_redeliveries_and_restarts(spark):
+    run = new_run_folder(spark, "latest")
+    schema = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, timestampType INT"
+    batches = [
+        [(b"a", b"1", 0, 5), (b"a", b"0", 0, 4), (b"A", b"", 0, 6), (None, b"x", 0, 7), (b"b", b"2", 0, 8), (b"a", b"9", 1, 1)],
+        [(b"a", None, 0, 9), (b"b", None, 0, 10)],
+        [(b"a", b"1", 0, 5), (b"b", b"3", 0, 11), (b"", b" \xff", 0, 12)],  # offset 5 comes a second time
+    ]
+    expected = [
+        [("t", 0, "A", 6, ""), ("t", 0, "a", 5, "1"), ("t", 0, "b", 8, "2"), ("t", 1, "a", 1, "9")],
+        [("t", 0, "A", 6, ""), ("t", 1, "a", 1, "9")],
+        [("t", 0, "", 12, " \ufffd"), ("t", 0, "A", 6, ""), ("t", 0, "b", 11, "3"), ("t", 1, "a", 1, "9")],
+    ]
+    for number, (rows, latest) in enumerate(zip(batches, expected, strict=True)):
+        made = [(key, value, "t", partition, offset, ts(100 - offset), 0) for key, value, partition, offset in rows]
+        spark.createDataFrame(made, schema).coalesce(1).write.parquet(f"{run}/landing/{number}")
+        records = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{run}/landing")
+        finish(stream_jobs.keep_latest_records(records, run, interval_seconds=None))
+        found = stream_jobs.latest_records_so_far(spark, run)
+        assert rows_of(found.drop("timestamp")) == latest
+        assert all(row["timestamp"] == ts(100 - row["offset"]) for row in found.collect())
+
+
+def test_near_blocked_handles_equal_comparing_all_pairs(spark):
+    def edits(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            before, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                before, row[j] = row[j], min(before + (x != y), row[j] + 1, row[j - 1] + 1)
+        return row[-1]
+
+    users = ["", "a", "ab", "ba", "Ab ", "abc", "añb", "añ", "xñb", "abab", "baba", "aab", "long" * 50, "\tab", "😀b", "zzzz"]
+    blocked = ["", "ab", " AB", "abcd", "anb", "aba", "b", "y"]
+    keyed = spark.createDataFrame([(user,) for user in [*users, "ab", "abc", None]], "key STRING")
+    entries = spark.createDataFrame([(key, True) for key in [*blocked, "y"]] + [("abc", False), ("a", None)], "key STRING, blocked BOOLEAN")
+    plain = {key: key.strip(" ").lower() for key in [*users, *blocked]}
+    want = [
+        (user, key, edits(plain[user], plain[key]), 2 if user == "abc" else 1)
+        for user in users for key in blocked if user not in blocked and edits(plain[user], plain[key]) <= 1
+    ]
+    assert rows_of(access.near_blocked(keyed, entries)) == sorted(want, key=repr)
+
+
 def test_a_blocklist_change_takes_effect_in_the_next_batch(spark):
     run = new_run_folder(spark, "refresh")
     versions = [("ann", True, ts(0)), ("ann", None, ts(10)), ("bob", True, ts(5)), ("bob", False, ts(5)), ("cat", True, ts(6))]

@@ -18,6 +18,7 @@ TABLE_FORMS = {
     stream_jobs.kafka_word_count: kafka_jobs.kafka_word_count,
     stream_jobs.exactly_once_kafka_word_count: kafka_jobs.exactly_once_kafka_word_count,
     stream_jobs.kafka_landing: kafka_jobs.kafka_landing_rows,
+    stream_jobs.kafka_latest_records: kafka_jobs.kafka_latest_records_rows,
     stream_jobs.kafka_blocklist_filter: kafka_jobs.kafka_blocklist_rows,
     stream_jobs.kafka_log_ingest: kafka_jobs.kafka_log_ingest_rows,
     stream_jobs.flume_push_word_count: flume_jobs.flume_push_word_count_rows,
