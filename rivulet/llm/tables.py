@@ -32,10 +32,17 @@ def _writing(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
-def stored(table: DataFrame, name: str) -> DataFrame:
-    """``table`` written as Parquet to a fresh shared folder and read back from there."""
+def stored(table: DataFrame, name: str, rows_at_once: int | None = None) -> DataFrame:
+    """``table`` written as Parquet to a fresh shared folder and read back from there.
+
+    Readers hold up to thousands of rows of a row group in memory. Where single rows are very
+    long, ``rows_at_once`` limits the rows of a row group.
+    """
     spark = table.sparkSession
     folder = new_run_folder(spark, name)
+    writer = table.write
+    if rows_at_once:
+        writer = writer.option("parquet.block.row.count.limit", rows_at_once)
     with _writing(spark):
-        table.write.parquet(folder)
+        writer.parquet(folder)
     return spark.read.schema(table.schema).parquet(folder)

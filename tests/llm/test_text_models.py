@@ -7,12 +7,14 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from rivulet.llm.importance import resample
 from rivulet.llm.katz import RELIABLE, good_turing, katz_scores
 from rivulet.llm.selection import kth_largest
+from rivulet.llm.tables import stored
 from rivulet.llm.toxicity import fit_toxicity, toxicity_of, worst_word_scores
 
 COLUMNS = "doc_id long, text string, source string, label int, key string"
@@ -102,3 +104,24 @@ def test_katz_scores_equal_a_brute_force_model(spark):
     for got, want in zip(sorted(found, key=key), sorted(expected, key=key), strict=True):
         assert (got["doc_id"], got["training"], got["n_tokens"], got["train_tokens"]) == want[:4]
         assert (got["base_score"], got["score"]) == pytest.approx(want[4:])
+
+
+def test_katz_counts_of_frequent_words_over_several_groups(spark):
+    choose = random.Random(4)
+    texts = [" ".join(choose.choices("a b c d".split(), [60, 20, 5, 1], k=choose.randrange(1, 90))) for _ in range(60)]
+    docs = documents(spark, [*enumerate(texts)]).repartition(5)
+    tokens = [[*text.split(), "</s>"] for text in texts]
+    found = katz_scores(docs, F.col("doc_id") % 5 != 0).collect()
+    train = [t for i, t in enumerate(tokens) if i % 5]
+    for row in found:
+        total, base, score = brute_force_katz(train, tokens[row["doc_id"]])
+        assert row["train_tokens"] == total
+        assert (row["base_score"], row["score"]) == pytest.approx((base, score))
+    assert len(found) == len(texts)
+
+
+def test_long_rows_are_stored_in_row_groups_of_their_own(spark):
+    table = stored(spark.range(0, 6, 1, 2), "long-rows", rows_at_once=1)
+    files = [pq.ParquetFile(path.removeprefix("file://")) for path in table.inputFiles()]
+    assert [file.num_row_groups for file in files] == [3, 3]
+    assert sorted(row.id for row in table.collect()) == [*range(6)]
