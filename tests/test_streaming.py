@@ -372,6 +372,22 @@ def test_spool_drain_restart_counts_each_file_once(spark):
     assert rows_of(second) == [("a", "x", 2), ("a", "y", 1), ("b", "y", 1), ("c", "x", 1)]
 
 
+def test_spool_drain_stores_a_small_file_as_one_file_whatever_the_shuffle_partitions(spark):
+    run = new_run_folder(spark, "spool-files")
+    schema = "spool_file STRING, landed_at TIMESTAMP, headers MAP<STRING,STRING>, body BINARY"
+    body = " ".join(f"w{i}" for i in range(100)).encode()
+    spark.createDataFrame([("a", ts(0), {}, body)], schema).coalesce(1).write.parquet(f"{run}/spool")
+    stream = event_files(spark, f"{run}/spool", file_format="parquet", max_files_per_trigger=1, schema=schema)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        counts = stream_jobs.spool_word_count(spark, stream, run)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert counts.count() == 100
+    assert len(counts.inputFiles()) == 1
+
+
 def test_ledger_ranges_continue_from_the_committed_position(spark):
     run = new_run_folder(spark, "ledger-ranges")
     landing = f"{run}/landing"
