@@ -372,6 +372,31 @@ def test_spool_drain_restart_counts_each_file_once(spark):
     assert rows_of(second) == [("a", "x", 2), ("a", "y", 1), ("b", "y", 1), ("c", "x", 1)]
 
 
+@pytest.mark.parametrize(("parts", "shuffled"), [(1, False), (3, True)])
+def test_spool_drain_shuffles_only_files_that_several_tasks_read(spark, monkeypatch, capsys, parts, shuffled):
+    run = new_run_folder(spark, "spool-shuffle")
+    schema = "spool_file STRING, landed_at TIMESTAMP, headers MAP<STRING,STRING>, body BINARY"
+    events = [("a", ts(0), {}, b"x y"), ("a", ts(1), {}, b"x"), ("a", ts(2), {}, b"y x")]
+    spark.createDataFrame(events, schema).repartition(parts).write.parquet(f"{run}/spool")
+    write = IdempotentTableSink.write
+
+    def explained(sink, batch, batch_id):
+        batch.explain()
+        write(sink, batch, batch_id)
+
+    monkeypatch.setattr(IdempotentTableSink, "write", explained)
+    # Small splits, so that each of the files in the batch has a task of its own.
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        stream = event_files(spark, f"{run}/spool", file_format="parquet", schema=schema)
+        counts = stream_jobs.spool_word_count(spark, stream, run)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert rows_of(counts) == [("a", "x", 3), ("a", "y", 2)]
+    assert ("Exchange" in capsys.readouterr().out) == shuffled
+
+
 def test_spool_drain_stores_a_small_file_as_one_file_whatever_the_shuffle_partitions(spark):
     run = new_run_folder(spark, "spool-files")
     schema = "spool_file STRING, landed_at TIMESTAMP, headers MAP<STRING,STRING>, body BINARY"
